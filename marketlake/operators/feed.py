@@ -141,15 +141,18 @@ def typed_ticks(records: DataFrame, with_digest: bool = False) -> DataFrame:
     (DECIMAL(38,18)) and event time (TIMESTAMP, microseconds).
 
     With ``with_digest`` a ``payload_digest`` column (SHA-256 of the payload bytes)
-    is kept, so that ticks of byte-identical payloads can be counted once.
+    is kept instead of removing stored copies here, for callers that count ticks
+    of byte-identical payloads once (which also removes stored copies).
     """
     keep = ["partition", "offset"] + (["payload_digest"] if with_digest else [])
     parsed = parse_frames(records)
     if with_digest:
         parsed = parsed.withColumn("payload_digest", F.sha2(F.col("value"), 256))
     ticks = explode_tickers(parsed, keep=keep)
+    if with_digest:
+        return ticks.select(*TYPED_TICK_COLUMNS, "payload_digest")
     ticks = ticks.dropDuplicates(["partition", "offset", "event_index", "ticker_index"])
-    return ticks.select(*TYPED_TICK_COLUMNS, *(["payload_digest"] if with_digest else []))
+    return ticks.select(*TYPED_TICK_COLUMNS)
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
