@@ -9,7 +9,8 @@ follows it, so a strict check also has to prove that nothing but white space
 comes after that value. That is done on a *residue* of the text: string literals
 are replaced by a placeholder, then innermost ``{...}`` and ``[...]`` groups are
 collapsed until one token is left. A single JSON value always collapses to
-exactly one token; any trailing content leaves more.
+exactly one token; any trailing content leaves more (white space between two
+tokens keeps them apart).
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ JSON_WS = "[ \\t\\n\\r]"
 # A JSON string literal, written with possessive loops so that long strings
 # do not recurse in the regex engine.
 _STRING_LITERAL = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
+# A single top-level token once groups and strings are collapsed.
+_SCALAR_TOKEN = "^(?:S|G|-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)$"
 # An innermost object or array: brackets with no bracket inside.
 _INNERMOST_GROUP = "\\{[^{}\\[\\]]*+\\}|\\[[^{}\\[\\]]*+\\]"
 
@@ -58,8 +61,8 @@ def payload_text(value: Column) -> Column:
 def _single_value(text: Column) -> Column:
     """True when the text, already known to start with one valid JSON value,
     holds nothing else but white space."""
-    residue = F.regexp_replace(text, _STRING_LITERAL, "0")
-    residue = F.regexp_replace(residue, JSON_WS + "+", "")
+    residue = F.regexp_replace(text, _STRING_LITERAL, "S")
+    residue = F.regexp_replace(residue, "^" + JSON_WS + "+|" + JSON_WS + "+$", "")
     # Each pass collapses at least one group, so the number of opening
     # brackets bounds the passes needed.
     openings = F.length(residue) - F.length(F.regexp_replace(residue, "[\\[{]", ""))
@@ -67,10 +70,11 @@ def _single_value(text: Column) -> Column:
         F.sequence(F.lit(0), openings),
         residue,
         lambda acc, _: F.when(
-            acc.rlike("[\\[{]"), F.regexp_replace(acc, _INNERMOST_GROUP, "0")
+            acc.rlike("[\\[{]"), F.regexp_replace(acc, _INNERMOST_GROUP, "G")
         ).otherwise(acc),
     )
-    return collapsed == F.lit("0")
+    # One token is left: a collapsed string (S) or group (G), or a bare scalar.
+    return collapsed.rlike(_SCALAR_TOKEN)
 
 
 def _strict_reader_accepts(text: Column) -> Column:
