@@ -153,19 +153,48 @@ def number_as_written(text: Column, sub: Column, key: str) -> Column:
     return F.when(matches, raw).otherwise(F.try_variant_get(sub, "$", "string"))
 
 
-def field_text(text: Column, v: Column, path: str, key: str) -> Column:
-    """A field's text: a JSON string unchanged, a JSON number as written, null for
-    null or absent, and the compact JSON text of anything else."""
-    sub = field(v, path)
-    t = json_type(sub)
+def text_of(text: Column, sub: Column, sub_type: Column, key: str) -> Column:
+    """A JSON value's text given the value and its type name: a JSON string
+    unchanged, a JSON number as written, null for JSON null or an absent field,
+    and the compact JSON text of anything else."""
+    number = sub_type.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | sub_type.startswith("DECIMAL")
     return (
-        F.when(sub.isNull() | F.is_variant_null(sub), F.lit(None).cast("string"))
-        .when(t == "STRING", F.try_variant_get(sub, "$", "string"))
-        .when(is_json_number(sub), number_as_written(text, sub, key))
+        F.when(sub.isNull() | (sub_type == "VOID"), F.lit(None).cast("string"))
+        .when(sub_type == "STRING", F.try_variant_get(sub, "$", "string"))
+        .when(number, number_as_written(text, sub, key))
         .otherwise(F.to_json(sub))
     )
 
 
+def field_text(text: Column, v: Column, path: str, key: str) -> Column:
+    """:func:`text_of` for the field at ``path`` of ``v``."""
+    sub = field(v, path)
+    return text_of(text, sub, json_type(sub), key)
+
+
+def with_field_texts(df, text: str, fields, keep=()):
+    """Add the texts of several fields in three projections: the sub-values,
+    then their type names, then the texts. Each sub-value and type is computed
+    once per row, where a single expression would repeat them in every branch.
+
+    ``fields`` holds ``(name, variant_column, path, key)``; the result has the
+    ``keep`` columns, ``text`` and one column per name.
+    """
+    keep = list(keep)
+    subs = df.select(
+        *keep, text, *[F.try_variant_get(F.col(c), p, "variant").alias(f"_s_{n}") for n, c, p, _ in fields]
+    )
+    typed = subs.select(
+        *keep, text,
+        *[F.col(f"_s_{n}") for n, _, _, _ in fields],
+        *[json_type(F.col(f"_s_{n}")).alias(f"_t_{n}") for n, _, _, _ in fields],
+    )
+    return typed.select(
+        *keep, text,
+        *[text_of(F.col(text), F.col(f"_s_{n}"), F.col(f"_t_{n}"), k).alias(n) for n, _, _, k in fields],
+    )
+
+
 # Decimal notation accepted for ticker numbers: sign, digits, fraction, exponent.
 _DECIMAL_TEXT = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 

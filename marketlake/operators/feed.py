@@ -42,47 +42,43 @@ def parse_frames(records: DataFrame) -> DataFrame:
     ).drop("_raw_v")
 
 
-def header_columns(text: Column, v: Column) -> list[Column]:
-    """The four envelope fields: texts unchanged, sequence_num only if a JSON integer."""
-    return [
-        J.field_text(text, v, "$.channel", "channel").alias("channel"),
-        J.field_text(text, v, "$.client_id", "client_id").alias("client_id"),
-        J.field_text(text, v, "$.timestamp", "timestamp").alias("timestamp"),
-        J.json_integer(J.field(v, "$.sequence_num")).alias("sequence_num"),
-    ]
-
-
-def first_ticker_columns(text: Column, v: Column) -> list[Column]:
-    """Event type and the nine fields of the first ticker of the first event."""
-    ticker = "$.events[0].tickers[0]"
-    cols = [
-        J.field_text(text, v, "$.events[0].type", "type").alias("event_type"),
-        J.field_text(text, v, ticker + ".type", "type").alias("ticker_type"),
-        J.field_text(text, v, ticker + ".product_id", "product_id").alias("product_id"),
-    ]
-    cols += [J.field_text(text, v, f"{ticker}.{name}", name).alias(name) for name in NUMBER_FIELDS]
-    return cols
+def _flat_fields(v: str, ticker: str) -> list[tuple[str, str, str, str]]:
+    fields = [(c, v, f"$.{c}", c) for c in ("channel", "client_id", "timestamp")]
+    fields.append(("event_type", v, "$.events[0].type", "type"))
+    fields += [("ticker_type", ticker, "$.type", "type"), ("product_id", ticker, "$.product_id", "product_id")]
+    fields += [(n, ticker, f"$.{n}", n) for n in NUMBER_FIELDS]
+    return fields
 
 
 def flatten_first_ticker(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """One flat row per frame: header and first ticker, 14 text columns.
 
     Frames that are not strict JSON objects give a row of nulls; heartbeats and
-    empty events keep their header with nulls after it.
+    empty events keep their header with nulls after it. The first ticker is
+    located once and its fields are read relative to it.
     """
-    text, v = F.col("_text"), F.col("_v")
-    return parsed.select(*keep, *header_columns(text, v), *first_ticker_columns(text, v))
+    keep = list(keep)
+    located = parsed.select(
+        *keep,
+        "_text",
+        "_v",
+        J.json_integer(J.field(F.col("_v"), "$.sequence_num")).alias("sequence_num"),
+        J.field(F.col("_v"), "$.events[0].tickers[0]").alias("_ticker"),
+    )
+    flat = J.with_field_texts(
+        located, "_text", _flat_fields("_v", "_ticker"), keep=keep + ["sequence_num"]
+    )
+    return flat.select(*keep, *FLAT_COLUMNS)
 
 
 def flatten_records(records: DataFrame) -> DataFrame:
     """Distinct topic records to the 14 flat columns, one row per record.
 
-    The frames are parsed and flattened before the records are deduplicated, so
-    the shuffle that removes stored copies carries the narrow flat rows rather
-    than the JSON text.
+    Stored copies are removed first, so parsing runs on the shuffled records
+    with the parallelism of the shuffle, whatever the layout of the input files.
     """
-    flat = flatten_first_ticker(parse_frames(records), keep=["partition", "offset"])
-    return flat.dropDuplicates(["partition", "offset"]).select(*FLAT_COLUMNS)
+    distinct = records.dropDuplicates(["partition", "offset"])
+    return flatten_first_ticker(parse_frames(distinct)).select(*FLAT_COLUMNS)
 
 
 def explode_tickers(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -109,17 +105,14 @@ def explode_tickers(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
             "ticker_index", "_ticker"
         ),
     ).where(J.json_type(F.col("_ticker")).startswith("OBJECT"))
-    text, t = F.col("_text"), F.col("_ticker")
-    return tickers.select(
-        *keep,
-        "event_index",
-        F.col("ticker_index").cast("int").alias("ticker_index"),
-        "sequence_num",
-        "event_time",
-        "event_type",
-        J.field_text(text, t, "$.type", "type").alias("ticker_type"),
-        J.field_text(text, t, "$.product_id", "product_id").alias("product_id"),
-        *[J.decimal_18(J.field_text(text, t, "$." + n, n)).alias(n) for n in NUMBER_FIELDS],
+    fields = [("ticker_type", "_ticker", "$.type", "type"), ("product_id", "_ticker", "$.product_id", "product_id")]
+    fields += [(n, "_ticker", f"$.{n}", n) for n in NUMBER_FIELDS]
+    base = keep + ["event_index", "ticker_index", "sequence_num", "event_time", "event_type"]
+    texts = J.with_field_texts(
+        tickers.withColumn("ticker_index", F.col("ticker_index").cast("int")), "_text", fields, keep=base + ["_ticker"]
+    )
+    return texts.select(
+        *base, "ticker_type", "product_id", *[J.decimal_18(F.col(n)).alias(n) for n in NUMBER_FIELDS]
     )
 
 
@@ -136,23 +129,19 @@ TYPED_TICK_COLUMNS = [
 ] + NUMBER_FIELDS
 
 
-def typed_ticks(records: DataFrame, with_digest: bool = False) -> DataFrame:
+def typed_ticks(records: DataFrame) -> DataFrame:
     """Every ticker of every event of each distinct record, with typed numbers
-    (DECIMAL(38,18)) and event time (TIMESTAMP, microseconds).
+    (DECIMAL(38,18)) and event time (TIMESTAMP, microseconds)."""
+    distinct = records.dropDuplicates(["partition", "offset"])
+    return explode_tickers(parse_frames(distinct), keep=["partition", "offset"]).select(*TYPED_TICK_COLUMNS)
 
-    With ``with_digest`` a ``payload_digest`` column (SHA-256 of the payload bytes)
-    is kept instead of removing stored copies here, for callers that count ticks
-    of byte-identical payloads once (which also removes stored copies).
-    """
-    keep = ["partition", "offset"] + (["payload_digest"] if with_digest else [])
-    parsed = parse_frames(records)
-    if with_digest:
-        parsed = parsed.withColumn("payload_digest", F.sha2(F.col("value"), 256))
-    ticks = explode_tickers(parsed, keep=keep)
-    if with_digest:
-        return ticks.select(*TYPED_TICK_COLUMNS, "payload_digest")
-    ticks = ticks.dropDuplicates(["partition", "offset", "event_index", "ticker_index"])
-    return ticks.select(*TYPED_TICK_COLUMNS)
+
+def payload_ticks(records: DataFrame) -> DataFrame:
+    """Typed ticks of each distinct payload, byte for byte: republished frames
+    and stored copies count once. The payloads are made distinct before
+    parsing, which also spreads the parsing over the shuffle's partitions."""
+    payloads = records.select("value").where(F.col("value").isNotNull()).distinct()
+    return explode_tickers(parse_frames(payloads)).select(*TYPED_TICK_COLUMNS[2:])
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:
@@ -162,11 +151,6 @@ def priced_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
-def unique_payload_ticks(ticks: DataFrame) -> DataFrame:
-    """Ticks of byte-identical payloads once (republished frames)."""
-    return ticks.dropDuplicates(["payload_digest", "event_index", "ticker_index"])
-
-
 def tick_order() -> Column:
     """Order of ticks: event time, sequence number, event index, ticker index;
     nulls lowest, as struct comparison treats them."""

@@ -1,7 +1,8 @@
 """Prices from feed ticks: latest ticker per product, one-minute bars, daily
 closes and approximate price quantiles.
 
-All are keyed aggregations over typed ticks (see :func:`marketlake.operators.feed.typed_ticks`).
+All are keyed aggregations over the ticks of distinct payloads (see
+:func:`marketlake.operators.feed.payload_ticks`).
 They use ``max_by``/``min_by`` and sketches, which aggregate partially before the
 shuffle, so a product carrying a large share of the ticks is reduced on the map
 side rather than sorted in one task.
@@ -30,20 +31,13 @@ def latest_ticker(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _unique(ticks: DataFrame, bucket: str) -> DataFrame:
-    """Priced ticks with their time bucket, ticks of identical payloads once.
-
-    The duplicate removal shuffles on the payload digest, which spreads evenly
-    whatever the product mix; the keyed aggregation after it is partial, so its
-    shuffle carries at most one row per (product, bucket) and task.
-    """
-    priced = feed.priced_ticks(ticks).withColumn("_bucket", F.col(bucket))
-    return priced.dropDuplicates(["payload_digest", "event_index", "ticker_index"])
+def _bucketed(ticks: DataFrame, bucket: str) -> DataFrame:
+    return feed.priced_ticks(ticks).withColumn("_bucket", F.col(bucket))
 
 
 def minute_bars(ticks: DataFrame) -> DataFrame:
     """Open, high, low, close and tick count per product and UTC minute."""
-    unique = _unique(ticks.withColumn("_w", F.window("event_time", "1 minute")), "_w")
+    unique = _bucketed(ticks.withColumn("_w", F.window("event_time", "1 minute")), "_w")
     order = feed.tick_order()
     return unique.groupBy("product_id", "_bucket").agg(
         F.min_by("price", order).alias("open"),
@@ -66,7 +60,7 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """Close (price of the last tick), tick count and last tick time per product
     and UTC date."""
-    unique = _unique(ticks.withColumn("_d", F.to_date("event_time")), "_d")
+    unique = _bucketed(ticks.withColumn("_d", F.to_date("event_time")), "_d")
     order = feed.tick_order()
     return unique.groupBy("product_id", "_bucket").agg(
         F.max_by("price", order).alias("close"),
@@ -78,7 +72,7 @@ def daily_closes(ticks: DataFrame) -> DataFrame:
 def daily_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of traded price per product and
     UTC date, with the exact tick count."""
-    unique = _unique(ticks.withColumn("_d", F.to_date("event_time")), "_d")
+    unique = _bucketed(ticks.withColumn("_d", F.to_date("event_time")), "_d")
     q = F.percentile_approx(F.col("price").cast("double"), [0.5, 0.95], accuracy)
     return unique.groupBy("product_id", "_bucket").agg(
         F.count(F.lit(1)).alias("ticks"), q.alias("_q")

@@ -10,9 +10,16 @@ from marketlake.session import new_location
 from marketlake.sources import tables, topic
 
 
-def _ticks(spark: SparkSession, base_dir: str, with_digest: bool = False) -> DataFrame:
-    records = topic.replay_topic(spark, tables.table_path(base_dir, "feed_frames"))
-    return feed.typed_ticks(records, with_digest=with_digest)
+def _records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topic.replay_topic(spark, tables.table_path(base_dir, "feed_frames"))
+
+
+def _ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.typed_ticks(_records(spark, base_dir))
+
+
+def _payload_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.payload_ticks(_records(spark, base_dir))
 
 
 def latest_ticker_upsert(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
@@ -26,13 +33,13 @@ def latest_ticker_upsert(spark: SparkSession, base_dir: str, table: str | None =
 
 def tick_bars_1m(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-minute OHLC bars and tick counts per product."""
-    return ticks.minute_bars(_ticks(spark, base_dir, with_digest=True))
+    return ticks.minute_bars(_payload_ticks(spark, base_dir))
 
 
 def daily_close_from_ticks(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Daily closes per product, merged into a close table keyed by (product, date);
     a re-run replaces a day only with a later close."""
-    closes = ticks.daily_closes(_ticks(spark, base_dir, with_digest=True))
+    closes = ticks.daily_closes(_payload_ticks(spark, base_dir))
     path = table or new_location(spark, "daily_closes")
     return tables.merge_by_key(
         spark, path, closes, keys=["product_id", "dt"], order=["last_time", "ticks"]
@@ -41,13 +48,13 @@ def daily_close_from_ticks(spark: SparkSession, base_dir: str, table: str | None
 
 def tick_price_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate daily median and 95th percentile of each product's price."""
-    return ticks.daily_price_quantiles(_ticks(spark, base_dir, with_digest=True))
+    return ticks.daily_price_quantiles(_payload_ticks(spark, base_dir))
 
 
 def tick_basket_var(spark: SparkSession, base_dir: str) -> DataFrame:
     """Historical VaR of portfolios holding feed products, priced by daily
     closes built from the feed."""
-    closes = ticks.daily_closes(_ticks(spark, base_dir, with_digest=True))
+    closes = ticks.daily_closes(_payload_ticks(spark, base_dir))
     clean = closes.select(
         F.col("product_id").alias("symbol"), "dt", F.col("close").cast("double").alias("adj_close")
     )

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions import json as J
 from marketlake.functions import text as TX
-from marketlake.operators import feed, ticks
+from marketlake.operators import feed
 from marketlake.session import new_location
 from marketlake.sources import topic
 
@@ -168,9 +168,13 @@ def tick_bars_watermarked(
     and ticks later than the watermark are not counted."""
     table = table or new_location(spark, "tick_bars_table")
     checkpoint = checkpoint or new_location(spark, "tick_bars_checkpoint")
-    records = topic.stream_topic(spark, source, fmt=fmt, topic=topic_name)
-    typed = feed.typed_ticks(records, with_digest=True)
+    records = topic.stream_topic(spark, source, fmt=fmt, topic=topic_name).select(
+        "value", F.sha2(F.col("value"), 256).alias("payload_digest")
+    )
+    typed = feed.explode_tickers(feed.parse_frames(records), keep=["payload_digest"])
     priced = feed.priced_ticks(typed).withWatermark("event_time", delay)
+    # Republished frames are byte-identical: a tick is identified by the digest
+    # of its payload and its position, and copies share their event time.
     unique = priced.dropDuplicatesWithinWatermark(["payload_digest", "event_index", "ticker_index"])
     order = feed.tick_order()
     bars = unique.groupBy("product_id", F.window("event_time", "1 minute").alias("w")).agg(
