@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import json as J
+from marketlake.sources import topic
 
 HEADER_COLUMNS = ["channel", "client_id", "timestamp", "sequence_num"]
 # The seven number fields of a ticker, in envelope order.
@@ -77,7 +78,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
     Stored copies are removed first, so parsing runs on the shuffled records
     with the parallelism of the shuffle, whatever the layout of the input files.
     """
-    distinct = records.dropDuplicates(["partition", "offset"])
+    distinct = topic.distinct_records(records)
     return flatten_first_ticker(parse_frames(distinct)).select(*FLAT_COLUMNS)
 
 
@@ -132,7 +133,7 @@ TYPED_TICK_COLUMNS = [
 def typed_ticks(records: DataFrame) -> DataFrame:
     """Every ticker of every event of each distinct record, with typed numbers
     (DECIMAL(38,18)) and event time (TIMESTAMP, microseconds)."""
-    distinct = records.dropDuplicates(["partition", "offset"])
+    distinct = topic.distinct_records(records)
     return explode_tickers(parse_frames(distinct), keep=["partition", "offset"]).select(*TYPED_TICK_COLUMNS)
 
 
@@ -140,8 +141,7 @@ def payload_ticks(records: DataFrame) -> DataFrame:
     """Typed ticks of each distinct payload, byte for byte: republished frames
     and stored copies count once. The payloads are made distinct before
     parsing, which also spreads the parsing over the shuffle's partitions."""
-    payloads = records.select("value").where(F.col("value").isNotNull()).distinct()
-    return explode_tickers(parse_frames(payloads)).select(*TYPED_TICK_COLUMNS[2:])
+    return explode_tickers(parse_frames(topic.distinct_payloads(records))).select(*TYPED_TICK_COLUMNS[2:])
 
 
 def priced_ticks(ticks: DataFrame) -> DataFrame:

@@ -94,9 +94,28 @@ def stream_topic(
     return reader.parquet(folder)
 
 
+def _parse_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def distinct_records(records: DataFrame) -> DataFrame:
-    """One row per (partition, offset): a landed topic may store a record twice."""
-    return records.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset): a landed topic may store a record twice.
+
+    Records are hash-partitioned on their key into the session's number of
+    shuffle partitions before the copies are dropped. The steps after this one
+    parse JSON, which costs CPU out of proportion to the bytes, so the partition
+    count is fixed here rather than left to adaptive coalescing by size; the
+    keys are unique, so no partition is skewed.
+    """
+    spread = records.repartition(_parse_partitions(records), "partition", "offset")
+    return spread.dropDuplicates(["partition", "offset"])
+
+
+def distinct_payloads(records: DataFrame) -> DataFrame:
+    """Distinct non-null payloads (``value``), byte for byte, spread over the
+    session's number of shuffle partitions for parsing."""
+    values = records.select("value").where(F.col("value").isNotNull())
+    return values.repartition(_parse_partitions(records), "value").distinct()
 
 
 def encode_records(df: DataFrame, key: str, value: str) -> DataFrame:
