@@ -215,3 +215,8 @@ _ISO_INSTANT = (
 def iso_instant(ts_text: Column) -> Column:
     """ISO-8601 instant text as TIMESTAMP, fraction truncated to microseconds."""
     return F.when(ts_text.rlike(_ISO_INSTANT), ts_text.try_cast("timestamp"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))

@@ -331,10 +331,8 @@ def asset_var(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
-def price_problems(prices: DataFrame) -> DataFrame:
-    """One row per stored price row (identical rows once) and each reason it
-    cannot be trusted: missing, NaN or non-positive adjusted close, high < low."""
-    rows = prices.dropDuplicates(["symbol", "dt", "fetched_at"])
+def _problems() -> Column:
+    """Reasons a price row cannot be trusted, as an array (empty when clean)."""
     adj = F.col("adj_close")
     reasons = F.array(
         F.when(adj.isNull(), F.lit("missing_adj_close")),
@@ -342,11 +340,21 @@ def price_problems(prices: DataFrame) -> DataFrame:
         F.when(~F.isnan(adj) & (adj <= 0), F.lit("nonpositive_adj_close")),
         F.when(F.col("high") < F.col("low"), F.lit("high_below_low")),
     )
-    flagged = rows.select(
-        "symbol", "dt", "fetched_at", F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
-        "adj_close", "high", "low",
+    return F.filter(reasons, lambda r: r.isNotNull())
+
+
+def price_problems(prices: DataFrame) -> DataFrame:
+    """One row per stored price row (identical rows once) and each reason it
+    cannot be trusted: missing, NaN or non-positive adjusted close, high < low."""
+    rows = prices.dropDuplicates(["symbol", "dt", "fetched_at"])
+    return rows.select(
+        "symbol", "dt", "fetched_at", F.explode(_problems()).alias("reason"), "adj_close", "high", "low"
     )
-    return flagged
+
+
+def clean_price_rows(prices: DataFrame) -> DataFrame:
+    """Stored price rows with no reason for quarantine, all columns."""
+    return prices.where(F.size(_problems()) == 0)
 
 
 def price_coverage(prices: DataFrame) -> DataFrame:

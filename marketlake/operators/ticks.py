@@ -13,21 +13,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions import json as J
 from marketlake.operators import feed
 
 LATEST_COLUMNS = ["product_id", "event_time", "sequence_num"] + feed.NUMBER_FIELDS
+# The latest tick with the positions that complete its order, for merges.
+LATEST_ORDERED_COLUMNS = LATEST_COLUMNS + ["event_index", "ticker_index"]
 
 
 def latest_ticker(ticks: DataFrame) -> DataFrame:
     """The latest tick of each product by (event time, sequence number, event
-    index, ticker index), nulls lowest."""
-    row = F.struct(*[c for c in LATEST_COLUMNS if c != "product_id"])
+    index, ticker index), nulls lowest, with its event and ticker index."""
+    row = F.struct(*[c for c in LATEST_ORDERED_COLUMNS if c != "product_id"])
     return (
         feed.priced_ticks(ticks)
         .groupBy("product_id")
         .agg(F.max_by(row, feed.tick_order()).alias("_r"))
         .select("product_id", "_r.*")
-        .select(*LATEST_COLUMNS)
+        .select(*LATEST_ORDERED_COLUMNS)
     )
 
 
@@ -60,7 +63,7 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """Close (price of the last tick), tick count and last tick time per product
     and UTC date."""
-    unique = _bucketed(ticks.withColumn("_d", F.to_date("event_time")), "_d")
+    unique = _bucketed(ticks.withColumn("_d", J.utc_date(F.col("event_time"))), "_d")
     order = feed.tick_order()
     return unique.groupBy("product_id", "_bucket").agg(
         F.max_by("price", order).alias("close"),
@@ -72,7 +75,7 @@ def daily_closes(ticks: DataFrame) -> DataFrame:
 def daily_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 95th percentile of traded price per product and
     UTC date, with the exact tick count."""
-    unique = _bucketed(ticks.withColumn("_d", F.to_date("event_time")), "_d")
+    unique = _bucketed(ticks.withColumn("_d", J.utc_date(F.col("event_time"))), "_d")
     q = F.percentile_approx(F.col("price").cast("double"), [0.5, 0.95], accuracy)
     return unique.groupBy("product_id", "_bucket").agg(
         F.count(F.lit(1)).alias("ticks"), q.alias("_q")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions import json as J
 from marketlake.operators import feed, frames
 from marketlake.session import new_location
 from marketlake.sources import tables, topic
@@ -30,7 +31,7 @@ def typed_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every ticker of every event with typed numbers and time, written to a
     durable table partitioned by UTC date of event time."""
     ticks = feed.typed_ticks(_frames(spark, base_dir)).withColumn(
-        "event_date", F.to_date("event_time")
+        "event_date", J.utc_date(F.col("event_time"))
     )
     stored = tables.write_table(ticks, new_location(spark, "typed_ticks"), partition_by=["event_date"])
     return stored.select(*feed.TYPED_TICK_COLUMNS)

@@ -42,10 +42,19 @@ def prices_merge(spark: SparkSession, base_dir: str, table: str | None = None) -
     )
 
 
-def price_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantine untrustworthy price rows with their reasons."""
-    flagged = risk.price_problems(_prices(spark, base_dir))
-    return tables.write_table(flagged, new_location(spark, "price_quarantine"))
+def price_validation(
+    spark: SparkSession, base_dir: str, price_table: str | None = None
+) -> DataFrame:
+    """Quarantine untrustworthy price rows with their reasons; the clean rows
+    are merged into a price table (a later download of a day wins)."""
+    prices = _prices(spark, base_dir)
+    flagged = tables.write_table(risk.price_problems(prices), new_location(spark, "price_quarantine"))
+    clean = risk.clean_price_rows(prices)
+    tables.merge_by_key(
+        spark, price_table or new_location(spark, "clean_prices"), risk.latest_download(clean),
+        keys=["symbol", "dt"], order=["fetched_at"],
+    )
+    return flagged
 
 
 def price_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

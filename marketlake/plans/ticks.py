@@ -24,11 +24,15 @@ def _payload_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_ticker_upsert(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Merge the latest tick of each product into a current-ticker table; an
-    older tick never replaces a newer one, whatever the order of arrival."""
+    older tick never replaces a newer one, whatever the order of arrival.
+
+    The table also keeps each tick's event and ticker index, so that later
+    merges compare ticks by their full order."""
     latest = ticks.latest_ticker(_ticks(spark, base_dir))
     path = table or new_location(spark, "current_tickers")
-    order = ["event_time", F.coalesce("sequence_num", F.lit(-(2**63))), "price"]
-    return tables.merge_by_key(spark, path, latest, keys=["product_id"], order=order)
+    order = ["event_time", "sequence_num", "event_index", "ticker_index"]
+    merged = tables.merge_by_key(spark, path, latest, keys=["product_id"], order=order)
+    return merged.select(*ticks.LATEST_COLUMNS)
 
 
 def tick_bars_1m(spark: SparkSession, base_dir: str) -> DataFrame:

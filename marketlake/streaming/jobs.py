@@ -35,8 +35,9 @@ ROLE_EVENT_SCHEMA = T.StructType(
     ]
 )
 
-# How long a stored copy of a topic record may trail the original, by broker time.
-COPY_DELAY = "6 hours"
+# How long, in processing time, the keys of records read are kept to recognise
+# a stored copy of a record read again.
+COPY_DELAY = "1 hour"
 
 
 def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
@@ -53,11 +54,17 @@ def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
 def distinct_stream_records(records: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
     """Drop stored copies of a record (same partition and offset) in a stream.
 
-    Copies carry the same broker timestamp, so the state needed to recognise
-    them is kept only for ``delay`` of broker time behind the newest record.
+    The watermark is on the time each micro-batch reads its records, not on the
+    broker time: landed partitions may arrive one after another, each spanning
+    the whole time range, and a broker-time watermark would drop them as late.
+    Keys are kept for ``delay`` of processing time, which bounds the state by
+    throughput; a Kafka source never repeats a (partition, offset).
     """
-    return records.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(
-        ["partition", "offset"]
+    seen = records.withColumn("_read_at", F.current_timestamp())
+    return (
+        seen.withWatermark("_read_at", delay)
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
+        .drop("_read_at")
     )
 
 
