@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import json as J
+from marketlake.operators.payloads import parse_payloads
 from marketlake.sources import topic
 
 HEADER_COLUMNS = ["channel", "client_id", "timestamp", "sequence_num"]
@@ -32,15 +33,8 @@ FLAT_COLUMNS = HEADER_COLUMNS + ["event_type", "ticker_type", "product_id"] + NU
 
 
 def parse_frames(records: DataFrame) -> DataFrame:
-    """Add the payload text ``_text``, its parsed VARIANT ``_v`` (null unless the
-    payload is strict JSON with an object at the top level) and its kind ``_kind``
-    (see :func:`marketlake.functions.json.payload_kind`)."""
-    text = J.payload_text(F.col("value"))
-    parsed = records.withColumn("_text", text).withColumn("_raw_v", J.parse_variant(F.col("_text")))
-    parsed = parsed.withColumn("_kind", J.payload_kind(F.col("_text"), F.col("_raw_v")))
-    return parsed.withColumn(
-        "_v", F.when(F.col("_kind") == J.OBJECT, F.col("_raw_v"))
-    ).drop("_raw_v")
+    """Parse feed frames once: see :func:`marketlake.operators.payloads.parse_payloads`."""
+    return parse_payloads(records)
 
 
 def _flat_fields(v: str, ticker: str) -> list[tuple[str, str, str, str]]:

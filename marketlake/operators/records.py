@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import json as J
+from marketlake.operators.payloads import parse_payloads
 from marketlake.sources import topic
 
 # Reasons a present payload is invalid, in the order they are tested.
@@ -33,12 +34,8 @@ def _name_ok(v: Column) -> Column:
 def classify_records(records: DataFrame) -> DataFrame:
     """Distinct (partition, offset) records with ``_text``, ``id``, ``name`` and
     ``status``: ``empty``, ``valid`` or the first reason that applies."""
-    recs = topic.distinct_records(records)
-    text = J.payload_text(F.col("value"))
-    with_v = recs.withColumn("_text", text).withColumn("_raw_v", J.parse_variant(F.col("_text")))
-    kind = J.payload_kind(F.col("_text"), F.col("_raw_v"))
-    with_kind = with_v.withColumn("_kind", kind)
-    v = F.col("_raw_v")
+    with_kind = parse_payloads(topic.distinct_records(records))
+    v = F.col("_v")
     rid = _record_id(v)
     status = (
         F.when(F.col("_kind") == J.EMPTY, F.lit("empty"))
