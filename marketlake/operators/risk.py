@@ -79,7 +79,12 @@ def clean_prices(
         p = p.where(F.col("dt") >= F.lit(start).cast("date"))
     if end is not None:
         p = p.where(F.col("dt") < F.lit(end).cast("date"))
-    latest = latest_download(p)
+    # Partitioned by symbol once: the per-day aggregation below and the
+    # per-symbol windows that read its result both reuse this partitioning. A
+    # symbol's rows are bounded by its trading days and downloads.
+    latest = p.repartition("symbol").groupBy("symbol", "dt").agg(
+        F.max_by("adj_close", "fetched_at").alias("adj_close")
+    )
     return latest.select("symbol", "dt", nan_to_null(F.col("adj_close")).alias("adj_close"))
 
 
@@ -237,18 +242,30 @@ def parametric_var(daily: DataFrame) -> DataFrame:
     )
 
 
+def _rolling_var_group(window: int):
+    def compute(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("dt")
+        q = pdf["pct"].rolling(window, min_periods=window).quantile(1 - CONFIDENCE, interpolation="linear")
+        out = pd.DataFrame({"portfolio_id": pdf["portfolio_id"].to_numpy(), "dt": pdf["dt"].to_numpy(), "var_1d_pct": q.to_numpy()})
+        out = out[out["var_1d_pct"].notna()]
+        out["var_10d_pct"] = out["var_1d_pct"] * math.sqrt(HORIZON_DAYS)
+        return out
+
+    return compute
+
+
 def rolling_var(daily: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     """Trailing-window historical VaR per portfolio and day, for days with a
-    full window of ``window`` values."""
-    w = Window.partitionBy("portfolio_id").orderBy("dt")
-    frame = w.rowsBetween(-(window - 1), 0)
-    out = daily.select(
-        "portfolio_id",
-        "dt",
-        F.row_number().over(w).alias("_n"),
-        F.percentile("pct", 1 - CONFIDENCE).over(frame).alias("var_1d_pct"),
-    ).where(F.col("_n") >= window)
-    return out.select("portfolio_id", "dt", "var_1d_pct", scale_horizon(F.col("var_1d_pct")).alias("var_10d_pct"))
+    full window of ``window`` values (interpolated 5th percentile).
+
+    A window percentile in SQL re-sorts the whole frame for every row; a rolling
+    quantile keeps the frame ordered as it slides. Each portfolio's series is
+    bounded by its calendar, so it is processed as one pandas batch, and the
+    portfolios are spread over tasks by the grouping shuffle.
+    """
+    return daily.select("portfolio_id", "dt", "pct").groupBy("portfolio_id").applyInPandas(
+        _rolling_var_group(window), "portfolio_id BIGINT, dt DATE, var_1d_pct DOUBLE, var_10d_pct DOUBLE"
+    )
 
 
 def _ewma_group(pdf: pd.DataFrame) -> pd.DataFrame:
