@@ -126,21 +126,39 @@ def symbol_returns(clean: DataFrame) -> DataFrame:
     return clean.select("symbol", "dt", "adj_close", ret.alias("ret"))
 
 
-def daily_portfolio_pct(clean: DataFrame, holdings: DataFrame) -> DataFrame:
+def daily_portfolio_pct(
+    clean: DataFrame, holdings: DataFrame, empty_day_as_zero: bool = True
+) -> DataFrame:
     """Daily portfolio pct for every portfolio with a priced holding.
 
     Per-symbol returns are joined to the holdings on symbol and summed per
     (portfolio, day). The join is a shuffle join that adaptive execution splits
     when one symbol is held by a large share of portfolios; the aggregation is
     partial, so it reduces before its shuffle.
+
+    A day on which no holding has a return (the first day, for one) counts as
+    0%. With ``empty_day_as_zero=False`` such days are left out instead.
     """
     rets = symbol_returns(clean)
     terms = holdings.join(rets, "symbol").select(
         "portfolio_id", "dt", (F.col("weight") * F.col("ret")).alias("wr")
     )
-    return terms.groupBy("portfolio_id", "dt").agg(
-        (F.coalesce(F.sum("wr"), F.lit(0.0)) * 100).alias("pct")
-    )
+    total = F.sum("wr")
+    if empty_day_as_zero:
+        total = F.coalesce(total, F.lit(0.0))
+    daily = terms.groupBy("portfolio_id", "dt").agg((total * 100).alias("pct"))
+    return daily if empty_day_as_zero else drop_missing(daily, "pct")
+
+
+def drop_missing(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is not null."""
+    return df.where(F.col(column).isNotNull())
+
+
+def to_wide(series: DataFrame, value: str, symbols: list[str], key: str = "dt") -> DataFrame:
+    """Chart-ready wide table: one row per ``key`` value and one column per
+    symbol. The symbols are given, so the pivot needs no extra pass to find them."""
+    return series.groupBy(key).pivot("symbol", symbols).agg(F.first(value, ignorenulls=True))
 
 
 def asset_returns(clean: DataFrame, holdings: DataFrame) -> DataFrame:

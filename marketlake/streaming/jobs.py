@@ -22,7 +22,7 @@ from marketlake.functions import json as J
 from marketlake.functions import text as TX
 from marketlake.operators import feed
 from marketlake.session import new_location
-from marketlake.sources import topic
+from marketlake.sources import files, topic
 
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
 
@@ -83,6 +83,39 @@ def _overwrite_each_batch(path: str):
     return write
 
 
+def to_console(
+    stream: DataFrame,
+    mode: str = "append",
+    checkpoint: str | None = None,
+    trigger: Mapping[str, object] | None = None,
+    rows: int = 20,
+) -> StreamingQuery:
+    """Start printing a stream's output on the console of the driver, for
+    inspection; returns the running query (see :func:`run`)."""
+    checkpoint = checkpoint or new_location(stream.sparkSession, "console_checkpoint")
+    return (
+        _writer(stream, mode, checkpoint, trigger)
+        .format("console")
+        .option("numRows", str(rows))
+        .option("truncate", "false")
+        .start()
+    )
+
+
+def to_live_table(
+    stream: DataFrame,
+    name: str,
+    mode: str = "complete",
+    checkpoint: str | None = None,
+    trigger: Mapping[str, object] | None = None,
+) -> StreamingQuery:
+    """Start writing a stream's output to a named in-memory table that SQL can
+    query while the stream runs. The table lives on the driver, so it suits
+    small results such as windowed counts; durable tables use a file sink."""
+    checkpoint = checkpoint or new_location(stream.sparkSession, "live_table_checkpoint")
+    return _writer(stream, mode, checkpoint, trigger).format("memory").queryName(name).start()
+
+
 # ---------------------------------------------------------------- feed streams
 
 
@@ -213,22 +246,17 @@ def word_count(
     source: str,
     table: str | None = None,
     checkpoint: str | None = None,
+    fmt: str = "parquet",
     trigger: Mapping[str, object] | None = None,
     timeout: float | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Running word count over a stream of text lines (Parquet files with a
-    ``value`` column), complete output refreshed into a table each micro-batch.
-    Words are the pieces between single spaces, empty pieces included."""
+    """Running word count over a stream of text lines (text files, or Parquet
+    files with a ``value`` column), complete output refreshed into a table each
+    micro-batch. Words are the pieces between single spaces, empty ones included."""
     table = table or new_location(spark, "word_count_table")
     checkpoint = checkpoint or new_location(spark, "word_count_checkpoint")
-    folder, name = topic._split(source)
-    reader = spark.readStream.schema("line_id BIGINT, value STRING")
-    if name:
-        reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.parquet(folder)
+    lines = files.read_lines(spark, source, fmt=fmt, files_per_batch=max_files_per_trigger)
     counts = TX.word_counts(lines)
     query = _writer(counts, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)).start()
     run(query, timeout)
@@ -238,12 +266,7 @@ def word_count(
 def read_landed_events(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
     """Landed JSON-lines activity files as a stream with the declared schema (no
     inference), at most ``files_per_batch`` files per micro-batch, oldest first."""
-    return (
-        spark.readStream.schema(ROLE_EVENT_SCHEMA)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .option("latestFirst", "false")
-        .json(landing)
-    )
+    return files.read_json_stream(spark, landing, ROLE_EVENT_SCHEMA, files_per_batch)
 
 
 def hourly_role_counts(events: DataFrame) -> DataFrame:
@@ -269,8 +292,7 @@ def role_counts_live(
     name = name or f"role_counts_{uuid.uuid4().hex[:12]}"
     checkpoint = checkpoint or new_location(spark, "role_counts_checkpoint")
     counts = hourly_role_counts(read_landed_events(spark, landing))
-    query = _writer(counts, "complete", checkpoint, trigger).format("memory").queryName(name).start()
-    return query, name
+    return to_live_table(counts, name, "complete", checkpoint, trigger), name
 
 
 def live_counts_table(spark: SparkSession, name: str) -> DataFrame:

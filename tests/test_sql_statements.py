@@ -43,3 +43,26 @@ def test_job_matches_statement_at_smallest_scale(spark, sf0001, name):
     got = JOBS[name](spark, sf0001).collect()
     expected = duckdb_rows(sf0001, load_sql()[name])
     assert not diff(got, expected)
+
+
+def test_empty_days_dropped_when_asked(spark, sf01):
+    from marketlake.operators import risk as R
+    from marketlake.sources import tables
+
+    clean = R.clean_prices(tables.read_table(spark, sf01, "daily_prices"))
+    holdings = R.clean_holdings(tables.read_table(spark, sf01, "portfolio_weights"))
+    with_zero = R.daily_portfolio_pct(clean, holdings)
+    without = R.daily_portfolio_pct(clean, holdings, empty_day_as_zero=False)
+    first_days = with_zero.groupBy("portfolio_id").agg({"dt": "min"}).count()
+    assert with_zero.count() - without.count() >= first_days
+
+
+def test_to_wide(spark, sf01):
+    from marketlake.operators import risk as R
+    from marketlake.sources import tables
+
+    clean = R.clean_prices(tables.read_table(spark, sf01, "daily_prices"))
+    symbols = sorted(r.symbol for r in clean.select("symbol").distinct().collect())[:3]
+    wide = R.to_wide(clean, "adj_close", symbols)
+    assert wide.columns == ["dt", *symbols]
+    assert wide.count() == clean.where(clean.symbol.isin(symbols)).select("dt").distinct().count()
