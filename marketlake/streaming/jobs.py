@@ -73,12 +73,39 @@ def _writer(df: DataFrame, mode: str, checkpoint: str, trigger: Mapping[str, obj
     return w.trigger(**dict(trigger or AVAILABLE_NOW))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a stream's stateful operators: the session's shuffle
+    partitions, but no more than the task slots of the cluster. Every
+    micro-batch visits every state partition, so partitions beyond the slots
+    only add waves of small tasks."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+
+
+def _start(spark: SparkSession, writer) -> StreamingQuery:
+    """Start a query with its stateful operators sized by :func:`state_partitions`.
+
+    A streaming query runs on a copy of the session taken when it starts, and
+    the number of state partitions is then fixed in its checkpoint, so the
+    setting is changed only while the query starts.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions(spark)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def _overwrite_each_batch(path: str):
     """foreachBatch sink that replaces a Parquet table with each complete result;
-    re-running a batch after a failure writes the same table again."""
+    re-running a batch after a failure writes the same table again. The result
+    is written with at most one file per task slot."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        slots = batch.sparkSession.sparkContext.defaultParallelism
+        batch.coalesce(slots).write.mode("overwrite").parquet(path)
 
     return write
 
@@ -93,13 +120,13 @@ def to_console(
     """Start printing a stream's output on the console of the driver, for
     inspection; returns the running query (see :func:`run`)."""
     checkpoint = checkpoint or new_location(stream.sparkSession, "console_checkpoint")
-    return (
+    writer = (
         _writer(stream, mode, checkpoint, trigger)
         .format("console")
         .option("numRows", str(rows))
         .option("truncate", "false")
-        .start()
     )
+    return _start(stream.sparkSession, writer)
 
 
 def to_live_table(
@@ -113,7 +140,7 @@ def to_live_table(
     query while the stream runs. The table lives on the driver, so it suits
     small results such as windowed counts; durable tables use a file sink."""
     checkpoint = checkpoint or new_location(stream.sparkSession, "live_table_checkpoint")
-    return _writer(stream, mode, checkpoint, trigger).format("memory").queryName(name).start()
+    return _start(stream.sparkSession, _writer(stream, mode, checkpoint, trigger).format("memory").queryName(name))
 
 
 # ---------------------------------------------------------------- feed streams
@@ -136,7 +163,7 @@ def ticker_flatten_stream(
     checkpoint = checkpoint or new_location(spark, "ticker_stream_checkpoint")
     records = distinct_stream_records(topic.stream_topic(spark, source, fmt=fmt, topic=topic_name))
     flat = feed.flatten_first_ticker(feed.parse_frames(records)).select(*feed.FLAT_COLUMNS)
-    query = _writer(flat, "append", checkpoint, trigger).format("parquet").option("path", table).start()
+    query = _start(spark, _writer(flat, "append", checkpoint, trigger).format("parquet").option("path", table))
     run(query, timeout)
     return spark.read.schema(flat.schema).parquet(table)
 
@@ -156,7 +183,7 @@ def topic_decode_stream(
     checkpoint = checkpoint or new_location(spark, "topic_decode_checkpoint")
     records = distinct_stream_records(topic.stream_topic(spark, source, fmt=fmt, topic=topic_name))
     decoded = topic.decode_records(records)
-    query = _writer(decoded, "append", checkpoint, trigger).format("parquet").option("path", table).start()
+    query = _start(spark, _writer(decoded, "append", checkpoint, trigger).format("parquet").option("path", table))
     run(query, timeout)
     return spark.read.schema(decoded.schema).parquet(table)
 
@@ -187,7 +214,7 @@ def product_hourly_counts(
         F.col("w.end").alias("window_end"),
         "count",
     )
-    query = _writer(counts, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)).start()
+    query = _start(spark, _writer(counts, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)))
     run(query, timeout)
     return spark.read.schema(counts.schema).parquet(table)
 
@@ -233,7 +260,7 @@ def tick_bars_watermarked(
         "close",
         "ticks",
     )
-    query = _writer(bars, "append", checkpoint, trigger).format("parquet").option("path", table).start()
+    query = _start(spark, _writer(bars, "append", checkpoint, trigger).format("parquet").option("path", table))
     run(query, timeout)
     return spark.read.schema(bars.schema).parquet(table)
 
@@ -258,7 +285,7 @@ def word_count(
     checkpoint = checkpoint or new_location(spark, "word_count_checkpoint")
     lines = files.read_lines(spark, source, fmt=fmt, files_per_batch=max_files_per_trigger)
     counts = TX.word_counts(lines)
-    query = _writer(counts, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)).start()
+    query = _start(spark, _writer(counts, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)))
     run(query, timeout)
     return spark.read.schema(counts.schema).parquet(table)
 
@@ -333,7 +360,7 @@ def role_counts_watermarked(
         .count()
         .select("role", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "count")
     )
-    query = _writer(counts, "append", checkpoint, trigger).format("parquet").option("path", table).start()
+    query = _start(spark, _writer(counts, "append", checkpoint, trigger).format("parquet").option("path", table))
     run(query, timeout)
     return spark.read.schema(counts.schema).parquet(table)
 
@@ -355,6 +382,6 @@ def role_distinct_names(
     agg = events.groupBy("role", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("name", rsd).alias("names_approx")
     ).select("role", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines", "names_approx")
-    query = _writer(agg, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)).start()
+    query = _start(spark, _writer(agg, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)))
     run(query, timeout)
     return spark.read.schema(agg.schema).parquet(table)
