@@ -40,3 +40,10 @@ def sf01(data_dir):
 @pytest.fixture(scope="session")
 def sf0001(data_dir):
     return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request, data_dir):
+    """Each table set the rule-based tests run on: a regular scale and a small
+    copy with nulls, repeated rows and repeated keys."""
+    return f"{data_dir}/{request.param}"

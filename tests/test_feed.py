@@ -12,10 +12,10 @@ from tests.brute import kind, obj
 
 
 @pytest.fixture(scope="module")
-def records(sf01):
+def records(base):
     con = duckdb.connect()
     rows = con.execute(
-        f"SELECT DISTINCT \"partition\", \"offset\", key, value, timestamp FROM read_parquet('{sf01}/feed_frames.parquet')"
+        f"SELECT DISTINCT \"partition\", \"offset\", key, value, timestamp FROM read_parquet('{base}/feed_frames.parquet')"
     ).fetchall()
     return rows
 
@@ -36,7 +36,7 @@ def _first(seq):
     return seq[0] if isinstance(seq, list) and seq and isinstance(seq[0], dict) else {}
 
 
-def test_ticker_flatten(spark, sf01, records):
+def test_ticker_flatten(spark, base, records):
     expected = collections.Counter()
     for _, _, _, value, _ in records:
         j = obj(value)
@@ -50,12 +50,12 @@ def test_ticker_flatten(spark, sf01, records):
         head = (_text(j.get("channel")), _text(j.get("client_id")), _text(j.get("timestamp")), seq)
         rest = (_text(e0.get("type")), _text(t0.get("type")), _text(t0.get("product_id")))
         expected[head + rest + tuple(_text(t0.get(k)) for k in feed_ops.NUMBER_FIELDS)] += 1
-    got = collections.Counter(tuple(r) for r in feed.ticker_flatten(spark, sf01).collect())
+    got = collections.Counter(tuple(r) for r in feed.ticker_flatten(spark, base).collect())
     assert got == expected
 
 
-def test_validation_summary_laws(spark, sf01, records):
-    rows = feed.feed_validation_summary(spark, sf01).collect()
+def test_validation_summary_laws(spark, base, records):
+    rows = feed.feed_validation_summary(spark, base).collect()
     kinds = collections.Counter(kind(v) for _, _, _, v, _ in records)
     assert sum(r.records for r in rows) == len(records)
     assert sum(r.empty for r in rows) == kinds["empty"]
@@ -72,27 +72,27 @@ def test_validation_summary_laws(spark, sf01, records):
     assert sum(r.tickers for r in rows) == tickers
 
 
-def test_malformed_and_sequence_gaps(spark, sf01, records):
+def test_malformed_and_sequence_gaps(spark, base, records):
     bad = {(p, o) for p, o, _, v, _ in records if kind(v) not in ("empty", "object")}
-    got = {(r.partition, r.offset) for r in feed.malformed_frames(spark, sf01).collect()}
+    got = {(r.partition, r.offset) for r in feed.malformed_frames(spark, base).collect()}
     assert got == bad
     seqs = sorted({obj(v)["sequence_num"] for _, _, _, v, _ in records
                    if obj(v) is not None and type(obj(v).get("sequence_num")) is int})
     gaps = {(a, b, b - a - 1) for a, b in zip(seqs, seqs[1:]) if b - a > 1}
-    assert {tuple(r) for r in feed.sequence_gaps(spark, sf01).collect()} == gaps
+    assert {tuple(r) for r in feed.sequence_gaps(spark, base).collect()} == gaps
 
 
-def test_distinct_frames(spark, sf01, records):
+def test_distinct_frames(spark, base, records):
     groups = collections.defaultdict(list)
     for p, o, _, v, ts in records:
         if v:
             groups[bytes(v)].append((ts, p, o))
     got = {r.payload.encode(): (r.records, r.first_partition, r.first_offset)
-           for r in feed.distinct_frames(spark, sf01).collect()}
+           for r in feed.distinct_frames(spark, base).collect()}
     assert got == {k: (len(g), min(g)[1], min(g)[2]) for k, g in groups.items()}
 
 
-def test_typed_ticks_cover_every_ticker_object(spark, sf01, records):
+def test_typed_ticks_cover_every_ticker_object(spark, base, records):
     n = 0
     for _, _, _, v, _ in records:
         j = obj(v)
@@ -100,14 +100,14 @@ def test_typed_ticks_cover_every_ticker_object(spark, sf01, records):
             for e in j["events"]:
                 if isinstance(e, dict) and isinstance(e.get("tickers"), list):
                     n += sum(1 for t in e["tickers"] if isinstance(t, dict))
-    ticks = feed.typed_ticks(spark, sf01)
+    ticks = feed.typed_ticks(spark, base)
     assert ticks.count() == n
     assert ticks.select("partition", "offset", "event_index", "ticker_index").distinct().count() == n
 
 
-def test_subscriptions(spark, sf01, records):
+def test_subscriptions(spark, base, records):
     subs = duckdb.connect().execute(
-        f"SELECT DISTINCT channel, product_id FROM read_parquet('{sf01}/feed_subscriptions.parquet')").fetchall()
+        f"SELECT DISTINCT channel, product_id FROM read_parquet('{base}/feed_subscriptions.parquet')").fetchall()
     expected = set()
     for p, o, _, v, _ in records:
         j = obj(v)
@@ -117,17 +117,17 @@ def test_subscriptions(spark, sf01, records):
         prod = _first(_first(j.get("events")).get("tickers")).get("product_id")
         if any(c == ch and (q is None or q == prod) for c, q in subs):
             expected.add((p, o))
-    got = [(r.partition, r.offset) for r in feed.subscription_match(spark, sf01).collect()]
+    got = [(r.partition, r.offset) for r in feed.subscription_match(spark, base).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
-    cov = feed.subscription_coverage(spark, sf01).collect()
+    cov = feed.subscription_coverage(spark, base).collect()
     assert len(cov) == len(subs)
 
 
-def test_frames_to_records_keys(spark, sf01, records):
+def test_frames_to_records_keys(spark, base, records):
     expected = collections.Counter()
     for _, _, _, v, _ in records:
         j = obj(v)
         if j is not None and type(j.get("sequence_num")) is int:
             expected[(str(j["sequence_num"]).encode(), bytes(v))] += 1
-    got = collections.Counter((bytes(r.key), bytes(r.value)) for r in feed.frames_to_records(spark, sf01).collect())
+    got = collections.Counter((bytes(r.key), bytes(r.value)) for r in feed.frames_to_records(spark, base).collect())
     assert got == expected

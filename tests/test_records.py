@@ -10,9 +10,9 @@ from tests.brute import record_status
 
 
 @pytest.fixture(scope="module")
-def stored(sf01):
+def stored(base):
     return duckdb.connect().execute(
-        f"SELECT \"partition\", \"offset\", key, value, timestamp FROM read_parquet('{sf01}/entity_records.parquet')"
+        f"SELECT \"partition\", \"offset\", key, value, timestamp FROM read_parquet('{base}/entity_records.parquet')"
     ).fetchall()
 
 
@@ -22,50 +22,50 @@ def statuses(stored):
     return {po: (record_status(v), ts) for po, (k, v, ts) in distinct.items()}
 
 
-def test_valid_records(spark, sf01, statuses):
+def test_valid_records(spark, base, statuses):
     expected = {po: (s[1], s[2]) for po, (s, _) in statuses.items() if s[0] == "valid"}
-    rows = records.records_valid(spark, sf01).collect()
+    rows = records.records_valid(spark, base).collect()
     assert {(r.partition, r.offset): (r.id, r.name) for r in rows} == expected
     assert all(r.message == (None if r.name is None else "This employee " + r.name) for r in rows)
 
 
-def test_invalid_records_and_summary(spark, sf01, stored, statuses):
+def test_invalid_records_and_summary(spark, base, stored, statuses):
     expected = {po: s[0] for po, (s, _) in statuses.items() if s[0] not in ("valid", "empty")}
-    got = {(r.partition, r.offset): r.reason for r in records.records_invalid(spark, sf01).collect()}
+    got = {(r.partition, r.offset): r.reason for r in records.records_invalid(spark, base).collect()}
     assert got == expected
-    summary = records.records_validation_summary(spark, sf01).first()
+    summary = records.records_validation_summary(spark, base).first()
     counts = collections.Counter(s[0] for s, _ in statuses.values())
     assert summary.stored_rows == len(stored) and summary.records == len(statuses)
     for reason in ("empty", "valid", "not_json", "not_object", "bad_id", "bad_name"):
         assert getattr(summary, reason) == counts[reason]
 
 
-def test_latest_and_history(spark, sf01, statuses):
+def test_latest_and_history(spark, base, statuses):
     by_id = collections.defaultdict(list)
     for (p, o), (s, ts) in statuses.items():
         if s[0] == "valid":
             by_id[s[1]].append((ts, p, o, s[2]))
     latest = {r.id: (r.name, r.partition, r.offset, r.versions)
-              for r in records.entity_latest_upsert(spark, sf01).collect()}
+              for r in records.entity_latest_upsert(spark, base).collect()}
     assert latest == {i: (max(v)[3], max(v)[1], max(v)[2], len(v)) for i, v in by_id.items()}
-    history = {(r.id, r.version): r.name for r in records.entity_history(spark, sf01).collect()}
+    history = {(r.id, r.version): r.name for r in records.entity_history(spark, base).collect()}
     expected = {(i, n + 1): rec[3] for i, v in by_id.items() for n, rec in enumerate(sorted(v))}
     assert history == expected
 
 
-def test_round_trip_and_publish(spark, sf01, statuses):
+def test_round_trip_and_publish(spark, base, statuses):
     valid = collections.Counter((s[1], s[2], str(s[1])) for s, _ in statuses.values() if s[0] == "valid")
-    got = collections.Counter(tuple(r) for r in records.record_round_trip(spark, sf01).collect())
+    got = collections.Counter(tuple(r) for r in records.record_round_trip(spark, base).collect())
     assert got == valid
-    published = records.entity_publish(spark, sf01).collect()
+    published = records.entity_publish(spark, base).collect()
     assert len(published) == sum(valid.values())
 
 
-def test_upsert_is_idempotent(spark, sf01, tmp_path):
+def test_upsert_is_idempotent(spark, base, tmp_path):
     table = str(tmp_path / "entities")
-    first = sorted(records.entity_latest_upsert(spark, sf01, table=table).collect())
-    second = sorted(records.entity_latest_upsert(spark, sf01, table=table).collect())
+    first = sorted(records.entity_latest_upsert(spark, base, table=table).collect())
+    second = sorted(records.entity_latest_upsert(spark, base, table=table).collect())
     assert first == second
-    h1 = sorted(records.entity_history(spark, sf01, table=str(tmp_path / "h")).collect())
-    h2 = sorted(records.entity_history(spark, sf01, table=str(tmp_path / "h")).collect())
+    h1 = sorted(records.entity_history(spark, base, table=str(tmp_path / "h")).collect())
+    h2 = sorted(records.entity_history(spark, base, table=str(tmp_path / "h")).collect())
     assert h1 == h2

@@ -33,9 +33,9 @@ def _price(x):
 
 
 @pytest.fixture(scope="module")
-def payload_ticks(sf01):
+def payload_ticks(base):
     values = duckdb.connect().execute(
-        f"SELECT DISTINCT value FROM read_parquet('{sf01}/feed_frames.parquet') WHERE value IS NOT NULL").fetchall()
+        f"SELECT DISTINCT value FROM read_parquet('{base}/feed_frames.parquet') WHERE value IS NOT NULL").fetchall()
     out = []
     for (v,) in values:
         j = obj(v)
@@ -60,7 +60,7 @@ def _order(tick):
     return (ts, (0, 0) if seq is None else (1, seq), e, t)
 
 
-def test_minute_bars(spark, sf01, payload_ticks):
+def test_minute_bars(spark, base, payload_ticks):
     groups = collections.defaultdict(list)
     for tk in payload_ticks:
         groups[(tk[0], tk[1].replace(second=0, microsecond=0))].append(tk)
@@ -70,19 +70,19 @@ def test_minute_bars(spark, sf01, payload_ticks):
         prices = [x[5] for x in g]
         expected[key] = (g[0][5], max(prices), min(prices), g[-1][5], len(g))
     got = {(r.product_id, r.window_start): (r.open, r.high, r.low, r.close, r.ticks)
-           for r in ticks.tick_bars_1m(spark, sf01).collect()}
+           for r in ticks.tick_bars_1m(spark, base).collect()}
     assert got == expected
 
 
-def test_daily_closes_and_quantiles(spark, sf01, payload_ticks):
+def test_daily_closes_and_quantiles(spark, base, payload_ticks):
     groups = collections.defaultdict(list)
     for tk in payload_ticks:
         groups[(tk[0], tk[1].date())].append(tk)
     expected = {k: (max(g, key=_order)[5], len(g), max(x[1] for x in g)) for k, g in groups.items()}
     got = {(r.product_id, r.dt): (r.close, r.ticks, r.last_time)
-           for r in ticks.daily_close_from_ticks(spark, sf01).collect()}
+           for r in ticks.daily_close_from_ticks(spark, base).collect()}
     assert got == expected
-    for r in ticks.tick_price_quantiles_approx(spark, sf01).collect():
+    for r in ticks.tick_price_quantiles_approx(spark, base).collect():
         prices = sorted(float(x[5]) for x in groups[(r.product_id, r.dt)])
         n = len(prices)
         assert r.ticks == n
@@ -91,15 +91,15 @@ def test_daily_closes_and_quantiles(spark, sf01, payload_ticks):
             assert any(abs(k - q * n) <= 0.01 * n + 1 for k in ranks)
 
 
-def test_latest_ticker_and_merge_order(spark, sf01, tmp_path, payload_ticks):
+def test_latest_ticker_and_merge_order(spark, base, tmp_path, payload_ticks):
     by_product = collections.defaultdict(list)
     for tk in payload_ticks:
         by_product[tk[0]].append(tk)
     expected = {p: max(g, key=_order)[1:3] + (max(g, key=_order)[5],) for p, g in by_product.items()}
     table = str(tmp_path / "current")
-    first = ticks.latest_ticker_upsert(spark, sf01, table=table).collect()
+    first = ticks.latest_ticker_upsert(spark, base, table=table).collect()
     assert {r.product_id: (r.event_time, r.sequence_num, r.price) for r in first} == expected
-    again = ticks.latest_ticker_upsert(spark, sf01, table=table).collect()
+    again = ticks.latest_ticker_upsert(spark, base, table=table).collect()
     assert sorted(again) == sorted(first)
 
 
@@ -114,26 +114,26 @@ def test_older_rows_never_replace_newer(spark, tmp_path):
     assert sorted(tuple(r) for r in merged.collect()) == [("a", 2, "new"), ("b", 3, "b3"), ("c", 0, "c0")]
 
 
-def test_tick_basket_var(spark, sf01):
-    rows = ticks.tick_basket_var(spark, sf01).collect()
+def test_tick_basket_var(spark, base):
+    rows = ticks.tick_basket_var(spark, base).collect()
     weights = duckdb.connect().execute(
-        f"SELECT DISTINCT portfolio_id, symbol FROM read_parquet('{sf01}/portfolio_weights.parquet') WHERE weight IS NOT NULL"
+        f"SELECT DISTINCT portfolio_id, symbol FROM read_parquet('{base}/portfolio_weights.parquet') WHERE weight IS NOT NULL"
     ).fetchall()
-    products = {r.product_id for r in ticks.daily_close_from_ticks(spark, sf01).collect()}
+    products = {r.product_id for r in ticks.daily_close_from_ticks(spark, base).collect()}
     assert {r.portfolio_id for r in rows} == {p for p, s in weights if s in products}
     assert all(r.n_obs >= 1 and abs(r.var_10d_pct - r.var_1d_pct * 10 ** 0.5) < 1e-9 for r in rows)
 
 
-def test_tick_basket_var_matches_statement(spark, sf01, tmp_path):
+def test_tick_basket_var_matches_statement(spark, base, tmp_path):
     from marketlake.plans.sql import load_sql
     from tests.compare import diff
 
-    closes = ticks.daily_close_from_ticks(spark, sf01)
+    closes = ticks.daily_close_from_ticks(spark, base)
     prices = closes.selectExpr(
         "product_id AS symbol", "dt", "CAST(close AS DOUBLE) AS adj_close", "last_time AS fetched_at")
     prices.write.parquet(str(tmp_path / "closes"))
     con = duckdb.connect()
     con.execute(f"CREATE VIEW daily_prices AS SELECT * FROM read_parquet('{tmp_path}/closes/*.parquet')")
-    con.execute(f"CREATE VIEW portfolio_weights AS SELECT * FROM read_parquet('{sf01}/portfolio_weights.parquet')")
+    con.execute(f"CREATE VIEW portfolio_weights AS SELECT * FROM read_parquet('{base}/portfolio_weights.parquet')")
     expected = con.execute(load_sql()["portfolio_var"]).fetchall()
-    assert not diff(ticks.tick_basket_var(spark, sf01).collect(), expected)
+    assert not diff(ticks.tick_basket_var(spark, base).collect(), expected)
