@@ -31,10 +31,11 @@ def _name_ok(v: Column) -> Column:
     return sub.isNotNull() & (J.json_type(sub).isin("STRING", "VOID"))
 
 
-def classify_records(records: DataFrame) -> DataFrame:
+def classify_records(records: DataFrame, with_copies: bool = False) -> DataFrame:
     """Distinct (partition, offset) records with ``_text``, ``id``, ``name`` and
-    ``status``: ``empty``, ``valid`` or the first reason that applies."""
-    with_kind = parse_payloads(topic.distinct_records(records))
+    ``status``: ``empty``, ``valid`` or the first reason that applies; with
+    ``with_copies`` also the number of stored ``copies`` of each record."""
+    with_kind = parse_payloads(topic.distinct_records(records, with_copies=with_copies))
     v = F.col("_v")
     rid = _record_id(v)
     status = (
@@ -51,6 +52,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         "key",
         "timestamp",
         "_text",
+        *(["copies"] if with_copies else []),
         status.alias("status"),
         F.when(status == "valid", rid).alias("id"),
         F.when(status == "valid", J.json_string(J.field(v, "$.name"))).alias("name"),
@@ -88,16 +90,16 @@ def invalid_records(records: DataFrame) -> DataFrame:
 
 
 def validation_summary(records: DataFrame) -> DataFrame:
-    """One row: stored rows, records, empty, valid and each invalid reason."""
-    stored = records.agg(F.count(F.lit(1)).alias("stored_rows"))
-    c = classify_records(records)
-    counts = c.agg(
+    """One row: stored rows, records, empty, valid and each invalid reason, from
+    one aggregation over the distinct records and their stored copies."""
+    c = classify_records(records, with_copies=True)
+    return c.agg(
+        F.sum("copies").alias("stored_rows"),
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("status") == "empty").alias("empty"),
         F.count_if(F.col("status") == "valid").alias("valid"),
         *[F.count_if(F.col("status") == r).alias(r) for r in REASONS],
     )
-    return stored.crossJoin(counts)
 
 
 def latest_per_id(valid: DataFrame) -> DataFrame:

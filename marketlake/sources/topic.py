@@ -98,8 +98,9 @@ def _parse_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per (partition, offset): a landed topic may store a record twice.
+    With ``with_copies`` a ``copies`` column counts the stored rows of each.
 
     Records are hash-partitioned on their key into the session's number of
     shuffle partitions before the copies are dropped. The steps after this one
@@ -107,8 +108,14 @@ def distinct_records(records: DataFrame) -> DataFrame:
     count is fixed here rather than left to adaptive coalescing by size; the
     keys are unique, so no partition is skewed.
     """
-    spread = records.repartition(_parse_partitions(records), "partition", "offset")
-    return spread.dropDuplicates(["partition", "offset"])
+    keys = ["partition", "offset"]
+    spread = records.repartition(_parse_partitions(records), *keys)
+    if not with_copies:
+        return spread.dropDuplicates(keys)
+    others = [c for c in records.columns if c not in keys]
+    return spread.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
+    ).select(*records.columns, "copies")
 
 
 def distinct_payloads(records: DataFrame) -> DataFrame:
