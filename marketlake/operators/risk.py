@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import bounded_broadcast
+
 DEFAULT_START = "2020-01-01"
 CONFIDENCE = 0.95
 HORIZON_DAYS = 10
@@ -215,6 +217,61 @@ def historical_var(daily: DataFrame, key: str = "portfolio_id", value: str = "pc
     ).select(key, "n_obs", "var_1d_pct", scale_horizon(F.col("var_1d_pct")).alias("var_10d_pct"))
 
 
+def holding_terms(clean: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each holding's daily contribution in percent, 100 x weight x return, on
+    the days its symbol has a price row (the only days it can be non-zero)."""
+    rets = symbol_returns(clean)
+    return holdings.join(rets, "symbol").select(
+        "portfolio_id", "symbol", "dt", (F.col("weight") * F.col("ret") * 100).alias("term_pct")
+    )
+
+
+def var_contributions(clean: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Split each portfolio's historical 1-day VaR over its holdings.
+
+    The VaR interpolates between the daily values of rank k and k + 1 (ranks
+    from 0, k = floor(0.05 x (n - 1)), ties in value ordered by date). A
+    holding's contribution is the same interpolation of its own daily terms on
+    those two days, so the contributions of a portfolio add up to its VaR.
+    Holdings with no return on those days contribute 0.
+
+    The ranking is a window over each portfolio's daily series (bounded by its
+    calendar); the two VaR days per portfolio are then joined back to the
+    holding terms, a side checked for size before it is broadcast.
+    """
+    terms = holding_terms(clean, holdings)
+    daily = terms.groupBy("portfolio_id", "dt").agg(
+        F.coalesce(F.sum("term_pct"), F.lit(0.0)).alias("pct")
+    )
+    w = Window.partitionBy("portfolio_id").orderBy("pct", "dt")
+    ranked = daily.select(
+        "portfolio_id",
+        "dt",
+        (F.row_number().over(w) - 1).alias("_rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("portfolio_id")).alias("_n"),
+    )
+    h = (F.col("_n") - 1) * (1 - CONFIDENCE)
+    k = F.floor(h)
+    weight = (
+        F.when(F.col("_rank") == k, 1 - (h - k))
+        .when(F.col("_rank") == k + 1, h - k)
+    )
+    var_days = ranked.select("portfolio_id", "dt", weight.alias("_w")).where(
+        F.col("_w").isNotNull() & (F.col("_w") != 0)
+    )
+    parts = terms.join(bounded_broadcast(var_days), ["portfolio_id", "dt"]).groupBy(
+        "portfolio_id", "symbol"
+    ).agg(F.sum(F.col("_w") * F.coalesce("term_pct", F.lit(0.0))).alias("contribution_1d_pct"))
+    priced = holdings.join(clean.select("symbol").distinct(), "symbol", "left_semi")
+    out = priced.join(parts, ["portfolio_id", "symbol"], "left").select(
+        "portfolio_id",
+        "symbol",
+        "weight",
+        F.coalesce("contribution_1d_pct", F.lit(0.0)).alias("contribution_1d_pct"),
+    )
+    return out.withColumn("contribution_10d_pct", scale_horizon(F.col("contribution_1d_pct")))
+
+
 def approx_var(daily: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Historical VaR from a quantile sketch: rank error at most n / accuracy, in
     bounded memory per portfolio."""

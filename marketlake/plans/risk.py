@@ -130,3 +130,10 @@ def asset_var(spark: SparkSession, base_dir: str) -> DataFrame:
 def portfolio_risk_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, volatility, extremes and maximum drawdown per portfolio."""
     return risk.risk_metrics(_daily(spark, base_dir))
+
+
+def portfolio_var_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each holding's contribution to its portfolio's historical VaR; the
+    contributions of a portfolio add up to its VaR."""
+    clean, holdings = _inputs(spark, base_dir)
+    return risk.var_contributions(clean, holdings)

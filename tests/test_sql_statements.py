@@ -22,6 +22,7 @@ JOBS = {
     "price_validation": risk.price_validation,
     "price_coverage": risk.price_coverage,
     "holdings_check": risk.holdings_check,
+    "portfolio_var_contributions": risk.portfolio_var_contributions,
     "role_events_preview": streams.role_events_preview,
     "word_count_stream": streams.word_count_stream,
 }
@@ -66,3 +67,12 @@ def test_to_wide(spark, sf01):
     wide = R.to_wide(clean, "adj_close", symbols)
     assert wide.columns == ["dt", *symbols]
     assert wide.count() == clean.where(clean.symbol.isin(symbols)).select("dt").distinct().count()
+
+
+def test_contributions_add_up_to_var(spark, sf01):
+    var = {r.portfolio_id: r.var_1d_pct for r in risk.portfolio_var(spark, sf01).collect()}
+    sums = {}
+    for r in risk.portfolio_var_contributions(spark, sf01).collect():
+        sums[r.portfolio_id] = sums.get(r.portfolio_id, 0.0) + r.contribution_1d_pct
+    assert sums.keys() == var.keys()
+    assert all(abs(sums[p] - var[p]) < 1e-9 for p in var)
