@@ -8,6 +8,7 @@ from tests.compare import diff, duckdb_rows
 
 JOBS = {
     "asset_returns": risk.asset_returns,
+    "chart_series": risk.chart_series,
     "weighted_returns": risk.weighted_returns,
     "portfolio_returns": risk.portfolio_returns,
     "portfolio_var": risk.portfolio_var,
@@ -76,3 +77,20 @@ def test_contributions_add_up_to_var(spark, sf01):
         sums[r.portfolio_id] = sums.get(r.portfolio_id, 0.0) + r.contribution_1d_pct
     assert sums.keys() == var.keys()
     assert all(abs(sums[p] - var[p]) < 1e-9 for p in var)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_var_within_rank_error(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    daily = {}
+    for r in risk.portfolio_returns(spark, base).collect():
+        daily.setdefault(r.portfolio_id, []).append(r.pct)
+    rows = risk.var_approx(spark, base).collect()
+    assert {r.portfolio_id for r in rows} == set(daily)
+    for r in rows:
+        values = sorted(daily[r.portfolio_id])
+        n = len(values)
+        assert r.n_obs == n
+        ranks = [i + 1 for i, v in enumerate(values) if v == r.var_1d_pct]
+        assert any(abs(k - 0.05 * n) <= 0.01 * n + 1 for k in ranks)
+        assert abs(r.var_10d_pct - r.var_1d_pct * 10 ** 0.5) < 1e-9
