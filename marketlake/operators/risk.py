@@ -29,7 +29,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import bounded_broadcast
 
 DEFAULT_START = "2020-01-01"
 CONFIDENCE = 0.95
@@ -237,7 +236,8 @@ def var_contributions(clean: DataFrame, holdings: DataFrame) -> DataFrame:
 
     The ranking is a window over each portfolio's daily series (bounded by its
     calendar); the two VaR days per portfolio are then joined back to the
-    holding terms, a side checked for size before it is broadcast.
+    holding terms. That side is derived, so its size is known only once it is
+    computed: adaptive execution measures it and broadcasts it when it is small.
     """
     terms = holding_terms(clean, holdings)
     daily = terms.groupBy("portfolio_id", "dt").agg(
@@ -259,7 +259,7 @@ def var_contributions(clean: DataFrame, holdings: DataFrame) -> DataFrame:
     var_days = ranked.select("portfolio_id", "dt", weight.alias("_w")).where(
         F.col("_w").isNotNull() & (F.col("_w") != 0)
     )
-    parts = terms.join(bounded_broadcast(var_days), ["portfolio_id", "dt"]).groupBy(
+    parts = terms.join(var_days, ["portfolio_id", "dt"]).groupBy(
         "portfolio_id", "symbol"
     ).agg(F.sum(F.col("_w") * F.coalesce("term_pct", F.lit(0.0))).alias("contribution_1d_pct"))
     priced = holdings.join(clean.select("symbol").distinct(), "symbol", "left_semi")
