@@ -5,6 +5,12 @@ events[]}``; ticker events carry ``tickers[]``. Frames arrive as topic records
 (see :mod:`marketlake.sources.topic`). Every operator here is a projection,
 generator or aggregation over DataFrames and works the same in batch and in a
 stream.
+
+The fields read are declared in :data:`ENVELOPE_SCHEMA`. Frames are parsed into
+a VARIANT rather than with ``from_json`` and this schema, because ``from_json``
+accepts non-standard JSON and text after the object, and turns numbers sent as
+JSON numbers into re-formatted text; the declared fields are then read from the
+VARIANT one by one, so one malformed field never nulls the others.
 """
 
 from __future__ import annotations
@@ -13,22 +19,47 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions import json as J
 from marketlake.operators.payloads import parse_payloads
 from marketlake.sources import topic
 
-HEADER_COLUMNS = ["channel", "client_id", "timestamp", "sequence_num"]
+# The declared feed envelope: the fields every feed job reads, with the types
+# they are read as. Numbers of a ticker are kept as text, as sent.
+TICKER_SCHEMA = T.StructType(
+    [
+        T.StructField("type", T.StringType()),
+        T.StructField("product_id", T.StringType()),
+        T.StructField("price", T.StringType()),
+        T.StructField("volume_24_h", T.StringType()),
+        T.StructField("low_24_h", T.StringType()),
+        T.StructField("high_24_h", T.StringType()),
+        T.StructField("low_52_w", T.StringType()),
+        T.StructField("high_52_w", T.StringType()),
+        T.StructField("price_percent_chg_24_h", T.StringType()),
+    ]
+)
+EVENT_SCHEMA = T.StructType(
+    [
+        T.StructField("type", T.StringType()),
+        T.StructField("tickers", T.ArrayType(TICKER_SCHEMA)),
+    ]
+)
+ENVELOPE_SCHEMA = T.StructType(
+    [
+        T.StructField("channel", T.StringType()),
+        T.StructField("client_id", T.StringType()),
+        T.StructField("timestamp", T.StringType()),
+        T.StructField("sequence_num", T.LongType()),
+        T.StructField("events", T.ArrayType(EVENT_SCHEMA)),
+    ]
+)
+
+HEADER_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields if f.name != "events"]
+HEADER_TEXT_FIELDS = [f.name for f in ENVELOPE_SCHEMA.fields if f.dataType == T.StringType()]
 # The seven number fields of a ticker, in envelope order.
-NUMBER_FIELDS = [
-    "price",
-    "volume_24_h",
-    "low_24_h",
-    "high_24_h",
-    "low_52_w",
-    "high_52_w",
-    "price_percent_chg_24_h",
-]
+NUMBER_FIELDS = [f.name for f in TICKER_SCHEMA.fields if f.name not in ("type", "product_id")]
 FLAT_COLUMNS = HEADER_COLUMNS + ["event_type", "ticker_type", "product_id"] + NUMBER_FIELDS
 
 
@@ -37,12 +68,16 @@ def parse_frames(records: DataFrame) -> DataFrame:
     return parse_payloads(records)
 
 
+def _ticker_fields(ticker: str) -> list[tuple[str, str, str, str]]:
+    """(output name, variant column, path, key) of each declared ticker field."""
+    names = {"type": "ticker_type"}
+    return [(names.get(f.name, f.name), ticker, f"$.{f.name}", f.name) for f in TICKER_SCHEMA.fields]
+
+
 def _flat_fields(v: str, ticker: str) -> list[tuple[str, str, str, str]]:
-    fields = [(c, v, f"$.{c}", c) for c in ("channel", "client_id", "timestamp")]
+    fields = [(c, v, f"$.{c}", c) for c in HEADER_TEXT_FIELDS]
     fields.append(("event_type", v, "$.events[0].type", "type"))
-    fields += [("ticker_type", ticker, "$.type", "type"), ("product_id", ticker, "$.product_id", "product_id")]
-    fields += [(n, ticker, f"$.{n}", n) for n in NUMBER_FIELDS]
-    return fields
+    return fields + _ticker_fields(ticker)
 
 
 def flatten_first_ticker(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -100,8 +135,7 @@ def explode_tickers(parsed: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
             "ticker_index", "_ticker"
         ),
     ).where(J.json_type(F.col("_ticker")).startswith("OBJECT"))
-    fields = [("ticker_type", "_ticker", "$.type", "type"), ("product_id", "_ticker", "$.product_id", "product_id")]
-    fields += [(n, "_ticker", f"$.{n}", n) for n in NUMBER_FIELDS]
+    fields = _ticker_fields("_ticker")
     base = keep + ["event_index", "ticker_index", "sequence_num", "event_time", "event_type"]
     texts = J.with_field_texts(
         tickers.withColumn("ticker_index", F.col("ticker_index").cast("int")), "_text", fields, keep=base + ["_ticker"]
