@@ -120,9 +120,9 @@ def json_type(sub: Column) -> Column:
     return F.schema_of_variant(sub)
 
 
-def is_json_number(sub: Column) -> Column:
-    t = json_type(sub)
-    return t.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
+def is_number_type(sub_type: Column) -> Column:
+    """Whether a VARIANT type name (see :func:`json_type`) is a JSON number."""
+    return sub_type.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | sub_type.startswith("DECIMAL")
 
 
 def json_integer(sub: Column) -> Column:
@@ -157,11 +157,10 @@ def text_of(text: Column, sub: Column, sub_type: Column, key: str) -> Column:
     """A JSON value's text given the value and its type name: a JSON string
     unchanged, a JSON number as written, null for JSON null or an absent field,
     and the compact JSON text of anything else."""
-    number = sub_type.isin(*_INT_TYPES, "DOUBLE", "FLOAT") | sub_type.startswith("DECIMAL")
     return (
         F.when(sub.isNull() | (sub_type == "VOID"), F.lit(None).cast("string"))
         .when(sub_type == "STRING", F.try_variant_get(sub, "$", "string"))
-        .when(number, number_as_written(text, sub, key))
+        .when(is_number_type(sub_type), number_as_written(text, sub, key))
         .otherwise(F.to_json(sub))
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,8 +153,9 @@ def write_topic(
 
     With ``fmt="kafka"`` Spark's Kafka sink batches the writes. With
     ``fmt="parquet"`` the rows are appended to a landed topic folder: records of
-    one key go to one partition, as a keyed producer does, offsets increase
-    within a partition, and the append time is the broker timestamp.
+    one key go to one partition, as a keyed producer does, offsets continue each
+    partition's log, and the append time is the broker timestamp. The broadcast
+    table of partition ends has one row per partition (``partitions`` at most).
     """
     if fmt == "kafka":
         writer = (
@@ -167,21 +168,39 @@ def write_topic(
             writer = writer.option(k, v)
         writer.save()
         return
+    spark = records.sparkSession
     part = F.when(
         F.col("key").isNull(), F.floor(F.rand(17) * partitions)
     ).otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions)))
+    keyed = records.select("key", "value").withColumn("partition", part.cast("int"))
+    # Offsets continue each partition's log: the next offset after the largest
+    # one stored. A partition is one sequential log, so its new records are
+    # numbered in one window per partition.
+    if _exists(spark, target):
+        ends = spark.read.schema(TOPIC_SCHEMA).parquet(target).groupBy("partition").agg(
+            (F.max("offset") + 1).alias("_base")
+        )
+    else:
+        ends = spark.createDataFrame([], "partition INT, _base BIGINT")
+    order = Window.partitionBy("partition").orderBy(F.monotonically_increasing_id())
     landed = (
-        records.select("key", "value")
-        .withColumn("partition", part.cast("int"))
-        .repartition(partitions, "partition")
+        keyed.join(F.broadcast(ends), "partition", "left")
+        .withColumn("offset", F.coalesce("_base", F.lit(0)) + F.row_number().over(order) - 1)
         .select(
             "key",
             "value",
             F.lit(topic).alias("topic"),
             "partition",
-            F.monotonically_increasing_id().alias("offset"),
+            "offset",
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
     )
     landed.write.mode("append").parquet(target)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
