@@ -94,35 +94,29 @@ def stream_topic(
     return reader.parquet(folder)
 
 
-def _parse_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def distinct_records(records: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per (partition, offset): a landed topic may store a record twice.
     With ``with_copies`` a ``copies`` column counts the stored rows of each.
 
-    Records are hash-partitioned on their key into the session's number of
-    shuffle partitions before the copies are dropped. The steps after this one
-    parse JSON, which costs CPU out of proportion to the bytes, so the partition
-    count is fixed here rather than left to adaptive coalescing by size; the
-    keys are unique, so no partition is skewed.
+    A keyed aggregation with a partial step before the shuffle, so copies are
+    reduced where they are read. Parsing runs after it, on the shuffled records,
+    so it is spread over the shuffle's partitions whatever the layout of the
+    input files.
     """
     keys = ["partition", "offset"]
-    spread = records.repartition(_parse_partitions(records), *keys)
     if not with_copies:
-        return spread.dropDuplicates(keys)
+        return records.dropDuplicates(keys)
     others = [c for c in records.columns if c not in keys]
-    return spread.groupBy(*keys).agg(
+    return records.groupBy(*keys).agg(
         *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
     ).select(*records.columns, "copies")
 
 
 def distinct_payloads(records: DataFrame) -> DataFrame:
-    """Distinct non-null payloads (``value``), byte for byte, spread over the
-    session's number of shuffle partitions for parsing."""
-    values = records.select("value").where(F.col("value").isNotNull())
-    return values.repartition(_parse_partitions(records), "value").distinct()
+    """Distinct non-empty payloads (``value``), byte for byte. Partial
+    aggregation collapses a payload repeated many times before the shuffle."""
+    values = records.select("value").where(F.col("value").isNotNull() & (F.length("value") > 0))
+    return values.distinct()
 
 
 def encode_records(df: DataFrame, key: str, value: str) -> DataFrame:
