@@ -98,16 +98,18 @@ def distinct_records(records: DataFrame, with_copies: bool = False) -> DataFrame
     """One row per (partition, offset): a landed topic may store a record twice.
     With ``with_copies`` a ``copies`` column counts the stored rows of each.
 
-    A keyed aggregation with a partial step before the shuffle, so copies are
-    reduced where they are read. Parsing runs after it, on the shuffled records,
-    so it is spread over the shuffle's partitions whatever the layout of the
-    input files.
+    The records are hash-partitioned on their key into the session's number of
+    shuffle partitions, and the copies are dropped within each partition. Keys
+    are unique apart from the rare copies, so no partition is skewed and a
+    partial aggregation before the shuffle would reduce nothing; the fixed
+    partition count spreads the CPU-heavy parsing that follows.
     """
     keys = ["partition", "offset"]
+    spread = records.repartition(int(records.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     if not with_copies:
-        return records.dropDuplicates(keys)
+        return spread.dropDuplicates(keys)
     others = [c for c in records.columns if c not in keys]
-    return records.groupBy(*keys).agg(
+    return spread.groupBy(*keys).agg(
         *[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies")
     ).select(*records.columns, "copies")
 
