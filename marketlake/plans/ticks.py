@@ -65,3 +65,9 @@ def tick_basket_var(spark: SparkSession, base_dir: str) -> DataFrame:
     holdings = risk.clean_holdings(tables.read_table(spark, base_dir, "portfolio_weights"))
     daily = risk.daily_portfolio_pct(clean, holdings)
     return risk.historical_var(daily)
+
+
+def feed_products_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product and UTC day: ticks, priced ticks, first and last tick time and
+    sequence-number range, over ticks of distinct payloads."""
+    return ticks.daily_product_activity(_payload_ticks(spark, base_dir))

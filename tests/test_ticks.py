@@ -137,3 +137,27 @@ def test_tick_basket_var_matches_statement(spark, base, tmp_path):
     con.execute(f"CREATE VIEW portfolio_weights AS SELECT * FROM read_parquet('{base}/portfolio_weights.parquet')")
     expected = con.execute(load_sql()["portfolio_var"]).fetchall()
     assert not diff(ticks.tick_basket_var(spark, base).collect(), expected)
+
+
+def test_feed_products_daily(spark, base):
+    values = duckdb.connect().execute(
+        f"SELECT DISTINCT value FROM read_parquet('{base}/feed_frames.parquet') WHERE value IS NOT NULL").fetchall()
+    groups = collections.defaultdict(list)
+    for (v,) in values:
+        j = obj(v)
+        if j is None or not isinstance(j.get("events"), list):
+            continue
+        seq = j.get("sequence_num") if type(j.get("sequence_num")) is int else None
+        ts = _instant(j.get("timestamp"))
+        for ev in j["events"]:
+            if isinstance(ev, dict) and isinstance(ev.get("tickers"), list):
+                for tk in ev["tickers"]:
+                    if isinstance(tk, dict) and isinstance(tk.get("product_id"), str) and ts is not None:
+                        groups[(tk["product_id"], ts.date())].append((ts, seq, _price(tk.get("price"))))
+    expected = {}
+    for k, g in groups.items():
+        seqs = [s for _, s, _ in g if s is not None]
+        expected[k] = (len(g), sum(p is not None for _, _, p in g), min(t for t, _, _ in g),
+                       max(t for t, _, _ in g), min(seqs, default=None), max(seqs, default=None))
+    got = {(r.product_id, r.dt): tuple(r)[2:] for r in ticks.feed_products_daily(spark, base).collect()}
+    assert got == expected
