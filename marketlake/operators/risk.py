@@ -370,12 +370,13 @@ def ewma_volatility(daily: DataFrame) -> DataFrame:
     )
 
 
-def risk_metrics(daily: DataFrame) -> DataFrame:
-    """Mean, volatility, annualized volatility, extremes and maximum drawdown.
+def wealth_path(daily: DataFrame) -> DataFrame:
+    """Add wealth ``_w`` = prod(1 + pct / 100) from a start of 1, and its running
+    peak ``_peak`` (the start counts), per portfolio in date order.
 
-    Wealth W_t = prod(1 + x_k / 100) is built with window sums of logarithms
-    (with the sign and zeros tracked), its running peak with a window max, so
-    the drawdown stays in the JVM.
+    The product is a window sum of logarithms with the sign and zeros tracked,
+    and the peak a window max, so both stay in the JVM; each window covers one
+    portfolio's daily series, bounded by its calendar.
     """
     w = Window.partitionBy("portfolio_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
     growth = 1 + F.col("pct") / 100
@@ -386,8 +387,47 @@ def risk_metrics(daily: DataFrame) -> DataFrame:
         F.when(negatives % 2 == 1, -1.0).otherwise(1.0) * F.exp(log_abs)
     )
     with_w = daily.withColumn("_w", wealth)
-    peak = F.greatest(F.lit(1.0), F.max("_w").over(w))
-    with_dd = with_w.withColumn("_dd", F.col("_w") / peak - 1)
+    return with_w.withColumn("_peak", F.greatest(F.lit(1.0), F.max("_w").over(w)))
+
+
+def drawdown_periods(daily: DataFrame) -> DataFrame:
+    """Each drawdown episode of each portfolio: the peak day, the trough day, the
+    recovery day (the first day wealth is back at the peak; null while under
+    water) and the depth in percent.
+
+    Days at a running peak open an episode; numbering them with a running count
+    gives every day its episode, so episodes are plain groups. Each portfolio is
+    one window over its calendar; no sequential scan leaves the JVM.
+    """
+    path = wealth_path(daily)
+    w = Window.partitionBy("portfolio_id").orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
+    at_peak = F.col("_w") >= F.col("_peak")
+    numbered = path.withColumn("_episode", F.sum(F.when(at_peak, 1).otherwise(0)).over(w))
+    below = ~(F.col("_w") >= F.col("_peak"))
+    episodes = numbered.groupBy("portfolio_id", "_episode").agg(
+        F.min(F.when(F.col("_w") >= F.col("_peak"), F.col("dt"))).alias("peak_dt"),
+        F.min_by(F.when(below, F.col("dt")), F.when(below, F.struct("_w", "dt"))).alias("trough_dt"),
+        F.min(F.when(below, F.col("_w") / F.col("_peak") - 1)).alias("_depth"),
+    )
+    ew = Window.partitionBy("portfolio_id").orderBy("_episode")
+    with_recovery = episodes.withColumn("recovery_dt", F.lead("peak_dt").over(ew))
+    return with_recovery.where(F.col("_depth").isNotNull()).select(
+        "portfolio_id",
+        "peak_dt",
+        "trough_dt",
+        "recovery_dt",
+        (F.col("_depth") * 100).alias("depth_pct"),
+    )
+
+
+def risk_metrics(daily: DataFrame) -> DataFrame:
+    """Mean, volatility, annualized volatility, extremes and maximum drawdown.
+
+    Wealth W_t = prod(1 + x_k / 100) is built with window sums of logarithms
+    (with the sign and zeros tracked), its running peak with a window max, so
+    the drawdown stays in the JVM.
+    """
+    with_dd = wealth_path(daily).withColumn("_dd", F.col("_w") / F.col("_peak") - 1)
     stats = with_dd.groupBy("portfolio_id").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.avg("pct").alias("mean_pct"),

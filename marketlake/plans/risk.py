@@ -137,3 +137,8 @@ def portfolio_var_contributions(spark: SparkSession, base_dir: str) -> DataFrame
     contributions of a portfolio add up to its VaR."""
     clean, holdings = _inputs(spark, base_dir)
     return risk.var_contributions(clean, holdings)
+
+
+def drawdown_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each portfolio's drawdown episodes: peak, trough, recovery and depth."""
+    return risk.drawdown_periods(_daily(spark, base_dir))

@@ -94,3 +94,33 @@ def test_approximate_var_within_rank_error(spark, data_dir, folder):
         ranks = [i + 1 for i, v in enumerate(values) if v == r.var_1d_pct]
         assert any(abs(k - 0.05 * n) <= 0.01 * n + 1 for k in ranks)
         assert abs(r.var_10d_pct - r.var_1d_pct * 10 ** 0.5) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_drawdown_periods_by_sequential_scan(spark, data_dir, folder):
+    base = f"{data_dir}/{folder}"
+    series = {}
+    for r in risk.portfolio_returns(spark, base).collect():
+        series.setdefault(r.portfolio_id, []).append((r.dt, r.pct))
+    expected = set()
+    for p, days in series.items():
+        days.sort()
+        wealth, peak, peak_dt, trough = 1.0, 1.0, None, None
+        for dt, pct in days:
+            wealth *= 1 + pct / 100
+            if wealth >= peak * (1 - 1e-12):
+                if trough is not None:
+                    expected.add((p, peak_dt, trough[1], dt, round(100 * (trough[0] / peak - 1), 6)))
+                peak, peak_dt, trough = max(peak, wealth), dt, None
+            elif trough is None or wealth < trough[0]:
+                trough = (wealth, dt)
+        if trough is not None:
+            expected.add((p, peak_dt, trough[1], None, round(100 * (trough[0] / peak - 1), 6)))
+    got = {(r.portfolio_id, r.peak_dt, r.trough_dt, r.recovery_dt, round(r.depth_pct, 6))
+           for r in risk.drawdown_periods(spark, base).collect()}
+    assert got == expected
+    deepest = {}
+    for p, *_, depth in got:
+        deepest[p] = min(deepest.get(p, 0.0), depth)
+    metrics = {r.portfolio_id: r.max_drawdown_pct for r in risk.portfolio_risk_metrics(spark, base).collect()}
+    assert all(abs(deepest.get(p, 0.0) - round(v, 6)) < 1e-6 for p, v in metrics.items())
