@@ -12,7 +12,7 @@ BROADCAST_MAX_ROWS = 2_000_000
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it within ``max_rows``.
 
-    Meant for small input tables (subscription lists, reference lists): the count
+    Meant for small input tables (subscription lists, lookup lists): the count
     is one small job over the side that would be broadcast. When it is larger,
     the join stays a shuffle join, which adaptive execution can still turn into
     a broadcast or split for skew at run time. For sides derived by a costly
