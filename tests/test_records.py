@@ -69,3 +69,28 @@ def test_upsert_is_idempotent(spark, base, tmp_path):
     h1 = sorted(records.entity_history(spark, base, table=str(tmp_path / "h")).collect())
     h2 = sorted(records.entity_history(spark, base, table=str(tmp_path / "h")).collect())
     assert h1 == h2
+
+
+def test_history_of_a_hot_id_is_numbered_across_hours(spark):
+    from pyspark.sql import functions as F
+
+    from marketlake.operators import records as R
+
+    # Made-up records: id 7 carries a third of them, spread over many hours.
+    n = 30_000
+    recs = spark.range(n).select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(F.format_string('{"id": %d, "name": "n%d"}',
+                                 F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") + 100_000),
+                                 F.col("id")), "UTF-8").alias("value"),
+        F.lit("entities").alias("topic"),
+        (F.col("id") % 4).cast("int").alias("partition"),
+        F.col("id").alias("offset"),
+        (F.lit("2024-01-01").cast("timestamp") + F.make_interval(secs=(F.col("id") * 37).cast("int"))).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    hot = R.name_history(R.valid_records_timed(recs)).where(F.col("id") == 7).orderBy("version").collect()
+    assert [r.version for r in hot] == list(range(1, n // 3 + 1))
+    assert all(a.valid_to == b.valid_from for a, b in zip(hot, hot[1:]))
+    assert hot[-1].valid_to is None
+    assert [r.name for r in hot] == [f"n{i}" for i in range(0, n, 3)]
