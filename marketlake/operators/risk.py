@@ -318,6 +318,7 @@ def parametric_var(daily: DataFrame) -> DataFrame:
 
 
 def _rolling_var_group(window: int):
+    # Nested, so it is shipped to the Python workers by value.
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("dt")
         q = pdf["pct"].rolling(window, min_periods=window).quantile(1 - CONFIDENCE, interpolation="linear")
@@ -343,18 +344,23 @@ def rolling_var(daily: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     )
 
 
-def _ewma_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("dt")
-    x2 = pdf["pct"].to_numpy(dtype="float64") ** 2
-    v = np.empty_like(x2)
-    acc = 0.0
-    for i, sq in enumerate(x2):
-        acc = sq if i == 0 else EWMA_LAMBDA * acc + (1 - EWMA_LAMBDA) * sq
-        v[i] = acc
-    vol = np.sqrt(v)
-    return pd.DataFrame(
-        {"portfolio_id": pdf["portfolio_id"].to_numpy(), "dt": pdf["dt"].to_numpy(), "vol_pct": vol, "var_1d_pct": -Z_95 * vol}
-    )
+def _ewma_group(decay: float):
+    # A nested function is shipped to the Python workers by value, so they need
+    # not import this package.
+    def compute(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("dt")
+        x2 = pdf["pct"].to_numpy(dtype="float64") ** 2
+        v = np.empty_like(x2)
+        acc = 0.0
+        for i, sq in enumerate(x2):
+            acc = sq if i == 0 else decay * acc + (1 - decay) * sq
+            v[i] = acc
+        vol = np.sqrt(v)
+        return pd.DataFrame(
+            {"portfolio_id": pdf["portfolio_id"].to_numpy(), "dt": pdf["dt"].to_numpy(), "vol_pct": vol, "var_1d_pct": -Z_95 * vol}
+        )
+
+    return compute
 
 
 def ewma_volatility(daily: DataFrame) -> DataFrame:
@@ -366,7 +372,7 @@ def ewma_volatility(daily: DataFrame) -> DataFrame:
     tasks by the grouping shuffle.
     """
     return daily.select("portfolio_id", "dt", "pct").groupBy("portfolio_id").applyInPandas(
-        _ewma_group, "portfolio_id BIGINT, dt DATE, vol_pct DOUBLE, var_1d_pct DOUBLE"
+        _ewma_group(EWMA_LAMBDA), "portfolio_id BIGINT, dt DATE, vol_pct DOUBLE, var_1d_pct DOUBLE"
     )
 
 

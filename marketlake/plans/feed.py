@@ -33,7 +33,11 @@ def typed_ticks(spark: SparkSession, base_dir: str) -> DataFrame:
     ticks = feed.typed_ticks(_frames(spark, base_dir)).withColumn(
         "event_date", J.utc_date(F.col("event_time"))
     )
-    stored = tables.write_table(ticks, new_location(spark, "typed_ticks"), partition_by=["event_date"])
+    # Rebalanced by date before the partitioned write: each date is written by
+    # few tasks (few files), and adaptive execution splits a date that holds a
+    # large share of the ticks and merges small ones.
+    balanced = ticks.hint("rebalance", "event_date")
+    stored = tables.write_table(balanced, new_location(spark, "typed_ticks"), partition_by=["event_date"])
     return stored.select(*feed.TYPED_TICK_COLUMNS)
 
 
