@@ -1,6 +1,6 @@
 """Run one job from the command line and store its result as Parquet.
 
-    spark-submit --py-files marketlake.zip -m marketlake feed.ticker_flatten /data/landing /data/out/flat
+    spark-submit --py-files marketlake.zip marketlake/__main__.py feed.ticker_flatten /data/landing /data/out/flat
     python -m marketlake risk.portfolio_var /data/landing /data/out/var
 
 The job is named ``MODULE.FUNCTION`` of :mod:`marketlake.plans`; it reads the
