@@ -29,7 +29,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 DEFAULT_START = "2020-01-01"
 CONFIDENCE = 0.95
 HORIZON_DAYS = 10
