@@ -43,7 +43,9 @@ def write_table(
     return reader.parquet(path).select(*df.columns)
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
+def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[str]:
+    """Version folders of a merge table, oldest first; with ``complete`` only
+    those whose write finished (a ``_SUCCESS`` marker)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -52,12 +54,22 @@ def _versions(spark: SparkSession, path: str) -> list[str]:
     names = []
     for status in fs.listStatus(hadoop_path):
         name = status.getPath().getName()
+        if not (name.startswith("v") and name[1:].isdigit()):
+            continue
         marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(marker):
+        if not complete or fs.exists(marker):
             names.append(name)
     return sorted(names)
 
 
+def _next_version(spark: SparkSession, path: str) -> str:
+    """Folder for the next version, numbered after every earlier attempt, so a
+    merge that failed half way never blocks the next one."""
+    attempts = _versions(spark, path, complete=False)
+    number = int(attempts[-1][1:]) + 1 if attempts else 1
+    return f"{path}/v{number:08d}"
+
+
 def read_merge_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The newest complete version of a merge table, or None if there is none."""
     versions = _versions(spark, path)
@@ -99,9 +111,7 @@ def merge_by_key(
         .select(*keys, "_row.*")
         .select(*columns)
     )
-    versions = _versions(spark, path)
-    next_version = int(versions[-1][1:]) + 1 if versions else 1
-    target = f"{path}/v{next_version:08d}"
+    target = _next_version(spark, path)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
@@ -118,8 +128,6 @@ def append_new_keys(
         combined = current.select(*updates.columns).unionByName(fresh)
     else:
         combined = fresh
-    versions = _versions(spark, path)
-    next_version = int(versions[-1][1:]) + 1 if versions else 1
-    target = f"{path}/v{next_version:08d}"
+    target = _next_version(spark, path)
     combined.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -161,3 +161,17 @@ def test_feed_products_daily(spark, base):
                        max(t for t, _, _ in g), min(seqs, default=None), max(seqs, default=None))
     got = {(r.product_id, r.dt): tuple(r)[2:] for r in ticks.feed_products_daily(spark, base).collect()}
     assert got == expected
+
+
+def test_merge_survives_a_failed_write(spark, tmp_path):
+    from marketlake.sources import tables
+
+    path = tmp_path / "merge"
+    first = spark.createDataFrame([("a", 1, "x")], "k string, t int, v string")
+    tables.merge_by_key(spark, str(path), first, keys=["k"], order=["t"])
+    (path / "v00000002").mkdir()  # made-up leftover of a merge that failed half way
+    (path / "v00000002" / "part-0.parquet").write_bytes(b"not parquet")
+    second = spark.createDataFrame([("a", 2, "y")], "k string, t int, v string")
+    merged = tables.merge_by_key(spark, str(path), second, keys=["k"], order=["t"])
+    assert [tuple(r) for r in merged.collect()] == [("a", 2, "y")]
+    assert [tuple(r) for r in tables.read_merge_table(spark, str(path)).collect()] == [("a", 2, "y")]
