@@ -131,3 +131,55 @@ def test_frames_to_records_keys(spark, base, records):
             expected[(str(j["sequence_num"]).encode(), bytes(v))] += 1
     got = collections.Counter((bytes(r.key), bytes(r.value)) for r in feed.frames_to_records(spark, base).collect())
     assert got == expected
+
+
+def _flat_rows(records):
+    rows = collections.Counter()
+    for _, _, _, value, _ in records:
+        j = obj(value)
+        if j is None:
+            rows[(None,) * 14] += 1
+            continue
+        e0 = _first(j.get("events"))
+        t0 = _first(e0.get("tickers"))
+        seq = j.get("sequence_num")
+        seq = seq if isinstance(seq, int) and not isinstance(seq, bool) else None
+        head = (_text(j.get("channel")), _text(j.get("client_id")), _text(j.get("timestamp")), seq)
+        rest = (_text(e0.get("type")), _text(t0.get("type")), _text(t0.get("product_id")))
+        rows[head + rest + tuple(_text(t0.get(k)) for k in feed_ops.NUMBER_FIELDS)] += 1
+    return rows
+
+
+def test_feed_filter(spark, base, records):
+    products = {p for (p,) in duckdb.connect().execute(
+        f"SELECT product_id FROM read_parquet('{base}/feed_subscriptions.parquet') WHERE product_id IS NOT NULL").fetchall()}
+    expected = collections.Counter({
+        row: n for row, n in _flat_rows(records).items()
+        if row[0] in ("ticker", "heartbeats") and (row[6] is None or row[6] in products)
+    })
+    got = collections.Counter(tuple(r) for r in feed.feed_filter(spark, base).collect())
+    assert got == expected
+
+
+def test_feed_delay_hourly(spark, base, records):
+    import datetime as dt
+    import re
+
+    iso = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})$")
+    hours = collections.defaultdict(list)
+    for _, _, _, value, broker in records:
+        j = obj(value)
+        m = iso.match(j.get("timestamp")) if j is not None and isinstance(j.get("timestamp"), str) else None
+        if not m:
+            continue
+        frac = (m.group(7) or "").ljust(6, "0")[:6]
+        tz = dt.timezone.utc if m.group(8) == "Z" else dt.timezone(
+            (1 if m.group(8)[0] == "+" else -1) * dt.timedelta(hours=int(m.group(8)[1:3]), minutes=int(m.group(8)[4:6])))
+        t = dt.datetime(*map(int, m.groups()[:6]), int(frac), tzinfo=tz).astimezone(dt.timezone.utc)
+        b = broker.astimezone(dt.timezone.utc)
+        delay = (b - t) // dt.timedelta(microseconds=1)
+        hours[t.replace(minute=0, second=0, microsecond=0, tzinfo=None)].append(delay)
+    expected = {h: (len(d), min(d), max(d), sum(x > 60_000_000 for x in d)) for h, d in hours.items()}
+    got = {r.window_start: (r.records, r.min_delay_us, r.max_delay_us, r.delayed_over_60s)
+           for r in feed.feed_delay_hourly(spark, base).collect()}
+    assert got == expected
