@@ -124,3 +124,19 @@ def test_drawdown_periods_by_sequential_scan(spark, data_dir, folder):
         deepest[p] = min(deepest.get(p, 0.0), depth)
     metrics = {r.portfolio_id: r.max_drawdown_pct for r in risk.portfolio_risk_metrics(spark, base).collect()}
     assert all(abs(deepest.get(p, 0.0) - round(v, 6)) < 1e-6 for p, v in metrics.items())
+
+
+def test_clean_prices_continue_to_the_price_table(spark, sf01, tmp_path):
+    from marketlake.sources import tables
+
+    table = str(tmp_path / "prices")
+    flagged = risk.price_validation(spark, sf01, price_table=table)
+    stored = tables.read_merge_table(spark, table)
+    bad = {(r.symbol, r.dt, r.fetched_at) for r in flagged.collect()}
+    rows = stored.collect()
+    assert rows and all((r.symbol, r.dt, r.fetched_at) not in bad for r in rows)
+    expected = duckdb_rows(sf01, """
+        SELECT symbol, dt, max(fetched_at) FROM daily_prices
+        WHERE adj_close IS NOT NULL AND NOT isnan(adj_close) AND adj_close > 0 AND high >= low
+        GROUP BY symbol, dt""")
+    assert not diff([(r.symbol, r.dt, r.fetched_at) for r in rows], expected)
