@@ -23,6 +23,8 @@ def records(base):
 def _text(x):
     if x is None:
         return None
+    if isinstance(x, _Integer):
+        return x.text
     if isinstance(x, str):
         return x
     if isinstance(x, bool):
@@ -37,21 +39,8 @@ def _first(seq):
 
 
 def test_ticker_flatten(spark, base, records):
-    expected = collections.Counter()
-    for _, _, _, value, _ in records:
-        j = obj(value)
-        if j is None:
-            expected[(None,) * 14] += 1
-            continue
-        e0 = _first(j.get("events"))
-        t0 = _first(e0.get("tickers"))
-        seq = j.get("sequence_num")
-        seq = seq if isinstance(seq, int) and not isinstance(seq, bool) else None
-        head = (_text(j.get("channel")), _text(j.get("client_id")), _text(j.get("timestamp")), seq)
-        rest = (_text(e0.get("type")), _text(t0.get("type")), _text(t0.get("product_id")))
-        expected[head + rest + tuple(_text(t0.get(k)) for k in feed_ops.NUMBER_FIELDS)] += 1
     got = collections.Counter(tuple(r) for r in feed.ticker_flatten(spark, base).collect())
-    assert got == expected
+    assert got == _flat_rows(records)
 
 
 def test_validation_summary_laws(spark, base, records):
@@ -133,17 +122,34 @@ def test_frames_to_records_keys(spark, base, records):
     assert got == expected
 
 
+class _Number(str):
+    """A JSON number kept as the text it was written with."""
+
+
+class _Integer(int):
+    """A JSON integer that also keeps its text."""
+
+
+def _raw(value):
+    def integer(text):
+        n = _Integer(text)
+        n.text = text
+        return n
+
+    return json.loads(bytes(value).decode("utf-8"), parse_float=_Number, parse_int=integer)
+
+
 def _flat_rows(records):
     rows = collections.Counter()
     for _, _, _, value, _ in records:
-        j = obj(value)
-        if j is None:
+        if obj(value) is None:
             rows[(None,) * 14] += 1
             continue
+        j = _raw(value)
         e0 = _first(j.get("events"))
         t0 = _first(e0.get("tickers"))
         seq = j.get("sequence_num")
-        seq = seq if isinstance(seq, int) and not isinstance(seq, bool) else None
+        seq = int(seq) if isinstance(seq, _Integer) and -(2**63) <= seq < 2**63 else None
         head = (_text(j.get("channel")), _text(j.get("client_id")), _text(j.get("timestamp")), seq)
         rest = (_text(e0.get("type")), _text(t0.get("type")), _text(t0.get("product_id")))
         rows[head + rest + tuple(_text(t0.get(k)) for k in feed_ops.NUMBER_FIELDS)] += 1
@@ -183,3 +189,38 @@ def test_feed_delay_hourly(spark, base, records):
     got = {r.window_start: (r.records, r.min_delay_us, r.max_delay_us, r.delayed_over_60s)
            for r in feed.feed_delay_hourly(spark, base).collect()}
     assert got == expected
+
+
+# Made-up frames with unusual shapes, for the flatten and typing rules.
+ODD_FRAMES = [
+    '{"channel":"ticker","timestamp":"2024-01-01T00:00:00Z","sequence_num":-5,"events":[{"type":"update","tickers":[{"product_id":"A","price":1.50,"volume_24_h":2e3}]}]}',
+    '{"channel":"ticker","timestamp":"2024-01-01T00:00:00.5+01:00","sequence_num":"7","events":{"type":"x"}}',
+    '{"channel":"ticker","sequence_num":8,"events":[{"tickers":[null,{"product_id":"B","price":"  3"},{"product_id":7,"price":"-0.000000000000000000500"}]}]}',
+    '{"channel":5,"client_id":true,"timestamp":null,"sequence_num":9.0,"events":[]}',
+    '{"channel":"ticker","a":1,"a":2}',
+    '{"channel":"ticker","events":[]} trailing',
+    '  {"channel":"heartbeats","sequence_num":10,"events":[{"current_time":"x","heartbeat_counter":3}]}\n',
+    '{"channel":"ticker","sequence_num":99999999999999999999,"events":[{"type":"snapshot","tickers":[{"product_id":"C","price":"123456789012345678901"},{"product_id":"C","price":"1e-3"}]}]}',
+]
+
+
+def test_odd_frame_shapes(spark):
+    import datetime as dt
+
+    records = [(0, i, None, f.encode(), dt.datetime(2024, 1, 1)) for i, f in enumerate(ODD_FRAMES)]
+    df = spark.createDataFrame(
+        [(None, v, "t", p, o, ts, 0) for p, o, _, v, ts in records],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    got = collections.Counter(tuple(r) for r in feed_ops.flatten_records(df).collect())
+    assert got == _flat_rows(records)
+    ticks = {(r.offset, r.event_index, r.ticker_index): (r.product_id, r.price, r.volume_24_h, r.sequence_num)
+             for r in feed_ops.typed_ticks(df).collect()}
+    import decimal
+    assert ticks == {
+        (0, 0, 0): ("A", decimal.Decimal("1.5"), decimal.Decimal("2000"), -5),
+        (2, 0, 1): ("B", None, None, 8),
+        (2, 0, 2): ("7", decimal.Decimal("-1E-18"), None, 8),
+        (7, 0, 0): ("C", None, None, None),
+        (7, 0, 1): ("C", decimal.Decimal("0.001"), None, None),
+    }
