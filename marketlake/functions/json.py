@@ -139,18 +139,17 @@ def number_as_written(text: Column, sub: Column, key: str) -> Column:
     """Text of a JSON number as it was written in the payload.
 
     VARIANT keeps numbers as values (``1.50`` becomes ``1.5``), so the original
-    digits are looked up in the payload after the field's key and used when they
-    denote the same number; otherwise the value's own text is used.
+    digits are looked up in the payload after the field's key: the first number
+    written for that key that denotes the same value is used (several tickers
+    may carry the key), else the value's own text.
     """
     pattern = (
         '"' + key + '"' + JSON_WS + "*:" + JSON_WS
         + "*(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
     )
-    raw = F.regexp_extract(text, pattern, 1)
-    matches = (F.length(raw) > 0) & (
-        raw.try_cast("double") == F.try_variant_get(sub, "$", "double")
-    )
-    return F.when(matches, raw).otherwise(F.try_variant_get(sub, "$", "string"))
+    value = F.try_variant_get(sub, "$", "double")
+    written = F.filter(F.regexp_extract_all(text, F.lit(pattern), 1), lambda raw: raw.try_cast("double") == value)
+    return F.coalesce(F.get(written, 0), F.try_variant_get(sub, "$", "string"))
 
 
 def text_of(text: Column, sub: Column, sub_type: Column, key: str) -> Column:

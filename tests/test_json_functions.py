@@ -45,3 +45,14 @@ def test_decimal_and_instant(spark):
     assert rows[1].d is None and rows[1].ts is None
     assert rows[2].d == 100 and rows[2].ts is not None
     assert rows[3].d is None and rows[3].ts is None
+
+
+def test_number_text_of_a_later_ticker(spark):
+    payload = '{"events":[{"tickers":[{"price": 2.0},{"price": 1.50}]}]}'
+    df = spark.createDataFrame([(payload,)], "t string")
+    v = J.parse_variant(F.col("t"))
+    row = df.select(
+        J.field_text(F.col("t"), v, "$.events[0].tickers[0].price", "price").alias("a"),
+        J.field_text(F.col("t"), v, "$.events[0].tickers[1].price", "price").alias("b"),
+    ).first()
+    assert (row.a, row.b) == ("2.0", "1.50")
