@@ -94,3 +94,46 @@ def test_history_of_a_hot_id_is_numbered_across_hours(spark):
     assert all(a.valid_to == b.valid_from for a, b in zip(hot, hot[1:]))
     assert hot[-1].valid_to is None
     assert [r.name for r in hot] == [f"n{i}" for i in range(0, n, 3)]
+
+
+# Made-up record payloads and the status each must get.
+CASES = [
+    ('{"id": 7, "name": "x"}', ("valid", 7, "x")),
+    ('{"id": "7", "name": "x"}', ("valid", 7, "x")),
+    ('{"id": "-007", "name": " y "}', ("valid", -7, " y ")),
+    ('{"name": null, "id": 3, "extra": [1, 2]}', ("valid", 3, None)),
+    (None, ("empty", None, None)),
+    ("", ("empty", None, None)),
+    (" ", ("not_json", None, None)),
+    ('{"id": 7,', ("not_json", None, None)),
+    ("{'id': 7}", ("not_json", None, None)),
+    ('{"id": 7, "name": "x"} junk', ("not_json", None, None)),
+    ("[1]", ("not_object", None, None)),
+    ('"text"', ("not_object", None, None)),
+    ('{"id": 1, "id": 2, "name": "a"}', ("not_object", None, None)),
+    ("{}", ("bad_id", None, None)),
+    ('{"id": "x", "name": "x"}', ("bad_id", None, None)),
+    ('{"id": 7.5, "name": "x"}', ("bad_id", None, None)),
+    ('{"id": 7.0, "name": "x"}', ("bad_id", None, None)),
+    ('{"id": 7e0, "name": "x"}', ("bad_id", None, None)),
+    ('{"id": 9223372036854775808, "name": "x"}', ("bad_id", None, None)),
+    ('{"id": "9223372036854775807", "name": "x"}', ("valid", 9223372036854775807, "x")),
+    ('{"id": null, "name": "x"}', ("bad_id", None, None)),
+    ('{"id": 8}', ("bad_name", None, None)),
+    ('{"id": 8, "name": 5}', ("bad_name", None, None)),
+    ('{"id": 8, "name": ["a"]}', ("bad_name", None, None)),
+]
+
+
+def test_record_rules_on_made_up_payloads(spark):
+    import datetime as dt
+
+    from marketlake.operators import records as R
+
+    rows = [(None, None if p is None else p.encode(), "t", 0, i, dt.datetime(2024, 1, 1), 0) for i, (p, _) in enumerate(CASES)]
+    df = spark.createDataFrame(
+        rows, "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    )
+    got = {r.offset: (r.status, r.id, r.name) for r in R.classify_records(df).collect()}
+    assert got == {i: expected for i, (_, expected) in enumerate(CASES)}
+    assert {i: record_status(None if p is None else p.encode()) for i, (p, _) in enumerate(CASES)} == got
