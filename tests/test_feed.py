@@ -224,3 +224,27 @@ def test_odd_frame_shapes(spark):
         (7, 0, 0): ("C", None, None, None),
         (7, 0, 1): ("C", decimal.Decimal("0.001"), None, None),
     }
+
+
+def test_validation_summary_figures(spark, base):
+    rows = duckdb.connect().execute(
+        f"SELECT \"partition\", \"offset\", value FROM read_parquet('{base}/feed_frames.parquet')").fetchall()
+    stored = collections.Counter(p for p, _, _ in rows)
+    expected = {}
+    for (p, _), v in {(p, o): v for p, o, v in rows}.items():
+        e = expected.setdefault(p, collections.Counter())
+        e["records"] += 1
+        e[{"empty": "empty", "object": "parsed"}.get(kind(v), "malformed")] += 1
+        j = obj(v)
+        if j is not None:
+            e["ticker_frames"] += j.get("channel") == "ticker"
+            e["heartbeat_frames"] += j.get("channel") == "heartbeats"
+            for ev in j["events"] if isinstance(j.get("events"), list) else []:
+                if isinstance(ev, dict) and isinstance(ev.get("tickers"), list):
+                    e["tickers"] += len(ev["tickers"])
+    got = {r.partition: r for r in feed.feed_validation_summary(spark, base).collect()}
+    assert set(got) == set(expected)
+    for p, e in expected.items():
+        assert got[p].stored_rows == stored[p]
+        for name in ("records", "empty", "malformed", "parsed", "ticker_frames", "heartbeat_frames", "tickers"):
+            assert getattr(got[p], name) == e[name], (p, name)
