@@ -248,3 +248,21 @@ def test_validation_summary_figures(spark, base):
         assert got[p].stored_rows == stored[p]
         for name in ("records", "empty", "malformed", "parsed", "ticker_frames", "heartbeat_frames", "tickers"):
             assert getattr(got[p], name) == e[name], (p, name)
+
+
+def test_subscription_coverage_figures(spark, base, records):
+    subs = duckdb.connect().execute(
+        f"SELECT DISTINCT channel, product_id FROM read_parquet('{base}/feed_subscriptions.parquet')").fetchall()
+    parsed = []
+    for p, o, _, v, ts in records:
+        j = obj(v)
+        if j is not None:
+            ch = j.get("channel") if isinstance(j.get("channel"), str) else None
+            prod = _text(_first(_first(j.get("events")).get("tickers")).get("product_id"))
+            parsed.append((ch, prod, ts))
+    expected = {}
+    for c, q in subs:
+        hits = [ts for ch, prod, ts in parsed if ch == c and (q is None or prod == q)]
+        expected[(c, q)] = (len(hits), max(hits).replace(tzinfo=None) if hits else None)
+    got = {(r.channel, r.product_id): (r.matched_records, r.last_seen) for r in feed.subscription_coverage(spark, base).collect()}
+    assert got == expected

@@ -137,3 +137,16 @@ def test_record_rules_on_made_up_payloads(spark):
     got = {r.offset: (r.status, r.id, r.name) for r in R.classify_records(df).collect()}
     assert got == {i: expected for i, (_, expected) in enumerate(CASES)}
     assert {i: record_status(None if p is None else p.encode()) for i, (p, _) in enumerate(CASES)} == got
+
+
+def test_published_values_parse_to_the_record(spark, base, statuses):
+    import json as pyjson
+
+    valid = {po: (s[1], s[2]) for po, (s, _) in statuses.items() if s[0] == "valid"}
+    published = records.entity_publish(spark, base).collect()
+    assert len(published) == len(valid)
+    for r in published:
+        value = pyjson.loads(bytes(r.value).decode("utf-8"))
+        assert set(value) == {"id", "name"}
+        assert (value["id"], value["name"]) == valid[(r.source_partition, r.source_offset)]
+        assert bytes(r.key).decode("utf-8") == str(value["id"])
