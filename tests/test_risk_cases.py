@@ -87,3 +87,32 @@ def test_jvm_jobs_have_no_python_and_no_global_window(spark, sf01):
         plan = _plan(df)
         assert "EvalPython" not in plan, name
         assert "SinglePartition" not in plan, name
+
+
+# Expected 1-day and 10-day VaR of prices derived from the shared events table:
+# (gaps and unequal weights), (full grid and equal weights).
+EVENT_PRICE_VAR = {
+    "sf0.001": ((-15.864322, -50.167392), (-14.906680, -47.139061)),
+    "sf0.01": ((-40.386449, -127.713165), (-20.870954, -65.999751)),
+    "sf0.1": ((-40.706316, -128.724674), (-41.824946, -132.262093)),
+}
+
+
+@pytest.mark.parametrize("scale", sorted(EVENT_PRICE_VAR))
+def test_var_of_event_prices(spark, data_dir, scale):
+    events = spark.read.parquet(f"{data_dir}/{scale}/events.parquet")
+    ts = F.col("ts").cast("timestamp")
+    daily = events.groupBy(F.col("event_type").alias("symbol"), F.to_date(ts).alias("dt")).agg(
+        F.max_by("value", "event_id").alias("adj_close"), F.lit(FETCHED).alias("fetched_at")
+    )
+    gaps = daily.where((F.dayofmonth("dt") + F.length("symbol")) % 7 != 0)
+    unequal = spark.createDataFrame(
+        [(1, "click", 0.10), (1, "error", 0.15), (1, "purchase", 0.20), (1, "signup", 0.25), (1, "view", 0.30)],
+        "portfolio_id BIGINT, symbol STRING, weight DOUBLE")
+    equal = spark.createDataFrame(
+        [(1, s, 0.2) for s in ("click", "error", "purchase", "signup", "view")], "portfolio_id BIGINT, symbol STRING, weight DOUBLE")
+    for prices, weights, (one_day, ten_day) in ((gaps, unequal, EVENT_PRICE_VAR[scale][0]), (daily, equal, EVENT_PRICE_VAR[scale][1])):
+        var = R.historical_var(R.daily_portfolio_pct(R.clean_prices(prices, start=None), weights)).first()
+        assert var.n_obs == 30
+        assert round(var.var_1d_pct, 6) == one_day
+        assert round(var.var_10d_pct, 6) == ten_day
