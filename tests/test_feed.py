@@ -266,3 +266,46 @@ def test_subscription_coverage_figures(spark, base, records):
         expected[(c, q)] = (len(hits), max(hits).replace(tzinfo=None) if hits else None)
     got = {(r.channel, r.product_id): (r.matched_records, r.last_seen) for r in feed.subscription_coverage(spark, base).collect()}
     assert got == expected
+
+
+def test_frames_built_from_events(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from marketlake.operators import frames as frame_ops
+
+    events = spark.read.parquet(f"{data_dir}/sf0.01/events.parquet")
+    rem = F.col("event_id") % 20
+    price = F.col("value").cast("decimal(18,2)").cast("string")
+    ticker = F.struct(
+        F.lit("ticker").alias("type"),
+        F.concat(F.upper("event_type"), F.lit("-USD")).alias("product_id"),
+        price.alias("price"),
+    )
+    second = F.struct(F.lit("ticker").alias("type"), F.lit("OTHER-USD").alias("product_id"),
+                      (F.col("value") + 1).cast("decimal(18,2)").cast("string").alias("price"))
+    header = {"timestamp": F.date_format(F.col("ts").cast("timestamp"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"),
+              "sequence_num": F.col("event_id")}
+    ticker_frame = F.to_json(F.struct(F.lit("ticker").alias("channel"), *[c.alias(k) for k, c in header.items()],
+                                      F.array(F.struct(F.lit("update").alias("type"), F.array(ticker).alias("tickers"))).alias("events")))
+    payload = (
+        F.when(rem == 0, F.to_json(F.struct(F.lit("heartbeats").alias("channel"), *[c.alias(k) for k, c in header.items()],
+                                            F.array(F.struct(F.lit(1).alias("heartbeat_counter"))).alias("events"))))
+        .when(rem == 1, F.to_json(F.struct(F.lit("ticker").alias("channel"), *[c.alias(k) for k, c in header.items()],
+                                           F.array(F.struct(F.lit("snapshot").alias("type"), F.array(ticker, second).alias("tickers"))).alias("events"))))
+        .when(rem == 2, F.to_json(F.struct(F.lit("ticker").alias("channel"), *[c.alias(k) for k, c in header.items()],
+                                           F.array().cast("array<string>").alias("events"))))
+        .when(rem == 3, F.substring(ticker_frame, 1, 10))
+        .when(rem == 4, F.lit(""))
+        .otherwise(ticker_frame)
+    )
+    records = events.select(
+        F.encode(F.col("event_id").cast("string"), "UTF-8").alias("key"), F.encode(payload, "UTF-8").alias("value"),
+        F.lit("feed").alias("topic"), F.lit(0).alias("partition"), F.col("event_id").alias("offset"),
+        F.col("ts").cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
+    summary = frame_ops.validation_summary(records).first()
+    assert (summary.records, summary.records - summary.empty, summary.malformed, summary.parsed, summary.tickers) == (
+        10_000, 9_500, 500, 9_000, 8_500)
+    flat = feed_ops.flatten_records(records)
+    assert flat.where(F.col("channel").isNotNull()).count() == 9_000
+    assert flat.where(F.col("product_id").isNotNull()).count() == 8_000
+    assert feed_ops.typed_ticks(records).count() == 8_500
