@@ -343,6 +343,28 @@ def rolling_var(daily: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     )
 
 
+def var_backtest(daily: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
+    """Backtest of the trailing-window VaR: each day that has a VaR on the
+    previous calendar day is tested, and it is an exception when its return is
+    below that VaR. Per portfolio: days tested, exceptions and their rate (near
+    5 % for a well-calibrated model).
+
+    The previous day comes from a window over each portfolio's calendar, and the
+    test is an equi-join with the rolling VaR on (portfolio, previous day).
+    """
+    w = Window.partitionBy("portfolio_id").orderBy("dt")
+    with_prev = daily.select("portfolio_id", "dt", "pct", F.lag("dt").over(w).alias("_prev"))
+    prior = rolling_var(daily, window).select(
+        "portfolio_id", F.col("dt").alias("_prev"), F.col("var_1d_pct").alias("_var")
+    )
+    tested = with_prev.join(prior, ["portfolio_id", "_prev"])
+    stats = tested.groupBy("portfolio_id").agg(
+        F.count(F.lit(1)).alias("days_tested"),
+        F.count_if(F.col("pct") < F.col("_var")).alias("exceptions"),
+    )
+    return stats.withColumn("exception_rate", F.col("exceptions") / F.col("days_tested"))
+
+
 def _ewma_group(decay: float):
     # A nested function is shipped to the Python workers by value, so they need
     # not import this package.

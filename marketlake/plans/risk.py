@@ -142,3 +142,9 @@ def portfolio_var_contributions(spark: SparkSession, base_dir: str) -> DataFrame
 def drawdown_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each portfolio's drawdown episodes: peak, trough, recovery and depth."""
     return risk.drawdown_periods(_daily(spark, base_dir))
+
+
+def var_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exceptions of each portfolio's returns below the previous day's
+    trailing-year VaR, and their rate."""
+    return risk.var_backtest(_daily(spark, base_dir))

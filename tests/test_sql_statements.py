@@ -140,3 +140,25 @@ def test_clean_prices_continue_to_the_price_table(spark, sf01, tmp_path):
         WHERE adj_close IS NOT NULL AND NOT isnan(adj_close) AND adj_close > 0 AND high >= low
         GROUP BY symbol, dt""")
     assert not diff([(r.symbol, r.dt, r.fetched_at) for r in rows], expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_var_backtest_by_brute_force(spark, data_dir, folder):
+    import numpy as np
+
+    base = f"{data_dir}/{folder}"
+    series = {}
+    for r in risk.portfolio_returns(spark, base).collect():
+        series.setdefault(r.portfolio_id, []).append((r.dt, r.pct))
+    expected = {}
+    for p, days in series.items():
+        x = [pct for _, pct in sorted(days)]
+        tested = exceptions = 0
+        for t in range(250, len(x)):
+            var = np.percentile(x[t - 250:t], 5, method="linear")
+            tested += 1
+            exceptions += x[t] < var
+        if tested:
+            expected[p] = (tested, exceptions)
+    got = {r.portfolio_id: (r.days_tested, r.exceptions) for r in risk.var_backtest(spark, base).collect()}
+    assert got == expected
