@@ -365,6 +365,25 @@ def var_backtest(daily: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     return stats.withColumn("exception_rate", F.col("exceptions") / F.col("days_tested"))
 
 
+def stressed_var(daily: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
+    """Stressed VaR: per portfolio, the worst (lowest) trailing-window VaR over
+    its history and the day that window ends, beside the latest trailing VaR.
+    One aggregation over the rolling VaR, with ``min_by``/``max_by`` (ties in
+    value take the earliest day)."""
+    rolling = rolling_var(daily, window)
+    agg = rolling.groupBy("portfolio_id").agg(
+        F.min_by(F.struct("var_1d_pct", "dt"), F.struct("var_1d_pct", "dt")).alias("_worst"),
+        F.max_by("var_1d_pct", "dt").alias("current_var_1d_pct"),
+    )
+    return agg.select(
+        "portfolio_id",
+        F.col("_worst.dt").alias("stressed_dt"),
+        F.col("_worst.var_1d_pct").alias("stressed_var_1d_pct"),
+        scale_horizon(F.col("_worst.var_1d_pct")).alias("stressed_var_10d_pct"),
+        "current_var_1d_pct",
+    )
+
+
 def _ewma_group(decay: float):
     # A nested function is shipped to the Python workers by value, so they need
     # not import this package.

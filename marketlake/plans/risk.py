@@ -148,3 +148,9 @@ def var_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exceptions of each portfolio's returns below the previous day's
     trailing-year VaR, and their rate."""
     return risk.var_backtest(_daily(spark, base_dir))
+
+
+def stressed_var(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worst trailing-year VaR of each portfolio and when it occurred, beside
+    the latest one."""
+    return risk.stressed_var(_daily(spark, base_dir))

@@ -162,3 +162,16 @@ def test_var_backtest_by_brute_force(spark, data_dir, folder):
             expected[p] = (tested, exceptions)
     got = {r.portfolio_id: (r.days_tested, r.exceptions) for r in risk.var_backtest(spark, base).collect()}
     assert got == expected
+
+
+def test_stressed_var_is_the_worst_rolling_var(spark, sf01):
+    rolling = {}
+    for r in risk.rolling_var(spark, sf01).collect():
+        rolling.setdefault(r.portfolio_id, []).append((r.dt, r.var_1d_pct))
+    got = {r.portfolio_id: r for r in risk.stressed_var(spark, sf01).collect()}
+    assert set(got) == set(rolling)
+    for p, values in rolling.items():
+        worst = min(values, key=lambda x: (x[1], x[0]))
+        assert (got[p].stressed_dt, got[p].stressed_var_1d_pct) == worst
+        assert got[p].current_var_1d_pct == max(values)[1]
+        assert abs(got[p].stressed_var_10d_pct - worst[1] * 10 ** 0.5) < 1e-9
