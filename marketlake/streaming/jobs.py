@@ -73,13 +73,27 @@ def _writer(df: DataFrame, mode: str, checkpoint: str, trigger: Mapping[str, obj
     return w.trigger(**dict(trigger or AVAILABLE_NOW))
 
 
+# Session setting that fixes the number of state partitions of new streams.
+STATE_PARTITIONS_CONF = "spark.marketlake.statePartitions"
+
+
 def state_partitions(spark: SparkSession) -> int:
-    """Partitions for a stream's stateful operators: the session's shuffle
-    partitions, but no more than the task slots of the cluster. Every
-    micro-batch visits every state partition, so partitions beyond the slots
-    only add waves of small tasks."""
+    """Partitions for a new stream's stateful operators.
+
+    ``spark.marketlake.statePartitions`` if set; else the session's shuffle
+    partitions, capped in local mode at the task slots (every micro-batch
+    visits every state partition, so more only adds waves of small tasks). On a
+    cluster the slots seen at start-up may be few under dynamic allocation, and
+    the count is fixed in the checkpoint for the life of the stream, so there
+    the session's setting is kept.
+    """
+    configured = spark.conf.get(STATE_PARTITIONS_CONF, None)
+    if configured:
+        return int(configured)
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+    if spark.sparkContext.master.startswith("local"):
+        return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+    return shuffle
 
 
 def _start(spark: SparkSession, writer) -> StreamingQuery:
