@@ -59,9 +59,10 @@ def classify_records(records: DataFrame, with_copies: bool = False) -> DataFrame
     )
 
 
-def valid_records(records: DataFrame) -> DataFrame:
-    """Valid records with id, name and the message built from the name."""
-    c = classify_records(records).where(F.col("status") == "valid")
+def valid_of(classified: DataFrame) -> DataFrame:
+    """Valid records of :func:`classify_records` output, with id, name and the
+    message built from the name."""
+    c = classified.where(F.col("status") == "valid")
     return c.select(
         "partition",
         "offset",
@@ -71,6 +72,24 @@ def valid_records(records: DataFrame) -> DataFrame:
     )
 
 
+def invalid_of(classified: DataFrame) -> DataFrame:
+    """Present but invalid records of :func:`classify_records` output, kept
+    whole with the reason."""
+    c = classified.where(F.col("status").isin(*REASONS))
+    return c.select(
+        "partition",
+        "offset",
+        F.col("key").cast("string").alias("key"),
+        F.col("_text").alias("payload"),
+        F.col("status").alias("reason"),
+    )
+
+
+def valid_records(records: DataFrame) -> DataFrame:
+    """Valid records with id, name and the message built from the name."""
+    return valid_of(classify_records(records))
+
+
 def valid_records_timed(records: DataFrame) -> DataFrame:
     """Valid records with their broker timestamp, for ordering versions."""
     c = classify_records(records).where(F.col("status") == "valid")
@@ -79,14 +98,7 @@ def valid_records_timed(records: DataFrame) -> DataFrame:
 
 def invalid_records(records: DataFrame) -> DataFrame:
     """Present but invalid records, kept whole with the reason."""
-    c = classify_records(records).where(F.col("status").isin(*REASONS))
-    return c.select(
-        "partition",
-        "offset",
-        F.col("key").cast("string").alias("key"),
-        F.col("_text").alias("payload"),
-        F.col("status").alias("reason"),
-    )
+    return invalid_of(classify_records(records))
 
 
 def validation_summary(records: DataFrame) -> DataFrame:

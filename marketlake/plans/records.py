@@ -13,10 +13,13 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic.replay_topic(spark, tables.table_path(base_dir, "entity_records"))
 
 
-def records_valid(spark: SparkSession, base_dir: str) -> DataFrame:
+def records_valid(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Bounded replay of the record topic: id, name and message of every valid
-    record. Invalid records go to the quarantine of :func:`records_invalid`."""
-    return R.valid_records(_records(spark, base_dir))
+    record. Each record is classified once into a durable table; invalid ones
+    are written from it to a quarantine table and the valid ones returned."""
+    classified = tables.write_table(R.classify_records(_records(spark, base_dir)), new_location(spark, "classified_records"))
+    tables.write_table(R.invalid_of(classified), quarantine or new_location(spark, "record_quarantine"))
+    return R.valid_of(classified)
 
 
 def records_invalid(spark: SparkSession, base_dir: str) -> DataFrame:

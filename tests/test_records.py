@@ -150,3 +150,11 @@ def test_published_values_parse_to_the_record(spark, base, statuses):
         assert set(value) == {"id", "name"}
         assert (value["id"], value["name"]) == valid[(r.source_partition, r.source_offset)]
         assert bytes(r.key).decode("utf-8") == str(value["id"])
+
+
+def test_replay_quarantines_invalid_records(spark, base, statuses, tmp_path):
+    quarantine = str(tmp_path / "q")
+    valid = records.records_valid(spark, base, quarantine=quarantine).collect()
+    bad = {(r.partition, r.offset): r.reason for r in spark.read.parquet(quarantine).collect()}
+    assert bad == {po: s[0] for po, (s, _) in statuses.items() if s[0] not in ("valid", "empty")}
+    assert len(valid) == sum(s[0] == "valid" for s, _ in statuses.values())
