@@ -34,6 +34,7 @@ class Vocabulary:
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self.fits = lru_cache(1 << 19)(self._fits)
+        self.halves = lru_cache(None)(self._halves)
         self.reachable = lru_cache(1 << 17)(lambda token: self.merge(token) == [token])
         self.encode_piece = lru_cache(1 << 18)(self._encode_piece)
 
@@ -42,18 +43,45 @@ class Vocabulary:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(t): int(r) for t, r in (line.split() for line in lines if line.strip())})
 
-    def merge(self, data: bytes) -> list[bytes]:
-        """Merge a short byte string by rank, lowest first, leftmost on ties."""
+    def merge(self, data: bytes, before: int = 1 << 60) -> list[bytes]:
+        """Merge a short byte string by ranks under ``before``, lowest first and
+        leftmost on ties."""
         parts = [data[i : i + 1] for i in range(len(data))]
         while len(parts) > 1:
             rank, at = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
+            if rank >= before:
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
+        """The two parts whose merge made the token; None for a single byte."""
+        if len(token) == 1:
+            return None
+        parts = self.merge(token, self.ranks[token])
+        return (parts[0], parts[1]) if len(parts) == 2 else None
+
     def _fits(self, left: bytes, right: bytes) -> bool:
-        return self.merge(left + right) == [left, right]
+        """Whether encoding the joined bytes keeps the two tokens apart.
+
+        Walks back in time: the later of the two merges that touch the boundary is
+        undone, and the parts then touching it must not have had an earlier merge
+        of their own.
+        """
+        ranks, halves = self.ranks, self.halves
+        before = 1 << 60
+        while True:
+            if ranks.get(left + right, 1 << 60) < before:
+                return False
+            a, b = halves(left), halves(right)
+            if a is None and b is None:
+                return True
+            # Of equal merges the left one comes first, so a boundary merge of the
+            # same rank as the right token's beats it.
+            if b is None or (a is not None and ranks[left] > ranks[right]):
+                before, left = ranks[left], a[1]
+            else:
+                before, right = ranks[right] + 1, b[0]
 
     def _encode_piece(self, piece: bytes) -> tuple[int, ...]:
         whole = self.ranks.get(piece)
@@ -82,17 +110,16 @@ class PrefixEncoding:
         self.append(data)
 
     def append(self, data: bytes) -> None:
-        vocabulary, last = self.vocabulary, self.last
+        last = self.last
+        ranks, fits, longest = self.vocabulary.ranks, self.vocabulary.fits, self.vocabulary.longest
         begin = len(self.data)
         self.data += data
-        whole = bytes(self.data[max(0, begin - vocabulary.longest) :])
+        whole = bytes(self.data[max(0, begin - longest) :])
         shift = len(self.data) - len(whole)
         for end in range(begin + 1, len(self.data) + 1):
-            for start in range(max(0, end - vocabulary.longest), end):
+            for start in range(max(0, end - longest), end):
                 token = whole[start - shift : end - shift]
-                if token in vocabulary.ranks and (
-                    vocabulary.fits(last[start], token) if start else vocabulary.reachable(token)
-                ):
+                if token in ranks and (fits(last[start], token) if start else self.vocabulary.reachable(token)):
                     last.append(token)
                     break
             else:
