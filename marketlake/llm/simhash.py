@@ -174,6 +174,13 @@ def simhash_components(docs: DataFrame, shingle_words: int = 4, max_distance: in
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One row of each near-duplicate group, the one with the smallest doc_id, with
+    the columns of ``docs``. Rows without a doc_id cannot be named and stay."""
+    kept = simhash_components(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+
+
 def simhash_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of the documents table."""
     return simhash_components(read_table(spark, base_dir, "documents"))
