@@ -20,7 +20,8 @@ from marketlake.llm.components import connected_components
 from marketlake.session import new_location
 from marketlake.sources.tables import read_table, write_table
 
-PIVOTS, NEAREST, MIN_SHARED, BLOCK_ROWS = 2048, 8, 2, 1024
+SAMPLE_ROWS, PIVOTS, NEAREST, MIN_SHARED, BLOCK_ROWS = 2048, 128, 8, 2, 1024
+PIVOT_COSINE = 0.7
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -28,6 +29,18 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return rows / np.sqrt((rows**2).sum(axis=1, keepdims=True))
 
 
+def choose_pivots(sample: np.ndarray) -> np.ndarray:
+    """The first ``PIVOTS`` unit vectors of a sample that lie apart from each other,
+    so a large group of near copies cannot supply most of them."""
+    chosen: list[np.ndarray] = []
+    for row in sample:
+        if not chosen or (np.array(chosen) @ row).max() < PIVOT_COSINE:
+            chosen.append(row)
+        if len(chosen) == PIVOTS:
+            break
+    return np.array(chosen)
+
+
 def compare_block(a: pd.DataFrame, b: pd.DataFrame | None, pivot: int, min_cosine: float) -> pd.DataFrame:
     """Links between two blocks of a pivot's list, or within one if ``b`` is None:
     rows (a, null, n) count the links of a vector, rows (a, b, 0) connect it to the
@@ -40,7 +53,7 @@ def compare_block(a: pd.DataFrame, b: pd.DataFrame | None, pivot: int, min_cosin
     for mark, n in zip(marks, near):
         np.put_along_axis(mark, np.searchsorted(known, n), 1, axis=1)
     earlier = known < pivot
-    linked = marks[0] @ marks[1].T >= MIN_SHARED
+    linked = marks[0] @ marks[1].T >= min(MIN_SHARED, near[0].shape[1])
     linked &= marks[0][:, earlier] @ marks[1][:, earlier].T == 0
     linked &= _unit(a["v"]) @ _unit(b["v"]).T >= min_cosine
     if same:
@@ -83,8 +96,8 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.98) -> DataFrame:
         ),
         new_location(spark, "vectors"),
     )
-    drawn = groups.select("v", "node").orderBy(F.xxhash64("node"), "node").limit(PIVOTS).toPandas()
-    pivots = _unit(drawn["v"]) if len(drawn) else np.zeros((0, 1))
+    drawn = groups.select("v", "node").orderBy(F.xxhash64("node"), "node").limit(SAMPLE_ROWS).toPandas()
+    pivots = choose_pivots(_unit(drawn["v"])) if len(drawn) else np.zeros((0, 1))
     nearest = min(NEAREST, len(pivots))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,7 +112,9 @@ def near_vectors(embeddings: DataFrame, min_cosine: float = 0.98) -> DataFrame:
         groups.select("label", "v", "node", "copies").mapInPandas(describe, fields), new_location(spark, "vectors")
     )
     lists = described.withColumn("pivot", F.explode("pivots"))
-    blocks = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
+    blocks = lists.groupBy("label", "pivot").agg(F.count("*").alias("size"))
+    # A vector alone in a list has nothing to be compared with there.
+    blocks = blocks.where("size > 1").withColumn("blocks", F.ceil(F.col("size") / BLOCK_ROWS).cast("int"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     placed = (
         lists.join(blocks, ["label", "pivot"])
