@@ -80,7 +80,7 @@ def restore_word(word: str, model: np.ndarray) -> str:
         drop = REPEAT_COST if char == previous else DROP_COST
         grown: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, text) in states.items():
-            choices = [((a, b), cost + drop, text)] if text or not char.isalpha() else []
+            choices = [((a, b), cost + drop, text)] if char == previous or not char.isalpha() else []
             for letter, extra in options:
                 code = int(CODES[min(ord(letter[0]), 256)])
                 choices.append(((b, code), cost + extra - float(model[a, b, code]), text + letter))
@@ -115,6 +115,13 @@ class Restorer:
         return "\n".join([low, *(self.restore(w) for w in found if len(w) <= 64)])
 
 
+def beginnings(plain: str) -> set[str]:
+    """Beginnings of the words of a text, followed by + where several different
+    words share one."""
+    seen = Counter(w[:n] for w in set(WORD.findall(plain)) for n in CUE_LENGTHS if len(w) >= n)
+    return set(seen) | {cue + "+" for cue, words in seen.items() if words > 1}
+
+
 def select_cues(hits: list[tuple[bool, set[str]]]) -> list[str]:
     """Cues that together cover the toxic texts and meet hardly any clean one. Each
     step takes the cue adding most, so words that only stand beside a cue in copies
@@ -147,15 +154,11 @@ def learn_cues(texts: DataFrame, model: np.ndarray) -> tuple[list[str], list[flo
     at most ``CANDIDATES`` of them are weighed on at most ``FIT_ROWS`` texts."""
     plain = Restorer(model)
 
-    def beginnings(text: str) -> set[str]:
-        words = set(WORD.findall(plain(text)))
-        return {w[:n] for w in words for n in CUE_LENGTHS if len(w) >= n}
-
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             both, toxic = Counter(), Counter()
             for text, mark in zip(pdf["text"], pdf["toxic"]):
-                cues = beginnings(text)
+                cues = beginnings(plain(text))
                 both.update(cues)
                 if mark:
                     toxic.update(cues)
@@ -181,7 +184,7 @@ def learn_cues(texts: DataFrame, model: np.ndarray) -> tuple[list[str], list[flo
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pd.DataFrame({"toxic": pdf["toxic"], "cues": [sorted(beginnings(t) & candidates) for t in pdf["text"]]})
+            yield pd.DataFrame({"toxic": pdf["toxic"], "cues": [sorted(beginnings(plain(t)) & candidates) for t in pdf["text"]]})
 
     rows = texts.orderBy("order").limit(FIT_ROWS).mapInPandas(weigh, "toxic int, cues array<string>").collect()
     cues = select_cues([(bool(r.toxic), set(r.cues)) for r in rows])
@@ -201,11 +204,11 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     rows = labelled.dropna(subset=["text", "toxic"]).select("text", "toxic", F.xxhash64("doc_id").alias("order"))
     cues, chances = learn_cues(rows, model)
     plain = Restorer(model)
-    pattern = re.compile(r"(?<![^\W\d_])(?:" + "|".join(map(re.escape, cues)) + ")") if cues else None
+    chosen = set(cues)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        found = [len(set(pattern.findall(plain(t)))) if pattern else 0 for t in texts]
+        found = [len(beginnings(plain(t)) & chosen) for t in texts]
         return pd.Series([chances[min(2, n)] for n in found], dtype=float)
 
     return docs.withColumn("toxicity", score("text"))
