@@ -107,7 +107,7 @@ def test_near_vectors_match_brute_force(spark):
 
 
 def test_license_scan():
-    row = licenses.scan_text("Some text. Released under the\nMIT License. Relaesed undr the MIT license")
+    row = licenses.scan_text("Some text. Released under the\nMIT License. Relased undr the MIT license")
     assert row[:6] == (12, 2, 5, 10, "mit", "mit") and len(row[7]) == 2
     assert licenses.scan_text(None)[:7] == (0, 0, None, None, "", "", 0.0)
 
