@@ -25,7 +25,7 @@ JSON_WS = "[ \\t\\n\\r]"
 # do not recurse in the regex engine.
 _STRING_LITERAL = '"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
 # A single top-level token once groups and strings are collapsed.
-_SCALAR_TOKEN = "^(?:S|G|-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)$"
+_SCALAR_TOKEN = "^(?:S|G|-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)\\z"
 # An innermost object or array: brackets with no bracket inside.
 _INNERMOST_GROUP = "\\{[^{}\\[\\]]*+\\}|\\[[^{}\\[\\]]*+\\]"
 
@@ -141,15 +141,20 @@ def number_as_written(text: Column, sub: Column, key: str) -> Column:
     VARIANT keeps numbers as values (``1.50`` becomes ``1.5``), so the original
     digits are looked up in the payload after the field's key: the first number
     written for that key that denotes the same value is used (several tickers
-    may carry the key), else the value's own text.
+    may carry the key), else the value's own text. Values are compared as exact
+    decimals first; those too large or too precise for one, as doubles.
     """
     pattern = (
         '"' + key + '"' + JSON_WS + "*:" + JSON_WS
         + "*(-?[0-9]+(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
     )
-    value = F.try_variant_get(sub, "$", "double")
-    written = F.filter(F.regexp_extract_all(text, F.lit(pattern), 1), lambda raw: raw.try_cast("double") == value)
-    return F.coalesce(F.get(written, 0), F.try_variant_get(sub, "$", "string"))
+    written = F.regexp_extract_all(text, F.lit(pattern), 1)
+
+    def first_equal(kind: str) -> Column:
+        value = F.try_variant_get(sub, "$", "string").try_cast(kind)
+        return F.get(F.filter(written, lambda raw: raw.try_cast(kind) == value), 0)
+
+    return F.coalesce(first_equal("decimal(38,18)"), first_equal("double"), F.try_variant_get(sub, "$", "string"))
 
 
 def text_of(text: Column, sub: Column, sub_type: Column, key: str) -> Column:
@@ -194,7 +199,7 @@ def with_field_texts(df, text: str, fields, keep=()):
 
 
 # Decimal notation accepted for ticker numbers: sign, digits, fraction, exponent.
-_DECIMAL_TEXT = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = "^[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?\\z"
 
 
 def decimal_18(num_text: Column) -> Column:
@@ -206,13 +211,15 @@ def decimal_18(num_text: Column) -> Column:
 # An ISO-8601 instant with a zone: date, 'T', time, optional fraction, Z or offset.
 _ISO_INSTANT = (
     "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    "(?:\\.[0-9]{1,9})?(?:Z|[+-][0-9]{2}:[0-9]{2})$"
+    "(?:\\.[0-9]+)?(?:Z|[+-][0-9]{2}:[0-9]{2})\\z"
 )
 
 
 def iso_instant(ts_text: Column) -> Column:
     """ISO-8601 instant text as TIMESTAMP, fraction truncated to microseconds."""
-    return F.when(ts_text.rlike(_ISO_INSTANT), ts_text.try_cast("timestamp"))
+    # The cast reads nine fractional digits at most.
+    short = F.regexp_replace(ts_text, "(\\.[0-9]{9})[0-9]+", "$1")
+    return F.when(ts_text.rlike(_ISO_INSTANT), short.try_cast("timestamp"))
 
 
 def utc_date(ts: Column) -> Column:

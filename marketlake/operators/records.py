@@ -22,7 +22,7 @@ def _record_id(v: Column) -> Column:
     as_text = F.try_variant_get(sub, "$", "string")
     return (
         F.when(t.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(sub, "$", "bigint"))
-        .when((t == "STRING") & as_text.rlike("^-?[0-9]+$"), as_text.try_cast("bigint"))
+        .when((t == "STRING") & as_text.rlike("^-?[0-9]+\\z"), as_text.try_cast("bigint"))
     )
 
 
@@ -141,7 +141,8 @@ def name_history(valid: DataFrame) -> DataFrame:
     Versions are numbered without putting all records of one id into one task:
     records are grouped by (id, hour of broker time), numbered within the group,
     and shifted by the count of the id's records in earlier hours. The last
-    version of an hour takes the next hour's first time as its end.
+    version of an hour takes the next hour's first time as its end. The record's
+    partition and offset are kept, so that a history can be rebuilt with new records.
     """
     timed = valid.withColumn("_b", F.date_trunc("hour", "timestamp"))
     w = Window.partitionBy("id", "_b").orderBy("timestamp", "partition", "offset")
@@ -167,9 +168,21 @@ def name_history(valid: DataFrame) -> DataFrame:
         "name",
         F.col("timestamp").alias("valid_from"),
         F.coalesce("_next", "_next_first").alias("valid_to"),
+        "partition",
+        "offset",
     )
 
 
+def extend_history(stored: DataFrame | None, valid: DataFrame) -> DataFrame:
+    """The history of all records of a stored history and of ``valid``. A record
+    in both counts once, and one older than stored versions takes its place among
+    them, so versions and intervals are those of a single run over everything."""
+    if stored is not None:
+        earlier = stored.select("partition", "offset", F.col("valid_from").alias("timestamp"), "id", "name")
+        valid = earlier.unionByName(valid).dropDuplicates(["partition", "offset"])
+    return name_history(valid)
+
+
 def encode_entities(valid: DataFrame) -> DataFrame:
     """Clean keyed records: key = id as decimal text, value = JSON object of id
     and name (a null name written as JSON null), both UTF-8."""

@@ -19,6 +19,7 @@ from marketlake.operators import feed
 LATEST_COLUMNS = ["product_id", "event_time", "sequence_num"] + feed.NUMBER_FIELDS
 # The latest tick with the positions that complete its order, for merges.
 LATEST_ORDERED_COLUMNS = LATEST_COLUMNS + ["event_index", "ticker_index"]
+CLOSE_COLUMNS = ["product_id", "dt", "close", "ticks", "last_time"]
 
 
 def latest_ticker(ticks: DataFrame) -> DataFrame:
@@ -62,14 +63,17 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
 
 def daily_closes(ticks: DataFrame) -> DataFrame:
     """Close (price of the last tick), tick count and last tick time per product
-    and UTC date."""
+    and UTC date, with the positions that complete the last tick's order."""
     unique = _bucketed(ticks.withColumn("_d", J.utc_date(F.col("event_time"))), "_d")
-    order = feed.tick_order()
-    return unique.groupBy("product_id", "_bucket").agg(
-        F.max_by("price", order).alias("close"),
-        F.count(F.lit(1)).alias("ticks"),
-        F.max("event_time").alias("last_time"),
-    ).select("product_id", F.col("_bucket").alias("dt"), "close", "ticks", "last_time")
+    last = F.struct(
+        F.col("price").alias("close"), F.col("event_time").alias("last_time"), "sequence_num", "event_index", "ticker_index"
+    )
+    return (
+        unique.groupBy("product_id", F.col("_bucket").alias("dt"))
+        .agg(F.max_by(last, feed.tick_order()).alias("_r"), F.count(F.lit(1)).alias("ticks"))
+        .select("product_id", "dt", "ticks", "_r.*")
+        .select(*CLOSE_COLUMNS, "sequence_num", "event_index", "ticker_index")
+    )
 
 
 def daily_price_quantiles(ticks: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -35,19 +35,22 @@ def records_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entity_latest_upsert(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Upsert the topic into an entity table keyed by id; a newer record replaces
-    an older one, never the reverse."""
+    an older one, never the reverse. Each run replays the topic from its earliest
+    offset, so the largest count of an id's records is the complete one."""
     latest = R.latest_per_id(R.valid_records_timed(_records(spark, base_dir)))
     path = table or new_location(spark, "entities")
     return tables.merge_by_key(
-        spark, path, latest, keys=["id"], order=["updated_at", "partition", "offset"]
+        spark, path, latest, keys=["id"], order=["updated_at", "partition", "offset"], largest=["versions"]
     )
 
 
 def entity_history(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
-    """Full name history per id, merged into a history table keyed by (id, version)."""
-    history = R.name_history(R.valid_records_timed(_records(spark, base_dir)))
+    """Full name history per id, merged into a history table keyed by (id, version).
+    New records close or renumber the stored versions that they follow or precede."""
     path = table or new_location(spark, "entity_history")
-    return tables.append_new_keys(spark, path, history, keys=["id", "version"])
+    valid = R.valid_records_timed(_records(spark, base_dir))
+    history = R.extend_history(tables.read_merge_table(spark, path), valid)
+    return tables.write_version(spark, path, history).drop("partition", "offset")
 
 
 def entity_publish(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -42,12 +42,12 @@ def tick_bars_1m(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_close_from_ticks(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
     """Daily closes per product, merged into a close table keyed by (product, date);
-    a re-run replaces a day only with a later close."""
+    a re-run replaces a day only with a later close, by the full order of ticks."""
     closes = ticks.daily_closes(_payload_ticks(spark, base_dir))
     path = table or new_location(spark, "daily_closes")
-    return tables.merge_by_key(
-        spark, path, closes, keys=["product_id", "dt"], order=["last_time", "ticks"]
-    )
+    order = ["last_time", "sequence_num", "event_index", "ticker_index"]
+    merged = tables.merge_by_key(spark, path, closes, keys=["product_id", "dt"], order=order, largest=["ticks"])
+    return merged.select(*ticks.CLOSE_COLUMNS)
 
 
 def tick_price_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:

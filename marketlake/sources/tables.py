@@ -81,19 +81,29 @@ def read_merge_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def write_version(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Store ``rows`` as the next complete version of a merge table."""
+    target = _next_version(spark, path)
+    rows.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
     updates: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column | str],
+    largest: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert ``updates`` into the merge table at ``path``.
 
     For each key the row with the greatest ``order`` tuple wins, comparing stored
     and incoming rows alike; on an exact tie the stored row stays. Re-running with
     the same input therefore leaves the table unchanged, and an older row never
-    replaces a newer one whatever the order of arrival. One aggregation per merge,
+    replaces a newer one whatever the order of arrival. Columns named in ``largest``
+    are merged apart from that row: they keep the key's largest value, as counts
+    that only grow do. One aggregation per merge,
     with map-side partial aggregation, so a key holding a large share of the
     incoming rows is reduced before the shuffle.
     """
@@ -104,30 +114,11 @@ def merge_by_key(
         incoming = current.select(*columns).withColumn("_stored", F.lit(2)).unionByName(incoming)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     rank = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)], F.col("_stored").alias("_s"))
-    payload = F.struct(*[F.col(c) for c in columns if c not in keys])
+    payload = F.struct(*[F.col(c) for c in columns if c not in keys and c not in largest])
     merged = (
         incoming.groupBy(*keys)
-        .agg(F.max_by(payload, rank).alias("_row"))
-        .select(*keys, "_row.*")
+        .agg(F.max_by(payload, rank).alias("_row"), *[F.max(c).alias(c) for c in largest])
+        .select(*keys, "_row.*", *largest)
         .select(*columns)
     )
-    target = _next_version(spark, path)
-    merged.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
-def append_new_keys(
-    spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """Add rows whose key is not in the merge table yet; existing keys are kept
-    as stored, so re-running adds nothing."""
-    current = read_merge_table(spark, path)
-    fresh = updates.dropDuplicates(list(keys))
-    if current is not None:
-        fresh = fresh.join(current.select(*keys), list(keys), "left_anti")
-        combined = current.select(*updates.columns).unionByName(fresh)
-    else:
-        combined = fresh
-    target = _next_version(spark, path)
-    combined.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    return write_version(spark, path, merged)

@@ -56,3 +56,17 @@ def test_number_text_of_a_later_ticker(spark):
         J.field_text(F.col("t"), v, "$.events[0].tickers[1].price", "price").alias("b"),
     ).first()
     assert (row.a, row.b) == ("2.0", "1.50")
+
+
+def test_values_must_end_with_the_text(spark):
+    df = spark.createDataFrame([("1.5", "2024-01-01T00:00:00.1234567890123Z"), ("1.5\n", "2024-01-01T00:00:00Z\n")], "n string, t string")
+    good, bad = df.select(J.decimal_18(F.col("n")).alias("n"), F.unix_micros(J.iso_instant(F.col("t"))).alias("t")).collect()
+    assert (float(good.n), good.t % 1_000_000) == (1.5, 123456)
+    assert (bad.n, bad.t) == (None, None)
+
+
+def test_close_numbers_keep_their_own_digits(spark):
+    text = '{"a": [{"price": 0.123456789012345671}, {"price": 0.123456789012345679}, {"price": 1.50}]}'
+    df = spark.createDataFrame([(text,)], "t string").withColumn("v", J.parse_variant(F.col("t")))
+    row = df.select(*[J.field_text(F.col("t"), F.col("v"), f"$.a[{i}].price", "price") for i in range(3)]).first()
+    assert tuple(row) == ("0.123456789012345671", "0.123456789012345679", "1.50")
