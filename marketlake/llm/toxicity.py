@@ -34,6 +34,7 @@ WORD = re.compile(r"[^\W\d_]+")
 CUE_LENGTHS = (4, 5, 6)
 # Bounds of what the cue selection looks at: candidates and labelled texts.
 CANDIDATES, FIT_ROWS = 2000, 20000
+FIT_TASKS = 32
 
 
 def _codes() -> np.ndarray:
@@ -186,7 +187,9 @@ def learn_cues(texts: DataFrame, model: np.ndarray) -> tuple[list[str], list[flo
         for pdf in batches:
             yield pd.DataFrame({"toxic": pdf["toxic"], "cues": [sorted(beginnings(plain(t)) & candidates) for t in pdf["text"]]})
 
-    rows = texts.orderBy("order").limit(FIT_ROWS).mapInPandas(weigh, "toxic int, cues array<string>").collect()
+    # A limit leaves its rows in one partition; reading them is the costly part.
+    picked = texts.orderBy("order").limit(FIT_ROWS).repartition(FIT_TASKS)
+    rows = picked.mapInPandas(weigh, "toxic int, cues array<string>").collect()
     cues = select_cues([(bool(r.toxic), set(r.cues)) for r in rows])
     seen = np.ones((3, 2)) * [0.5, 0.5]
     for row in rows:
