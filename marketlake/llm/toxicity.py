@@ -32,9 +32,8 @@ MIXED = re.compile(r"(?<![\w@$!|+])(?=[\w@$!|+]*[^\W\d_])[\w@$!|+]*[01345789@$!|
 REPEATED = re.compile(r"(?<!\w)(?=\w*([^\W\d_])\1\1)\w+")
 WORD = re.compile(r"[^\W\d_]+")
 CUE_LENGTHS = (4, 5, 6)
-# Bounds of what the cue selection looks at: candidates and labelled texts.
-CANDIDATES, FIT_ROWS = 2000, 20000
-FIT_TASKS = 32
+# Labelled texts that cues are weighed on, and cues fetched at a time to choose from.
+FIT_ROWS, FETCHED = 20000, 1000
 
 
 def _codes() -> np.ndarray:
@@ -123,79 +122,112 @@ def beginnings(plain: str) -> set[str]:
     return set(seen) | {cue + "+" for cue, words in seen.items() if words > 1}
 
 
-def select_cues(hits: list[tuple[bool, set[str]]]) -> list[str]:
-    """Cues that together cover the toxic texts and meet hardly any clean one. Each
-    step takes the cue adding most, so words that only stand beside a cue in copies
-    of one text add nothing and stay out."""
-    open_rows: dict[str, set[int]] = {}
-    clean: dict[str, int] = {}
-    for row, (toxic, cues) in enumerate(hits):
-        for cue in cues:
-            if toxic:
-                open_rows.setdefault(cue, set()).add(row)
-            else:
-                clean[cue] = clean.get(cue, 0) + 1
-    chosen = []
-    while open_rows:
-        cue = max(open_rows, key=lambda c: (len(open_rows[c]) - 10 * clean.get(c, 0), len(c), c))
-        rows = set(open_rows[cue])
-        if len(rows) - 10 * clean.get(cue, 0) < 2:
-            break
-        chosen.append(cue)
-        for other in list(open_rows):
-            open_rows[other] -= rows
-            if not open_rows[other]:
-                del open_rows[other]
-    return chosen
+def distinct_texts(texts: DataFrame, key) -> DataFrame:
+    """One row for each different text; it is toxic where most of its labels say so."""
+    return texts.groupBy(key).agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
 
 
-def learn_cues(texts: DataFrame, model: np.ndarray) -> tuple[list[str], list[float]]:
-    """Cues from labelled (text, toxic) rows, and the chance of a toxic text given
-    0, 1, 2 or more of them. Word beginnings are counted over all labelled texts;
-    at most ``CANDIDATES`` of them are weighed on at most ``FIT_ROWS`` texts."""
+def cue_table(texts: DataFrame, model: np.ndarray, sampled) -> DataFrame:
+    """Every cue that at least 3 different toxic texts and few clean ones have, with
+    the ids of the sampled texts it is in. A text counts once, however many copies it
+    has."""
     plain = Restorer(model)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             both, toxic = Counter(), Counter()
-            for text, mark in zip(pdf["text"], pdf["toxic"]):
+            places: tuple[dict[str, list[int]], ...] = ({}, {})
+            for text, mark, row, sampled in zip(pdf["text"], pdf["toxic"], pdf["row"], pdf["sampled"]):
                 cues = beginnings(plain(text))
                 both.update(cues)
                 if mark:
                     toxic.update(cues)
+                if sampled:
+                    for cue in cues:
+                        places[mark].setdefault(cue, []).append(row)
             if both:
-                yield pd.DataFrame({"cue": list(both), "t": [toxic[c] for c in both], "n": list(both.values())})
-
-    sizes = texts.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("t")).first()
-    if not sizes.t:
-        return [], [0.0] * 3
-    rate = (sizes.t + 1) / (sizes.n + 2)
-    share = F.col("t") / F.col("n")
-    evidence = F.col("t") * F.log(share / rate)
-    found = (
-        texts.mapInPandas(spread, "cue string, t long, n long")
+                yield pd.DataFrame({
+                    "cue": list(both), "t": [toxic[c] for c in both], "n": list(both.values()),
+                    "clean": [places[0].get(c, []) for c in both], "toxic": [places[1].get(c, []) for c in both],
+                })
+
+    return (
+        distinct_texts(texts, "text").withColumn("row", F.xxhash64("text")).withColumn("sampled", sampled)
+        .mapInPandas(spread, "cue string, t long, n long, clean array<long>, toxic array<long>")
         .groupBy("cue")
-        .agg(F.sum("t").alias("t"), F.sum("n").alias("n"))
-        .where((F.col("t") >= 3) & (share > 0.8))
-        .orderBy(evidence.desc(), "cue")
-        .limit(CANDIDATES)
-        .collect()
+        .agg(
+            F.sum("t").alias("t"), F.sum("n").alias("n"),
+            F.flatten(F.collect_list("clean")).alias("clean"), F.flatten(F.collect_list("toxic")).alias("toxic"),
+        )
+        .where((F.col("t") >= 3) & (F.col("t") / F.col("n") > 0.8))
+        .select("cue", "clean", "toxic")
     )
-    candidates = {r.cue for r in found}
+
+
+def select_cues(table: DataFrame, fetched: int = FETCHED) -> dict[str, tuple[list[int], list[int]]]:
+    """Cues that together cover the toxic texts and meet hardly any clean one, with
+    their clean and toxic texts. Each step takes the cue adding most, so words that
+    only stand beside a cue in copies of one text add nothing and stay out.
+
+    What a cue adds only falls as others are taken. So the best ``fetched`` cues are
+    enough until the best of them adds less than the last of them did; then the table
+    is asked again, and the choice is the same as with all cues at hand."""
+    chosen: dict[str, tuple[list[int], list[int]]] = {}
+    covered = np.zeros(0, dtype=np.int64)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            yield pd.DataFrame({"toxic": pdf["toxic"], "cues": [sorted(beginnings(plain(t)) & candidates) for t in pdf["text"]]})
+            gains = [int((~np.isin(t, covered)).sum()) - 10 * len(c) for t, c in zip(pdf["toxic"], pdf["clean"])]
+            pdf = pdf.assign(gain=gains, length=pdf["cue"].map(len))
+            yield pdf[pdf["gain"] >= 2]
+
+    while True:
+        best = (
+            table.mapInPandas(weigh, "cue string, clean array<long>, toxic array<long>, gain long, length long")
+            .orderBy(F.desc("gain"), F.desc("length"), F.desc("cue"))
+            .limit(fetched)
+            .collect()
+        )
+        if not best:
+            return chosen
+        last = (best[-1].gain, best[-1].length, best[-1].cue) if len(best) == fetched else (2, 0, "")
+        seen = set(covered.tolist())
+        open_rows = {r.cue: set(r.toxic) - seen for r in best}
+        lists = {r.cue: (r.clean, r.toxic) for r in best}
+        while open_rows:
+            top = max((len(rows) - 10 * len(lists[c][0]), len(c), c) for c, rows in open_rows.items())
+            if top < last:
+                break
+            rows = open_rows.pop(top[2])
+            chosen[top[2]] = lists[top[2]]
+            seen |= rows
+            open_rows = {c: left for c, others in open_rows.items() if (left := others - rows)}
+        covered = np.array(sorted(seen), dtype=np.int64)
+        if len(best) < fetched:
+            return chosen
+
 
-    # A limit leaves its rows in one partition; reading them is the costly part.
-    picked = texts.orderBy("order").limit(FIT_ROWS).repartition(FIT_TASKS)
-    rows = picked.mapInPandas(weigh, "toxic int, cues array<string>").collect()
-    cues = select_cues([(bool(r.toxic), set(r.cues)) for r in rows])
+def learn_cues(texts: DataFrame, model: np.ndarray) -> tuple[list[str], list[float]]:
+    """Cues from labelled (text, toxic) rows, and the chance of a toxic text given
+    0, 1, 2 or more of them. Word beginnings are counted over all labelled texts, and
+    all that pass are weighed on a sample of about ``FIT_ROWS`` texts."""
+    rows = distinct_texts(texts, F.xxhash64("text").alias("row"))
+    sampled = F.pmod("row", F.lit(max(1, rows.count()))) < FIT_ROWS
+    sizes = {r.toxic: r["count"] for r in rows.where(sampled).groupBy("toxic").count().collect()}
+    if not sizes.get(1):
+        return [], [0.0] * 3
+    table = cue_table(texts, model, sampled).persist()
+    try:
+        cues = select_cues(table)
+    finally:
+        table.unpersist()
     seen = np.ones((3, 2)) * [0.5, 0.5]
-    for row in rows:
-        seen[min(2, len(set(row.cues) & set(cues))), int(row.toxic)] += 1
+    for mark in (0, 1):
+        hits = Counter(row for lists in cues.values() for row in lists[mark])
+        several = sum(n > 1 for n in hits.values())
+        seen[:, mark] += [sizes.get(mark, 0) - len(hits), len(hits) - several, several]
     chances = np.maximum.accumulate(seen[:, 1] / seen.sum(axis=1))
-    return cues, chances.tolist()
+    return list(cues), chances.tolist()
 
 
 def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -204,7 +236,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     with nulls are ignored, and without toxic ones every score is 0. Null and empty
     texts have no cues and get the lowest score."""
     model = letter_model(docs)
-    rows = labelled.dropna(subset=["text", "toxic"]).select("text", "toxic", F.xxhash64("doc_id").alias("order"))
+    rows = labelled.dropna(subset=["text", "toxic"]).select("text", "toxic")
     cues, chances = learn_cues(rows, model)
     plain = Restorer(model)
     chosen = set(cues)

@@ -139,6 +139,24 @@ def test_quality_and_toxicity_on_made_up_rows(spark):
     assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in scored)
 
 
+def test_copies_of_one_toxic_text_leave_other_cues_in(spark):
+    """Made-up texts: many copies of one long toxic text, and an insult in few others."""
+    rng = random.Random(11)
+    long_text = " ".join("".join(rng.choice("bdfgklmnprstvz") + rng.choice("aeiou") for _ in range(4)) for _ in range(3000))
+    texts = [(long_text, 1)] * 40 + [(made_up_text(rng, 30) + " grumblefoo", 1) for _ in range(12)]
+    texts += [(made_up_text(rng, 30), 0) for _ in range(120)]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(table, table).where("doc_id >= 40").collect()
+    assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in scored)
+
+
+def test_cue_choice_does_not_depend_on_how_many_are_fetched(spark):
+    rng = random.Random(12)
+    rows = [(f"cue{i}", rng.sample(range(100, 130), rng.choice([0, 0, 1])), rng.sample(range(60), rng.randrange(2, 25))) for i in range(50)]
+    table = spark.createDataFrame(rows, "cue string, clean array<long>, toxic array<long>").coalesce(1)
+    assert list(toxicity.select_cues(table, 3)) == list(toxicity.select_cues(table, 1000))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.simhash_components(none).count() == 0
