@@ -67,33 +67,46 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     for row in rows:
         counts[row.triple] += row.n
     counts = counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
+    # A letter three times in a row is a stretched word, not a plain spelling.
+    letters = np.arange(1, SYMBOLS)
+    counts[letters, letters, letters] = 0.01
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
-def restore_word(word: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of a disguised lower-case word."""
-    # A state is the last two letters, with its cost, text and last source character.
-    states = {(0, 0): (0.0, "")}
+def restore_word(word: str, model: np.ndarray, breaks: bool = False) -> str:
+    """The likeliest plain spelling of a disguised lower-case word, or with ``breaks``
+    of several words written without spaces between them."""
+    # A state is the last two letters, with its cost and its text as a chain of
+    # (text before, letter), so that a step takes as long in a long run as in a short one.
+    states: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     previous = ""
     for char in word:
         options = [(c, LOOKALIKE_COST) for c in LOOKALIKES.get(char, "")] or ([(char, 0.0)] if char.isalpha() else [])
+        options = [(letter, int(CODES[min(ord(letter[0]), 256)]), extra) for letter, extra in options]
         drop = REPEAT_COST if char == previous else DROP_COST
-        grown: dict[tuple[int, int], tuple[float, str]] = {}
+        grown: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (cost, text) in states.items():
             choices = [((a, b), cost + drop, text)] if char == previous or not char.isalpha() else []
-            for letter, extra in options:
-                code = int(CODES[min(ord(letter[0]), 256)])
-                choices.append(((b, code), cost + extra - float(model[a, b, code]), text + letter))
+            for letter, code, extra in options:
+                choices.append(((b, code), cost + extra - float(model[a, b, code]), (text, letter)))
+                if breaks and b:
+                    ended = cost - float(model[a, b, 0])
+                    choices.append(((0, code), ended + extra - float(model[b, 0, code]), ((text, " "), letter)))
             for state, total, spelled in choices:
                 if state not in grown or total < grown[state][0]:
                     grown[state] = (total, spelled)
         states, previous = grown or states, char
-    return min((cost - float(model[a, b, 0]), text) for (a, b), (cost, text) in states.items())[1]
+    chain = min(((cost - float(model[a, b, 0]), text) for (a, b), (cost, text) in states.items()), key=lambda end: end[0])[1]
+    letters = []
+    while chain:
+        chain, letter = chain
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Restorer:
     """Gives a text in lower case, followed by the restored spelling of its disguised
-    words. Runs over 64 characters are no words and stay as they are."""
+    words. Letters set apart hide where words begin, so they are read from each on."""
 
     def __init__(self, model: np.ndarray):
         self.model, self.known = model, {}
@@ -101,18 +114,22 @@ class Restorer:
     def __reduce__(self):
         return Restorer, (self.model,)
 
-    def restore(self, word: str) -> str:
-        if word not in self.known:
+    def restore(self, word: str, breaks: bool = False) -> str:
+        if len(word) > 64:  # hardly ever met again
+            return restore_word(word, self.model, breaks)
+        if (word, breaks) not in self.known:
             if len(self.known) >= 1 << 16:
                 self.known.clear()
-            self.known[word] = restore_word(word, self.model)
-        return self.known[word]
+            self.known[word, breaks] = restore_word(word, self.model, breaks)
+        return self.known[word, breaks]
 
     def __call__(self, text: str | None) -> str:
         low = (text or "").lower()
-        found = [re.sub(r"[ .*_\-]", "", m.group()) for m in SPACED.finditer(low)]
-        found += [m.group() for pattern in (MIXED, REPEATED) for m in pattern.finditer(low)]
-        return "\n".join([low, *(self.restore(w) for w in found if len(w) <= 64)])
+        spaced = [re.sub(r"[ .*_\-]", "", m.group()) for m in SPACED.finditer(low)]
+        found = [m.group() for pattern in (MIXED, REPEATED) for m in pattern.finditer(low)]
+        runs = [self.restore(w, True).replace(" ", "") for w in spaced]
+        parts = [run[i : i + CUE_LENGTHS[-1]] for run in runs for i in range(len(run))]
+        return "\n".join([low, *map(self.restore, found), *parts])
 
 
 def beginnings(plain: str) -> set[str]:

@@ -150,6 +150,18 @@ def test_copies_of_one_toxic_text_leave_other_cues_in(spark):
     assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in scored)
 
 
+def test_insults_in_long_and_spaced_runs_are_found(spark):
+    """Made-up texts with a stand-in for an insult, stretched or among spaced letters."""
+    rng = random.Random(13)
+    texts = [(made_up_text(rng, 30) + " grumblefoo" * (i % 4 == 0), int(i % 4 == 0)) for i in range(200)]
+    labelled = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], "doc_id long, text string, toxic int")
+    hidden = ["g" * 200 + "rumblefoo", " ".join("greengrumblefoo"), ".".join("riverstonelampgreenquiet" * 4 + "grumblefoo")]
+    clean = ["g" * 200 + "reen", " ".join("greenriver"), ".".join("riverstonelampgreenquiet" * 4)]
+    docs = labelled.select("doc_id", "text").union(spark.createDataFrame([(1000 + i, t) for i, t in enumerate(hidden + clean)], "doc_id long, text string"))
+    scored = toxicity.score_toxicity(docs, labelled).where("doc_id >= 1000").orderBy("doc_id").collect()
+    assert [r.toxicity >= 0.5 for r in scored] == [True] * 3 + [False] * 3
+
+
 def test_cue_choice_does_not_depend_on_how_many_are_fetched(spark):
     rng = random.Random(12)
     rows = [(f"cue{i}", rng.sample(range(100, 130), rng.choice([0, 0, 1])), rng.sample(range(60), rng.randrange(2, 25))) for i in range(50)]
