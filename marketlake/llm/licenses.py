@@ -53,7 +53,7 @@ def _notice(text: str) -> tuple[int, list[tuple[int, str]], regex.Pattern]:
     edits = len(text) // LETTERS_PER_EDIT
     cuts = [len(text) * i // (edits + 1) for i in range(edits + 2)]
     seeds = [(a, text[a:b]) for a, b in zip(cuts, cuts[1:])]
-    return edits, seeds, regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(text)}){{e<={edits}}}(?![^ ])")
+    return edits, seeds, regex.compile(rf"(?e)(?<![^ ])(?:{regex.escape(text)}){{e<={edits}}}(?![^ ])")
 
 
 def _places(line: str, part: str) -> Iterator[int]:

@@ -112,6 +112,12 @@ def test_license_scan():
     assert licenses.scan_text(None)[:7] == (0, 0, None, None, "", "", 0.0)
 
 
+def test_misspelt_notice_before_an_exact_one():
+    """The misspellings are made up for the test."""
+    row = licenses.scan_text("Relased undr the MIT license. Released under the MIT license.")
+    assert [(n["first_word"], n["last_word"], n["edits"]) for n in row[7]] == [(0, 4, 2), (5, 9, 0)]
+
+
 def test_main_text():
     page = (
         "<nav><a href=x>Home</a></nav><div class='cookie-notice'>We use cookies</div><article><h1>Tea &amp; milk</h1>"
