@@ -34,6 +34,12 @@ OTHER_NAMES = set(
 )
 OTHER_TAGS = set("nav footer aside form button dialog menu".split())
 ARTICLE_TAGS = {"article", "main"}
+# How surely markup sets a block apart from the article. A name may only mention a
+# part ("has-sidebar"), or be that of the part ("sidebar-right"); an article inside
+# named parts is still one, but not inside a menu or where nothing is shown.
+MENTIONED, NAMED_PART, OTHER_PART, UNSEEN = 1, 2, 3, 4
+# Names on these describe the page, not a part of it.
+WHOLE_TAGS = {"html", "body", "main"}
 INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
     "sub sup time tt u var wbr".split()
@@ -41,7 +47,8 @@ INLINE = set(
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 # Labelled blocks: words, link density, words before, link density before, words
-# after, link density after, inside an article (1), inside other parts (1), main text (1).
+# after, link density after, inside an article (1), inside other parts (1 to 4, as
+# above), main text (1).
 TRAINING = [
     # Articles keep their headings, short lines and linked words.
     (45, 0.0, 60, 0.0, 52, 0.0, 1, 0, 1), (120, 0.02, 8, 0.0, 80, 0.0, 1, 0, 1), (2, 0.0, 40, 0.0, 33, 0.0, 1, 0, 1),
@@ -50,22 +57,39 @@ TRAINING = [
     (2, 0.0, 3, 0.0, 4, 0.0, 1, 0, 1), (30, 0.7, 20, 0.8, 25, 0.6, 1, 0, 1), (4, 0.0, 0, 0.0, 0, 0.0, 1, 0, 1),
     (3, 0.9, 2, 1.0, 40, 0.0, 1, 0, 1), (1, 0.0, 2, 0.0, 8, 0.2, 1, 0, 1), (5, 0.0, 4, 0.6, 3, 1.0, 1, 0, 1),
     # Menus, footers, adverts, forms and comments, whatever they say.
-    (1, 1.0, 1, 1.0, 1, 1.0, 0, 1, 0), (2, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0), (12, 0.0, 1, 1.0, 11, 0.0, 0, 1, 0),
-    (60, 0.0, 50, 0.0, 3, 0.0, 0, 1, 0), (35, 0.0, 40, 0.0, 30, 0.0, 0, 1, 0), (8, 0.2, 90, 0.0, 0, 0.0, 0, 1, 0),
-    (40, 0.0, 55, 0.0, 12, 0.0, 1, 1, 0), (3, 0.0, 70, 0.0, 20, 0.0, 1, 1, 0), (9, 0.0, 30, 0.0, 50, 0.0, 1, 1, 0),
-    (80, 0.0, 70, 0.0, 64, 0.0, 0, 1, 0), (25, 0.1, 3, 0.0, 60, 0.0, 0, 1, 0), (120, 0.0, 45, 0.0, 80, 0.0, 1, 1, 0),
-    (16, 0.0, 48, 0.0, 37, 0.0, 0, 1, 0), (5, 0.0, 60, 0.0, 44, 0.0, 0, 1, 0), (33, 0.0, 41, 0.0, 28, 0.0, 1, 1, 0),
+    (1, 1.0, 1, 1.0, 1, 1.0, 0, 2, 0), (2, 1.0, 0, 0.0, 1, 1.0, 0, 2, 0), (12, 0.0, 1, 1.0, 11, 0.0, 0, 2, 0),
+    (60, 0.0, 50, 0.0, 3, 0.0, 0, 2, 0), (35, 0.0, 40, 0.0, 30, 0.0, 0, 2, 0), (8, 0.2, 90, 0.0, 0, 0.0, 0, 2, 0),
+    (40, 0.0, 55, 0.0, 12, 0.0, 1, 2, 0), (3, 0.0, 70, 0.0, 20, 0.0, 1, 2, 0), (9, 0.0, 30, 0.0, 50, 0.0, 1, 2, 0),
+    (80, 0.0, 70, 0.0, 64, 0.0, 0, 2, 0), (25, 0.1, 3, 0.0, 60, 0.0, 0, 2, 0), (120, 0.0, 45, 0.0, 80, 0.0, 1, 2, 0),
+    (16, 0.0, 48, 0.0, 37, 0.0, 0, 2, 0), (5, 0.0, 60, 0.0, 44, 0.0, 0, 2, 0), (33, 0.0, 41, 0.0, 28, 0.0, 1, 2, 0),
     # Pages that name neither: length and links decide, then the neighbours.
     (70, 0.0, 5, 0.0, 64, 0.0, 0, 0, 1), (33, 0.05, 41, 0.0, 28, 0.0, 0, 0, 1), (25, 0.1, 3, 0.0, 60, 0.0, 0, 0, 1),
     (16, 0.0, 48, 0.0, 37, 0.0, 0, 0, 1), (5, 0.0, 60, 0.0, 44, 0.0, 0, 0, 1), (4, 0.0, 2, 0.0, 58, 0.0, 0, 0, 1),
     (1, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0), (3, 0.9, 2, 1.0, 40, 0.0, 0, 0, 0), (20, 0.8, 15, 0.9, 9, 1.0, 0, 0, 0),
     (3, 0.0, 1, 1.0, 2, 0.0, 0, 0, 0), (4, 0.0, 3, 0.0, 0, 0.0, 0, 0, 0), (2, 0.0, 4, 0.6, 3, 1.0, 0, 0, 0),
     (30, 0.7, 20, 0.8, 25, 0.6, 0, 0, 0),
+    # A long text stays one beside links or alone, and links stay links beside it.
+    (44, 0.0, 44, 0.0, 1, 1.0, 0, 0, 1), (60, 0.05, 1, 1.0, 50, 0.0, 0, 0, 1), (38, 0.0, 2, 1.0, 1, 1.0, 0, 0, 1),
+    (90, 0.1, 0, 0.0, 0, 0.0, 0, 0, 1), (52, 0.0, 3, 0.0, 2, 0.0, 0, 0, 1), (1, 1.0, 44, 0.0, 1, 1.0, 0, 0, 0),
+    (2, 1.0, 60, 0.0, 50, 0.0, 0, 0, 0), (40, 0.9, 45, 0.0, 60, 0.0, 0, 0, 0), (5, 0.0, 2, 1.0, 1, 1.0, 0, 0, 0),
 ]
+# Where names only mention other parts, length and links decide just the same.
+TRAINING += [(*row[:6], inside, MENTIONED, row[8]) for row in TRAINING if row[6:8] == (0, 0) for inside in (0, 1)]
+
+
+def part_named(attributes: str) -> int:
+    """How surely the names in a tag's attributes are those of another part."""
+    sure = 0
+    for value in NAMED.findall(attributes):
+        for name in value.lower().strip("\"'").split():
+            words = [w for w in re.split(r"[^a-z]+", name) if w]
+            if not OTHER_NAMES.isdisjoint(words):
+                sure = max(sure, NAMED_PART if words[0] in OTHER_NAMES else MENTIONED)
+    return sure
 
 
 def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
-    """(text, link density, in an article, in other parts) of each block, in page
+    """(text, link density, in an article, how surely in other parts) of each block, in page
     order. Unclosed and misnested tags are tolerated."""
     blocks, parts, linked = [], [], []
     open_tags: list[tuple[str, int, int]] = []
@@ -95,11 +119,9 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
             in_link = not token.group(2)
         if tag == "br":
             parts.append(" ")
-        named = set()
+        named = 0
         if tag and not token.group(2) and token.group(4):
-            named = {w for v in NAMED.findall(token.group(4)) for w in re.split(r"[^a-z]+", v.lower())} & OTHER_NAMES
-            if HIDDEN.search(token.group(4)):
-                named.add("hidden")
+            named = UNSEEN if HIDDEN.search(token.group(4)) else part_named(token.group(4))
         if not tag or (tag in INLINE and not named and all(t != tag for t, _, _ in open_tags)):
             continue
         if token.group(2):
@@ -114,13 +136,23 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
         if tag in VOID or tag == "p":
             continue
         _, article, other = open_tags[-1] if open_tags else ("", 0, 0)
+        if named < UNSEEN and (tag in WHOLE_TAGS or (tag == "header" and article) or (tag == "article" and named == MENTIONED)):
+            named = 0
         if tag in ARTICLE_TAGS:
+            # An article within another one is a comment or teaser if its surroundings are.
+            if other <= (MENTIONED if article else NAMED_PART) or (tag == "main" and other < UNSEEN):
+                other = 0
             article = 1
-        elif tag in OTHER_TAGS or named or (tag == "header" and not article):
-            other = 1
-        open_tags.append((tag, article, other))
+        elif tag == "form" or (tag == "header" and not article):
+            named = max(named, NAMED_PART)
+        elif tag in OTHER_TAGS:
+            named = max(named, OTHER_PART)
+        open_tags.append((tag, article, max(other, named)))
     text_between(at, len(page))
     flush()
+    if any(article and not other for _, _, article, other in blocks):
+        # Beside an article, a mention is enough.
+        blocks = [(text, links, article, NAMED_PART if other and not article else other) for text, links, article, other in blocks]
     return blocks
 
 

@@ -127,6 +127,23 @@ def test_main_text():
     assert html.main_text(None) == html.main_text("") == ""
 
 
+def test_names_around_an_article_do_not_hide_it():
+    text = "<p>" + "The river ran past the old mill and on to the sea. " * 4
+    story = f"<header class='entry-header'><h1>Tea</h1></header>{text}"
+    want = html.main_text(f"<article>{story}</article>")
+    assert want.startswith("Tea\nThe river")
+    assert html.main_text(f"<body class='single has-sidebar'><article>{story}</article><div class=sidebar>{text}</div>") == want
+    assert html.main_text(f"<div class='header-fixed'><main class='with-sidebar'>{story}</main></div>") == want
+    assert html.main_text(f"<article>{story}<section id=comments><article>{text}</article></section></article>") == want
+    assert html.main_text(f"<aside><article>{text}</article></aside><div style='display:none'><main>{text}</main></div>") == ""
+
+
+def test_length_and_links_decide_where_names_only_mention_other_parts():
+    text = "The river ran past the old mill and on to the sea. " * 4
+    page = f"<div class='page has-sidebar'><p>{text}<p>{text}<p>{text}<ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div>"
+    assert html.main_text(page) == "\n".join([text.strip()] * 3)
+
+
 def test_quality_and_toxicity_on_made_up_rows(spark):
     rng = random.Random(7)
     rows = []
