@@ -139,15 +139,16 @@ def beginnings(plain: str) -> set[str]:
     return set(seen) | {cue + "+" for cue, words in seen.items() if words > 1}
 
 
-def distinct_texts(texts: DataFrame, key) -> DataFrame:
+def distinct_texts(texts: DataFrame) -> DataFrame:
     """One row for each different text; it is toxic where most of its labels say so."""
-    return texts.groupBy(key).agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    marked = texts.groupBy("text").agg((F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    return marked.withColumn("row", F.xxhash64("text"))
 
 
-def cue_table(texts: DataFrame, model: np.ndarray, sampled) -> DataFrame:
+def cue_table(texts: DataFrame, model: np.ndarray) -> DataFrame:
     """Every cue that at least 3 different toxic texts and few clean ones have, with
-    the ids of the sampled texts it is in. A text counts once, however many copies it
-    has."""
+    the ids of the sampled texts it is in. ``texts`` has no copies, so that each text
+    counts once."""
     plain = Restorer(model)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -169,8 +170,7 @@ def cue_table(texts: DataFrame, model: np.ndarray, sampled) -> DataFrame:
                 })
 
     return (
-        distinct_texts(texts, "text").withColumn("row", F.xxhash64("text")).withColumn("sampled", sampled)
-        .mapInPandas(spread, "cue string, t long, n long, clean array<long>, toxic array<long>")
+        texts.mapInPandas(spread, "cue string, t long, n long, clean array<long>, toxic array<long>")
         .groupBy("cue")
         .agg(
             F.sum("t").alias("t"), F.sum("n").alias("n"),
@@ -228,16 +228,20 @@ def learn_cues(texts: DataFrame, model: np.ndarray) -> tuple[list[str], list[flo
     """Cues from labelled (text, toxic) rows, and the chance of a toxic text given
     0, 1, 2 or more of them. Word beginnings are counted over all labelled texts, and
     all that pass are weighed on a sample of about ``FIT_ROWS`` texts."""
-    rows = distinct_texts(texts, F.xxhash64("text").alias("row"))
-    sampled = F.pmod("row", F.lit(max(1, rows.count()))) < FIT_ROWS
-    sizes = {r.toxic: r["count"] for r in rows.where(sampled).groupBy("toxic").count().collect()}
-    if not sizes.get(1):
-        return [], [0.0] * 3
-    table = cue_table(texts, model, sampled).persist()
+    # Kept, as finding the labelled texts moves all of them between tasks.
+    texts = distinct_texts(texts).persist()
     try:
-        cues = select_cues(table)
+        sampled = F.pmod("row", F.lit(max(1, texts.count()))) < FIT_ROWS
+        sizes = {r.toxic: r["count"] for r in texts.where(sampled).groupBy("toxic").count().collect()}
+        if not sizes.get(1):
+            return [], [0.0] * 3
+        table = cue_table(texts.withColumn("sampled", sampled), model).persist()
+        try:
+            cues = select_cues(table)
+        finally:
+            table.unpersist()
     finally:
-        table.unpersist()
+        texts.unpersist()
     seen = np.ones((3, 2)) * [0.5, 0.5]
     for mark in (0, 1):
         hits = Counter(row for lists in cues.values() for row in lists[mark])
