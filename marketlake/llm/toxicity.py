@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.sources.tables import read_table
+from marketlake.session import new_location
+from marketlake.sources.tables import read_table, write_table
 
 # Letters a digit or symbol may stand for.
 LOOKALIKES = {
@@ -228,20 +229,13 @@ def learn_cues(texts: DataFrame, model: np.ndarray) -> tuple[list[str], list[flo
     """Cues from labelled (text, toxic) rows, and the chance of a toxic text given
     0, 1, 2 or more of them. Word beginnings are counted over all labelled texts, and
     all that pass are weighed on a sample of about ``FIT_ROWS`` texts."""
-    # Kept, as finding the labelled texts moves all of them between tasks.
-    texts = distinct_texts(texts).persist()
-    try:
-        sampled = F.pmod("row", F.lit(max(1, texts.count()))) < FIT_ROWS
-        sizes = {r.toxic: r["count"] for r in texts.where(sampled).groupBy("toxic").count().collect()}
-        if not sizes.get(1):
-            return [], [0.0] * 3
-        table = cue_table(texts.withColumn("sampled", sampled), model).persist()
-        try:
-            cues = select_cues(table)
-        finally:
-            table.unpersist()
-    finally:
-        texts.unpersist()
+    spark = texts.sparkSession
+    texts = write_table(distinct_texts(texts), new_location(spark, "toxicity"))
+    sampled = F.pmod("row", F.lit(max(1, texts.count()))) < FIT_ROWS
+    sizes = {r.toxic: r["count"] for r in texts.where(sampled).groupBy("toxic").count().collect()}
+    if not sizes.get(1):
+        return [], [0.0] * 3
+    cues = select_cues(write_table(cue_table(texts.withColumn("sampled", sampled), model), new_location(spark, "toxicity")))
     seen = np.ones((3, 2)) * [0.5, 0.5]
     for mark in (0, 1):
         hits = Counter(row for lists in cues.values() for row in lists[mark])
@@ -255,7 +249,8 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add a double ``toxicity`` from 0 to 1 to every row of ``docs`` (text), keeping
     its columns. ``labelled`` holds the (doc_id, text, toxic) rows to learn from; rows
     with nulls are ignored, and without toxic ones every score is 0. Null and empty
-    texts have no cues and get the lowest score."""
+    texts have no cues and get the lowest score, repeated rows get the same one, and an
+    empty table gives an empty one."""
     model = letter_model(docs)
     rows = labelled.dropna(subset=["text", "toxic"]).select("text", "toxic")
     cues, chances = learn_cues(rows, model)
@@ -275,10 +270,18 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled (doc_id, text, toxic) rows outside the held-out fifth."""
-    marks = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+def learning_rows(docs: DataFrame, labels: DataFrame, most: int = FIT_ROWS) -> DataFrame:
+    """Labelled (doc_id, text, toxic) rows outside the held-out fifth: all texts, each
+    once, or about ``most`` of them where there are more. They are chosen by hashes of
+    the texts, so that no other text is moved between tasks."""
+    marks = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
+    row = F.xxhash64("text").alias("row")
+    keys = docs.where("text is not null").select("doc_id", row).join(marks, "doc_id")
+    texts = keys.groupBy("row").agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+    texts = write_table(texts, new_location(docs.sparkSession, "toxicity"))
+    # At most a few more than ``most`` rows of three numbers.
+    chosen = F.broadcast(texts.where(F.pmod("row", F.lit(max(1, texts.count()))) < most))
+    return docs.select("doc_id", "text", row).join(chosen, ["doc_id", "row"]).select("doc_id", "text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
