@@ -220,7 +220,16 @@ class PrefixEncoding:
 
 
 class Encoder:
-    """Encodes texts, keeping the ids of a bounded number of pieces met lately."""
+    """Encodes texts, keeping the ids of a bounded number of pieces met lately.
+
+    ``vocabulary`` encodes pieces; ``split`` finds those of a text, once ``plain`` has
+    brought it into the form in which it is split."""
+
+    split = SPLIT
+
+    @staticmethod
+    def plain(text: str) -> str:
+        return text
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -240,17 +249,17 @@ class Encoder:
         """Token ids of every text, each match of the split pattern encoded by itself."""
         waiting, letters = [], 0
         for text in texts:
-            text = text or ""
+            text = self.plain(text or "")
             if len(text) < SPLIT_LETTERS:
-                waiting.append(SPLIT.findall(text))
+                waiting.append(self.split.findall(text))
                 letters += len(text)
             if letters >= SPLIT_LETTERS or len(text) >= SPLIT_LETTERS:
                 yield from self._ids(waiting)
                 waiting, letters = [], 0
             if len(text) >= SPLIT_LETTERS:
-                matches = (m.group() for m in SPLIT.finditer(text))
+                matches = (m.group() for m in self.split.finditer(text))
                 blocks = iter(lambda: list(islice(matches, KEPT_PIECES)), [])
-                yield np.concatenate([ids for block in blocks for ids in self._ids([block])])
+                yield np.concatenate([np.zeros(0, dtype=np.int32), *(ids for block in blocks for ids in self._ids([block]))])
         yield from self._ids(waiting)
 
 

@@ -9,7 +9,7 @@ each query reaches on a small common sample travels with it to every shard.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -140,12 +140,13 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """(vec_id, v) with every component x as floor(scale * x). Vectors that are null
-    or hold null or non-finite components are left out."""
+def whole_vectors(embeddings: DataFrame, scale: int = 256, keep: Sequence[str] = ()) -> DataFrame:
+    """(vec_id, v) with every component x as floor(scale * x), and the columns of
+    ``keep``. Vectors that are null, empty or hold null or non-finite components are
+    left out."""
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return embeddings.where(F.col("vec_id").isNotNull() & finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v")
+    return embeddings.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite).select(
+        "vec_id", *keep, F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v")
     )
 
 
