@@ -30,7 +30,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 NEVER = 1 << 60
 # Pieces kept with their ids by one worker, and letters of text split at a time.
-KEPT_PIECES, SPLIT_LETTERS = 1 << 17, 1 << 20
+KEPT_PIECES, SPLIT_LETTERS = 1 << 18, 1 << 20
 # Longer pieces are encoded one by one; shorter ones, this many together.
 LONG_PIECE, TOGETHER = 64, 1 << 14
 

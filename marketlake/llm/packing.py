@@ -30,6 +30,9 @@ from marketlake.sources.tables import read_table, write_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS, END_ID = 4096, 1
+WORD_END = "</w>"
+# Words encoded as one text.
+TOGETHER = 1024
 # Characters beyond the common scripts. Which of them are letters depends on the version
 # of Unicode, so a text with one is left to the tokenizer as a whole.
 RARE = re.compile(
@@ -41,15 +44,26 @@ RANK_PARTS = 256
 
 
 class WordPieces:
-    """Encodes single words and marks with a tokenizer."""
+    """Encodes single words and marks with a tokenizer that marks where words end."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+        self.last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, dtype=np.int32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_pieces(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        texts = [piece.decode("utf-8") for piece in pieces]
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            yield piece, np.array(found.ids, dtype=np.int32).tobytes()
+        groups = [pieces[i : i + TOGETHER] for i in range(0, len(pieces), TOGETHER)]
+        # One text of many words takes less time than many texts of one.
+        for group, ids in zip(groups, self._ids([b" ".join(group).decode("utf-8") for group in groups])):
+            ends = 4 * (np.flatnonzero(self.last[ids]) + 1)
+            if len(ends) == len(group):
+                packed, ends = ids.tobytes(), ends.tolist()
+                yield from ((piece, packed[a:b]) for piece, a, b in zip(group, [0] + ends, ends))
+            else:
+                yield from zip(group, (found.tobytes() for found in self._ids([piece.decode("utf-8") for piece in group])))
 
 
 class WordEncoder(Encoder):
@@ -125,11 +139,15 @@ def match_gaps(documents: DataFrame, gaps: DataFrame) -> DataFrame:
         gaps.select(F.lit(1).alias("gap"), "id", "slot", "size")
     ).withColumn("part", F.pmod(F.xxhash64("id", "slot"), F.lit(RANK_PARTS)))
     keys = ["size", "gap", "part"]
-    # One row per size and part: the line's height before it, documents counting up
-    # and gaps down.
-    change = F.sum(F.when(F.col("gap") == 0, 1).otherwise(-1)).alias("change")
-    before = F.sum("change").over(Window.orderBy(*keys)) - F.col("change")
-    heights = line.groupBy(*keys).agg(change).select(*keys, before.alias("before"))
+    # The line's height before every part of a size, documents counting up and gaps
+    # down. The window without a partition has two rows for a size at most.
+    change = F.sum("change").alias("change")
+    parts = line.groupBy(*keys).agg(F.sum(F.when(F.col("gap") == 0, 1).otherwise(-1)).alias("change"))
+    sizes = parts.groupBy("size", "gap").agg(change)
+    below = F.sum("change").over(Window.orderBy("size", "gap")) - F.col("change")
+    within = F.sum("change").over(Window.partitionBy("size", "gap").orderBy("part")) - F.col("change")
+    heights = parts.withColumn("within", within).join(sizes.select("size", "gap", below.alias("below")), ["size", "gap"])
+    heights = heights.select(*keys, (F.col("below") + F.col("within")).alias("before"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("id", "slot"))
     height = F.when(F.col("gap") == 0, F.col("before") + F.col("rank") - 1).otherwise(F.col("before") - F.col("rank"))
     placed = line.withColumn("rank", rank).join(heights, keys).withColumn("height", height)
