@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from marketlake.session import new_location
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Location of a named input table under a base folder."""
@@ -62,7 +64,7 @@ def _versions(spark: SparkSession, path: str, complete: bool = True) -> list[str
     return sorted(names)
 
 
-def _next_version(spark: SparkSession, path: str) -> str:
+def next_version(spark: SparkSession, path: str) -> str:
     """Folder for the next version, numbered after every earlier attempt, so a
     merge that failed half way never blocks the next one."""
     attempts = _versions(spark, path, complete=False)
@@ -83,11 +85,17 @@ def read_merge_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 def write_version(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
     """Store ``rows`` as the next complete version of a merge table."""
-    target = _next_version(spark, path)
+    target = next_version(spark, path)
     rows.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself in this run."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def merge_by_key(
     spark: SparkSession,
     path: str,
@@ -122,3 +130,38 @@ def merge_by_key(
         .select(*columns)
     )
     return write_version(spark, path, merged)
+
+
+def merge_first(
+    spark: SparkSession, path: str, updates: DataFrame, keys: Sequence[str], order: Sequence[str], place: Column
+) -> DataFrame:
+    """Merge ``updates``, one row per key, into the partitioned table at ``path``: of
+    each key the row with the smallest ``order`` tuple stays.
+
+    A key is stored in the partition ``place`` gave when it was first seen, and stays
+    there when another row replaces it. Only partitions with new or replaced rows are
+    written again; without any, as in a second run over the same input, none is.
+    """
+    columns = updates.columns
+    incoming = updates.withColumn("_place", place)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    if not hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path):
+        incoming.hint("rebalance", "_place").write.partitionBy("_place").parquet(path)
+        return spark.read.parquet(path).select(*columns)
+    schema = incoming.schema
+    stored = spark.read.schema(schema).parquet(path)
+    known = stored.select(*keys, F.struct(*order).alias("_known"), F.col("_place").alias("_kept"))
+    newer = incoming.join(known, list(keys), "left").where(F.col("_known").isNull() | (F.struct(*order) < F.col("_known")))
+    changed = write_table(
+        newer.withColumn("_place", F.coalesce("_kept", "_place")).select(*columns, "_place"), new_location(spark, "merge_changes")
+    )
+    if not changed.isEmpty():
+        touched = stored.join(changed.select("_place").distinct(), "_place", "left_semi")
+        kept = touched.join(changed, list(keys), "left_anti").select(*columns, "_place")
+        # Stored apart first, as the partitions read here are the ones replaced.
+        whole = write_table(kept.unionByName(changed), new_location(spark, "merge_changes"))
+        whole.hint("rebalance", "_place").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "_place"
+        ).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*columns)

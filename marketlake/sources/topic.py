@@ -9,12 +9,16 @@ The same transforms then run on either.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.session import new_location
+from marketlake.sources.tables import write_table
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("key", T.BinaryType()),
@@ -27,6 +31,8 @@ TOPIC_SCHEMA = T.StructType(
     ]
 )
 TOPIC_COLUMNS = [f.name for f in TOPIC_SCHEMA.fields]
+# Folder of the partition ends that writes note; readers pass over its name.
+ENDS = "_ends"
 
 
 def _split(path: str) -> tuple[str, str | None]:
@@ -57,7 +63,11 @@ def replay_topic(
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load()
-    return spark.read.schema(TOPIC_SCHEMA).parquet(source).select(*TOPIC_COLUMNS)
+    return _landed(spark, source)
+
+
+def _landed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def stream_topic(
@@ -66,12 +76,15 @@ def stream_topic(
     fmt: str = "parquet",
     topic: str | None = None,
     options: Mapping[str, str] | None = None,
-    max_files_per_trigger: int | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
-    """A topic as a stream from the earliest offset.
+    """A topic as a stream, from the earliest offset unless ``options`` say otherwise.
 
     With ``fmt="kafka"`` this is Spark's Kafka source; otherwise the landed
     Parquet files are read as a file stream with the topic schema declared.
+    ``limit`` bounds a micro-batch, in records of Kafka or in landed files;
+    ``options`` are those of the source, such as ``startingOffsets`` or the
+    security settings of a broker.
     """
     if fmt == "kafka":
         reader = (
@@ -80,15 +93,17 @@ def stream_topic(
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
         )
+        if limit:
+            reader = reader.option("maxOffsetsPerTrigger", str(limit))
         for k, v in (options or {}).items():
             reader = reader.option(k, v)
         return reader.load()
     folder, name = _split(source)
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
     if name:
         reader = reader.option("pathGlobFilter", name)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if limit:
+        reader = reader.option("maxFilesPerTrigger", str(limit))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.parquet(folder)
@@ -144,14 +159,18 @@ def write_topic(
     fmt: str = "parquet",
     partitions: int = 8,
     options: Mapping[str, str] | None = None,
+    name: str | None = None,
 ) -> None:
     """Publish ``key``/``value`` rows to a topic.
 
     With ``fmt="kafka"`` Spark's Kafka sink batches the writes. With
-    ``fmt="parquet"`` the rows are appended to a landed topic folder: records of
+    ``fmt="parquet"`` the rows are added to a landed topic folder: records of
     one key go to one partition, as a keyed producer does, offsets continue each
-    partition's log, and the append time is the broker timestamp. The broadcast
-    table of partition ends has one row per partition (``partitions`` at most).
+    partition's log, and the append time is the broker timestamp.
+
+    ``name`` identifies a write that may be tried again, such as a micro-batch: one
+    that was completed before adds nothing. Kafka's sink has no such check, so a retry
+    there may repeat records.
     """
     if fmt == "kafka":
         writer = (
@@ -165,34 +184,56 @@ def write_topic(
         writer.save()
         return
     spark = records.sparkSession
+    name = name or uuid.uuid4().hex
+    if _exists(spark, f"{target}/{name}/_SUCCESS"):
+        return
     part = F.when(
         F.col("key").isNull(), F.floor(F.rand(17) * partitions)
     ).otherwise(F.pmod(F.xxhash64("key"), F.lit(partitions)))
-    keyed = records.select("key", "value").withColumn("partition", part.cast("int"))
-    # Offsets continue each partition's log: the next offset after the largest
-    # one stored. A partition is one sequential log, so its new records are
-    # numbered in one window per partition.
-    if _exists(spark, target):
-        ends = spark.read.schema(TOPIC_SCHEMA).parquet(target).groupBy("partition").agg(
-            (F.max("offset") + 1).alias("_base")
-        )
-    else:
-        ends = spark.createDataFrame([], "partition INT, _base BIGINT")
-    order = Window.partitionBy("partition").orderBy(F.monotonically_increasing_id())
-    landed = (
-        keyed.join(F.broadcast(ends), "partition", "left")
-        .withColumn("offset", F.coalesce("_base", F.lit(0)) + F.row_number().over(order) - 1)
-        .select(
-            "key",
-            "value",
-            F.lit(topic).alias("topic"),
-            "partition",
-            "offset",
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
+    # Every file keeps the records of a partition together and in order, so a record's
+    # offset follows from its place in the file and the counts of the files before.
+    keyed = records.select("key", "value", part.cast("int").alias("partition"), F.monotonically_increasing_id().alias("_at"))
+    staged = new_location(spark, "topic_staging")
+    keyed.sortWithinPartitions("partition", "_at").select("key", "value", "partition").write.parquet(staged)
+    rows = spark.read.schema("key BINARY, value BINARY, partition INT").parquet(staged)
+    rows = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # One row per file and partition.
+    files = rows.groupBy("partition", "_file").agg(F.count("*").alias("_n"), F.min("_row").alias("_first"))
+    files = write_table(files, new_location(spark, "topic_staging"))
+    ends = _partition_ends(spark, target, name)
+    before = F.sum("_n").over(Window.partitionBy("partition").orderBy("_file")) - F.col("_n")
+    bases = files.withColumn("_before", before).join(ends, "partition", "left").select(
+        "partition", "_file", (F.coalesce("_end", F.lit(0)) + F.col("_before") - F.col("_first")).alias("_base")
     )
-    landed.write.mode("append").parquet(target)
+    new_ends = files.groupBy("partition").agg(F.sum("_n").alias("_n")).join(ends, "partition", "left")
+    new_ends.select("partition", (F.coalesce("_end", F.lit(0)) + F.col("_n")).alias("_end")).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{target}/{ENDS}/{name}")
+    landed = rows.join(bases, ["partition", "_file"]).select(
+        "key",
+        "value",
+        F.lit(topic).alias("topic"),
+        "partition",
+        (F.col("_base") + F.col("_row")).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    landed.write.mode("overwrite").parquet(f"{target}/{name}")
+
+
+def _partition_ends(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The next offset of every partition of a landed topic, but for the write ``name``,
+    which may be a second try. Writes note their ends beside the records; a topic landed
+    by other means is read for them."""
+    noted = f"{target}/{ENDS}"
+    if _exists(spark, noted):
+        ends = spark.read.schema("partition INT, _end BIGINT").option("recursiveFileLookup", "true").parquet(noted)
+        ends = ends.where(~F.col("_metadata.file_path").contains(f"/{name}/"))
+    elif _exists(spark, target):
+        ends = _landed(spark, target).select("partition", (F.col("offset") + 1).alias("_end"))
+    else:
+        ends = spark.createDataFrame([], "partition INT, _end BIGINT")
+    return ends.groupBy("partition").agg(F.max("_end").alias("_end"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -5,7 +5,9 @@ and writes to a sink with a checkpoint, so a restart resumes where the last
 committed micro-batch ended. ``trigger`` defaults to ``availableNow``: process
 what is there and stop; pass ``{"processingTime": "1 minute"}`` (or any
 ``DataStreamWriter.trigger`` keywords) to run until stopped, and ``timeout`` to
-bound the run.
+bound the run. Jobs over a topic take the source's ``options``, such as starting
+offsets, and a ``limit`` on each micro-batch (see
+:func:`marketlake.sources.topic.stream_topic`).
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions import json as J
 from marketlake.functions import text as TX
-from marketlake.operators import feed
+from marketlake.operators import feed, frames
 from marketlake.session import new_location
-from marketlake.sources import files, topic
+from marketlake.sources import files, tables, topic
+from marketlake.streaming.copies import drop_copies
 
 AVAILABLE_NOW: Mapping[str, object] = {"availableNow": True}
 
@@ -35,11 +38,6 @@ ROLE_EVENT_SCHEMA = T.StructType(
     ]
 )
 
-# How long, in processing time, the keys of records read are kept to recognise
-# a stored copy of a record read again.
-COPY_DELAY = "1 hour"
-
-
 def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
     """Wait for a query to finish, or stop it after ``timeout`` seconds."""
     if timeout is None:
@@ -51,21 +49,12 @@ def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
     return query
 
 
-def distinct_stream_records(records: DataFrame, delay: str = COPY_DELAY) -> DataFrame:
-    """Drop stored copies of a record (same partition and offset) in a stream.
-
-    The watermark is on the time each micro-batch reads its records, not on the
-    broker time: landed partitions may arrive one after another, each spanning
-    the whole time range, and a broker-time watermark would drop them as late.
-    Keys are kept for ``delay`` of processing time, which bounds the state by
-    throughput; a Kafka source never repeats a (partition, offset).
-    """
-    seen = records.withColumn("_read_at", F.current_timestamp())
-    return (
-        seen.withWatermark("_read_at", delay)
-        .dropDuplicatesWithinWatermark(["partition", "offset"])
-        .drop("_read_at")
-    )
+def read_records(
+    spark: SparkSession, source: str, fmt: str, topic_name: str | None, options: Mapping[str, str] | None, limit: int | None
+) -> DataFrame:
+    """A topic as a stream of distinct records; Kafka never repeats an offset."""
+    records = topic.stream_topic(spark, source, fmt=fmt, topic=topic_name, options=options, limit=limit)
+    return records if fmt == "kafka" else drop_copies(records)
 
 
 def _writer(df: DataFrame, mode: str, checkpoint: str, trigger: Mapping[str, object] | None):
@@ -112,18 +101,27 @@ def _start(spark: SparkSession, writer) -> StreamingQuery:
         spark.conf.set(key, before)
 
 
-def _overwrite_each_batch(path: str):
-    """foreachBatch sink that replaces a Parquet table with each complete result;
-    re-running a batch after a failure writes the same table again. The result
-    is written with at most one file per task slot."""
+def _new_version_each_batch(path: str):
+    """foreachBatch sink that stores each complete result as the next version of a merge
+    table, so that a reader never meets half a result. Of the versions it has written
+    itself, it keeps the last two."""
+    written: list[str] = []
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        slots = batch.sparkSession.sparkContext.defaultParallelism
-        batch.coalesce(slots).write.mode("overwrite").parquet(path)
+        written.append(tables.next_version(batch.sparkSession, path))
+        batch.write.parquet(written[-1])
+        if len(written) > 2:
+            tables.drop_folder(batch.sparkSession, written.pop(0))
 
     return write
 
 
+def _newest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The last complete result in a table of versions; empty before the first one."""
+    stored = tables.read_merge_table(spark, path)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def to_console(
     stream: DataFrame,
     mode: str = "append",
@@ -169,13 +167,15 @@ def ticker_flatten_stream(
     trigger: Mapping[str, object] | None = None,
     timeout: float | None = None,
     topic_name: str | None = None,
+    options: Mapping[str, str] | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Main feed job: stream the topic from the earliest offset, parse each frame
     with the declared envelope schema and append header plus first ticker as
     flat rows to a durable Parquet table; returns the table."""
     table = table or new_location(spark, "ticker_stream_table")
     checkpoint = checkpoint or new_location(spark, "ticker_stream_checkpoint")
-    records = distinct_stream_records(topic.stream_topic(spark, source, fmt=fmt, topic=topic_name))
+    records = read_records(spark, source, fmt, topic_name, options, limit)
     flat = feed.flatten_first_ticker(feed.parse_frames(records)).select(*feed.FLAT_COLUMNS)
     query = _start(spark, _writer(flat, "append", checkpoint, trigger).format("parquet").option("path", table))
     run(query, timeout)
@@ -191,17 +191,51 @@ def topic_decode_stream(
     trigger: Mapping[str, object] | None = None,
     timeout: float | None = None,
     topic_name: str | None = None,
+    options: Mapping[str, str] | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Stream the topic and append each record's key and value as text."""
     table = table or new_location(spark, "topic_decode_table")
     checkpoint = checkpoint or new_location(spark, "topic_decode_checkpoint")
-    records = distinct_stream_records(topic.stream_topic(spark, source, fmt=fmt, topic=topic_name))
+    records = read_records(spark, source, fmt, topic_name, options, limit)
     decoded = topic.decode_records(records)
     query = _start(spark, _writer(decoded, "append", checkpoint, trigger).format("parquet").option("path", table))
     run(query, timeout)
     return spark.read.schema(decoded.schema).parquet(table)
 
 
+def feed_bridge(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    checkpoint: str | None = None,
+    fmt: str = "parquet",
+    trigger: Mapping[str, object] | None = None,
+    timeout: float | None = None,
+    topic_name: str | None = None,
+    options: Mapping[str, str] | None = None,
+    limit: int | None = None,
+    target_fmt: str = "parquet",
+    target_topic: str = "feed",
+    target_options: Mapping[str, str] | None = None,
+) -> str:
+    """Publish each frame to a topic as it arrives, keyed by its sequence number, and
+    return the target. Frames without one are left out.
+
+    A micro-batch is published under a name of its own, so that a landed topic gets it
+    once though it may be tried again after a failure. Kafka may get it again."""
+    target = target or new_location(spark, "bridged_topic")
+    checkpoint = checkpoint or new_location(spark, "bridge_checkpoint")
+    keyed = frames.keyed_frames(read_records(spark, source, fmt, topic_name, options, limit))
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        topic.write_topic(batch, target, target_topic, fmt=target_fmt, options=target_options, name=f"{stream}-{batch_id:09d}")
+
+    run(_start(spark, _writer(keyed, "append", checkpoint, trigger).foreachBatch(publish)), timeout)
+    return target
+
+
 def product_hourly_counts(
     spark: SparkSession,
     source: str,
@@ -211,13 +245,15 @@ def product_hourly_counts(
     trigger: Mapping[str, object] | None = None,
     timeout: float | None = None,
     topic_name: str | None = None,
+    options: Mapping[str, str] | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Running count of flat feed rows per product and UTC hour of envelope
     time, complete output refreshed into a table each micro-batch. Late frames
     always count: the state of a window is never evicted."""
     table = table or new_location(spark, "product_hourly_table")
     checkpoint = checkpoint or new_location(spark, "product_hourly_checkpoint")
-    records = distinct_stream_records(topic.stream_topic(spark, source, fmt=fmt, topic=topic_name))
+    records = read_records(spark, source, fmt, topic_name, options, limit)
     flat = feed.flatten_first_ticker(feed.parse_frames(records))
     timed = flat.select("product_id", J.iso_instant(F.col("timestamp")).alias("event_time")).where(
         F.col("product_id").isNotNull() & F.col("event_time").isNotNull()
@@ -228,9 +264,9 @@ def product_hourly_counts(
         F.col("w.end").alias("window_end"),
         "count",
     )
-    query = _start(spark, _writer(counts, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)))
+    query = _start(spark, _writer(counts, "complete", checkpoint, trigger).foreachBatch(_new_version_each_batch(table)))
     run(query, timeout)
-    return spark.read.schema(counts.schema).parquet(table)
+    return _newest(spark, table, counts.schema)
 
 
 def tick_bars_watermarked(
@@ -243,13 +279,15 @@ def tick_bars_watermarked(
     trigger: Mapping[str, object] | None = None,
     timeout: float | None = None,
     topic_name: str | None = None,
+    options: Mapping[str, str] | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """One-minute bars as a stream with an event-time watermark: state is kept
     for ``delay`` behind the newest tick, each finished minute is appended once,
     and ticks later than the watermark are not counted."""
     table = table or new_location(spark, "tick_bars_table")
     checkpoint = checkpoint or new_location(spark, "tick_bars_checkpoint")
-    records = topic.stream_topic(spark, source, fmt=fmt, topic=topic_name).select(
+    records = topic.stream_topic(spark, source, fmt=fmt, topic=topic_name, options=options, limit=limit).select(
         "value", F.sha2(F.col("value"), 256).alias("payload_digest")
     )
     typed = feed.explode_tickers(feed.parse_frames(records), keep=["payload_digest"])
@@ -299,9 +337,9 @@ def word_count(
     checkpoint = checkpoint or new_location(spark, "word_count_checkpoint")
     lines = files.read_lines(spark, source, fmt=fmt, files_per_batch=max_files_per_trigger)
     counts = TX.word_counts(lines)
-    query = _start(spark, _writer(counts, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)))
+    query = _start(spark, _writer(counts, "complete", checkpoint, trigger).foreachBatch(_new_version_each_batch(table)))
     run(query, timeout)
-    return spark.read.schema(counts.schema).parquet(table)
+    return _newest(spark, table, counts.schema)
 
 
 def read_landed_events(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -396,6 +434,6 @@ def role_distinct_names(
     agg = events.groupBy("role", F.window("event_time", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("name", rsd).alias("names_approx")
     ).select("role", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines", "names_approx")
-    query = _start(spark, _writer(agg, "complete", checkpoint, trigger).foreachBatch(_overwrite_each_batch(table)))
+    query = _start(spark, _writer(agg, "complete", checkpoint, trigger).foreachBatch(_new_version_each_batch(table)))
     run(query, timeout)
-    return spark.read.schema(agg.schema).parquet(table)
+    return _newest(spark, table, agg.schema)
