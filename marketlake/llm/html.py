@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.sources.tables import read_table
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|select|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])[^>]*/>"
+    r"|<(script|style|template|noscript|textarea|select|title|svg|iframe)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    # Quotes enclose a value only where they follow the equals sign.
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*+)>",
     re.S | re.I,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -38,6 +40,9 @@ ARTICLE_TAGS = {"article", "main"}
 # part ("has-sidebar"), or be that of the part ("sidebar-right"); an article inside
 # named parts is still one, but not inside a menu or where nothing is shown.
 MENTIONED, NAMED_PART, OTHER_PART, UNSEEN = 1, 2, 3, 4
+# A longer name may only begin like that of another part ("share-price-story"). Inside an
+# article, a block of so many words with few links then counts as a mention.
+BEGUN, STORY_WORDS, STORY_LINKS = 1.5, 25, 0.2
 # Names on these describe the page, not a part of it.
 WHOLE_TAGS = {"html", "body", "main"}
 INLINE = set(
@@ -77,14 +82,15 @@ TRAINING = [
 TRAINING += [(*row[:6], inside, MENTIONED, row[8]) for row in TRAINING if row[6:8] == (0, 0) for inside in (0, 1)]
 
 
-def part_named(attributes: str) -> int:
+def part_named(attributes: str) -> float:
     """How surely the names in a tag's attributes are those of another part."""
     sure = 0
     for value in NAMED.findall(attributes):
         for name in value.lower().strip("\"'").split():
             words = [w for w in re.split(r"[^a-z]+", name) if w]
             if not OTHER_NAMES.isdisjoint(words):
-                sure = max(sure, NAMED_PART if words[0] in OTHER_NAMES else MENTIONED)
+                begun = BEGUN if len(words) > 1 and not words[0].startswith("comment") else NAMED_PART
+                sure = max(sure, begun if words[0] in OTHER_NAMES else MENTIONED)
     return sure
 
 
@@ -100,7 +106,10 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
         if text:
             words = len(" ".join(html.unescape(" ".join(linked)).split()).split())
             _, article, other = open_tags[-1] if open_tags else ("", 0, 0)
-            blocks.append((text, min(1.0, words / len(text.split())), article, other))
+            links, size = min(1.0, words / len(text.split())), len(text.split())
+            if other == BEGUN:
+                other = MENTIONED if article and size >= STORY_WORDS and links < STORY_LINKS else NAMED_PART
+            blocks.append((text, links, article, other))
         parts.clear()
         linked.clear()
 
@@ -122,14 +131,15 @@ def text_blocks(page: str) -> list[tuple[str, float, int, int]]:
         named = 0
         if tag and not token.group(2) and token.group(4):
             named = UNSEEN if HIDDEN.search(token.group(4)) else part_named(token.group(4))
-        if not tag or (tag in INLINE and not named and all(t != tag for t, _, _ in open_tags)):
+        inline = tag in INLINE or "-" in tag or ":" in tag
+        if not tag or (inline and not named and all(t != tag for t, _, _ in open_tags)):
             continue
         if token.group(2):
             if any(t == tag for t, _, _ in open_tags):
                 flush()
                 while open_tags.pop()[0] != tag:
                     pass
-            elif tag not in INLINE:
+            elif not inline:
                 flush()
             continue
         flush()
@@ -203,7 +213,9 @@ def main_text(page: str | None) -> str:
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html)."""
+    """page_id, url, text and n_chars of every row of ``pages`` (page_id, url, html),
+    repeated rows included; other columns are ignored. Null and empty pages have an
+    empty text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

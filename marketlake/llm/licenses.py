@@ -33,13 +33,18 @@ NOTICES = {
     "gnu affero general public license": "agpl",
     "redistribution and use in source and binary forms": "bsd",
     "mozilla public license version 2 0": "mpl",
-    "licensed under cc by 4 0": "cc-by",
-    "licensed under cc by sa 4 0": "cc-by-sa",
-    "licensed under cc by nc 4 0": "cc-by-nc",
+    "cc by 4 0": "cc-by",
+    "cc by sa 4 0": "cc-by-sa",
+    "cc by nc 4 0": "cc-by-nc",
+    "cc by nd 4 0": "cc-by-nd",
+    "cc by nc sa 4 0": "cc-by-nc-sa",
+    "cc by nc nd 4 0": "cc-by-nc-nd",
     "creative commons attribution": "cc-by",
     "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "proprietary",
 }
+# Words that tell one licence from another; they must stand as they are in the notice.
+TELLING = set("mit apache gnu lesser affero mozilla cc by sa nc nd".split())
 LETTERS_PER_EDIT = 12
 FIELDS = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -56,6 +61,10 @@ def _notice(text: str) -> tuple[int, list[tuple[int, str]], regex.Pattern]:
     return edits, seeds, regex.compile(rf"(?e)(?<![^ ])(?:{regex.escape(text)}){{e<={edits}}}(?![^ ])")
 
 
+def _telling(words: str) -> list[str]:
+    return [word for word in words.split() if word in TELLING]
+
+
 def _places(line: str, part: str) -> Iterator[int]:
     at = line.find(part)
     while at >= 0:
@@ -80,7 +89,8 @@ def find_notices(line: str) -> list[tuple[str, int, int, int]]:
                 windows.append([low, high])
         for low, high in windows:
             for match in pattern.finditer(line, low, min(high, len(line))):
-                found.append((text, match.start(), match.end(), sum(match.fuzzy_counts)))
+                if _telling(match.group()) == _telling(text):
+                    found.append((text, match.start(), match.end(), sum(match.fuzzy_counts)))
     kept, end = [], 0
     for notice in sorted(found, key=lambda n: (n[1], n[3], -n[2])):
         if notice[1] >= end:
@@ -119,8 +129,8 @@ def scan_text(text: str | None) -> tuple:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """Licence notices of every row of ``docs`` (doc_id, text); a null or empty text
-    has no words and no labels."""
+    """Licence notices of every row of ``docs`` (doc_id, text), repeated rows included;
+    other columns are ignored. A null or empty text has no words and no labels."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [f.strip().split(" ")[0] for f in FIELDS.split("array<")[0].split(",")]

@@ -102,7 +102,7 @@ def mix_sources(
     (words), source_size, target (the source's) and repeats, the number of times
     the mix takes the document, 0 to ``most``.
 
-    A null text has size 0 and a null source is a source of its own. Identical rows
+    A column ``mix`` that ``docs`` has already is replaced. A null text has size 0 and a null source is a source of its own. Identical rows
     share a hash and are taken or left together. An empty table gives an empty one.
     """
     spark = docs.sparkSession
@@ -116,12 +116,15 @@ def mix_sources(
     rules = budgets.join(limits.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
         F.struct("source", "source_size", "target", "full", "threshold").alias("rule")
     )
-    repeats = F.least(F.lit(most), F.col("rule.full") + (_hash() < F.col("rule.threshold")).cast("int"))
+    rules = write_table(rules, new_location(spark, "mixing"))
+    rule = rules["rule"]
+    repeats = F.least(F.lit(most), rule["full"] + (_hash() < rule["threshold"]).cast("int"))
     mix = F.struct(
-        _size().alias("size"), F.col("rule.source_size"), F.col("rule.target"), repeats.cast("int").alias("repeats")
+        _size().alias("size"), rule["source_size"].alias("source_size"), rule["target"].alias("target"),
+        repeats.cast("int").alias("repeats"),
     )
-    rules = write_table(rules, new_location(spark, "mixing"))
-    return docs.join(rules, docs.source.eqNullSafe(F.col("rule.source"))).select(*[docs[c] for c in docs.columns], mix.alias("mix"))
+    columns = [docs[c] for c in docs.columns if c != "mix"]
+    return docs.join(rules, docs.source.eqNullSafe(rule["source"])).select(*columns, mix.alias("mix"))
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -138,6 +138,28 @@ def test_names_around_an_article_do_not_hide_it():
     assert html.main_text(f"<aside><article>{text}</article></aside><div style='display:none'><main>{text}</main></div>") == ""
 
 
+def test_markup_does_not_swallow_an_article():
+    text = "The river ran past the old mill and on to the sea. " * 4
+    for markup in ("<title-bar></title-bar>", "<svg-icon></svg-icon>", "<svg class=x />", "<p title=it's>"):
+        assert html.main_text(f"<article>{markup}<p>{text}</article>") == text.strip(), markup
+    assert html.main_text(f"<article><div class='share-price-story'>{text}</div></article>") == text.strip()
+    assert html.main_text(f"<article><p>{text}<div class='share-buttons'>Share this</div><div class='comment-text'>{text}</div></article>") == text.strip()
+
+
+def test_licences_are_told_apart():
+    cases = {
+        "Licensed under CC BY-ND 4.0": "cc-by-nd", "Licensed under CC-BY-NC-SA 4.0.": "cc-by-nc-sa", "licensed undr CC BY 4.0": "cc-by",
+        "licensed under the apple license version 2 0": "", "licensd under the apache license version 2.0": "apache",
+    }
+    assert {text: licenses.scan_text(text)[5] for text in cases} == cases
+
+
+def test_mix_keeps_columns_of_clashing_names(spark):
+    table = spark.createDataFrame([(1, "a b", "s", 7, 8)], "doc_id long, text string, source string, rule int, mix int")
+    row = mixing.mix_sources(table).first()
+    assert (row.rule, row.mix.size) == (7, 2)
+
+
 def test_length_and_links_decide_where_names_only_mention_other_parts():
     text = "The river ran past the old mill and on to the sea. " * 4
     page = f"<div class='page has-sidebar'><p>{text}<p>{text}<p>{text}<ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div>"
