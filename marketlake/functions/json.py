@@ -87,6 +87,10 @@ def parse_variant(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def starts_object(text: Column) -> Column:
+    return text.rlike("^" + JSON_WS + "*\\{")
+
+
 def payload_kind(text: Column, parsed: Column | None = None) -> Column:
     """Classify a payload as one of: empty, object, repeated_name, not_object, not_json.
 
@@ -95,7 +99,6 @@ def payload_kind(text: Column, parsed: Column | None = None) -> Column:
     repeats. ``not_object`` is valid JSON whose top level is not an object.
     """
     v = parse_variant(text) if parsed is None else parsed
-    starts_object = text.rlike("^" + JSON_WS + "*\\{")
     return (
         F.when(text.isNull() | (F.length(text) == 0), F.lit(EMPTY))
         .when(
@@ -105,7 +108,7 @@ def payload_kind(text: Column, parsed: Column | None = None) -> Column:
             ).otherwise(F.lit(NOT_JSON)),
         )
         .when(~_single_value(text), F.lit(NOT_JSON))
-        .when(starts_object, F.lit(OBJECT))
+        .when(starts_object(text), F.lit(OBJECT))
         .otherwise(F.lit(NOT_OBJECT))
     )
 

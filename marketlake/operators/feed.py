@@ -64,8 +64,9 @@ FLAT_COLUMNS = HEADER_COLUMNS + ["event_type", "ticker_type", "product_id"] + NU
 
 
 def parse_frames(records: DataFrame) -> DataFrame:
-    """Parse feed frames once: see :func:`marketlake.operators.payloads.parse_payloads`."""
-    return parse_payloads(records)
+    """Parse feed frames once: see :func:`marketlake.operators.payloads.parse_payloads`.
+    A frame may repeat a field name."""
+    return parse_payloads(records, repeated=ENVELOPE_SCHEMA)
 
 
 def _ticker_fields(ticker: str) -> list[tuple[str, str, str, str]]:

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake.functions import json as J
 
 
-def parse_payloads(records: DataFrame) -> DataFrame:
+def parse_payloads(records: DataFrame, repeated: T.StructType | None = None) -> DataFrame:
     """Add the payload text ``_text``, its parsed VARIANT ``_v`` (null unless the
     payload is strict JSON with an object at the top level) and its kind ``_kind``
     (see :func:`marketlake.functions.json.payload_kind`).
 
+    An object in which a field name repeats has no VARIANT. It is left out, or, with a
+    schema given as ``repeated``, read by that schema, the last of equal names counting.
+
     The three columns come out of a one-row generator. Catalyst pushes a filter
     on a projected column below the projection by inlining its expression, so a
     later filter on a parsed field would parse every payload a second time (and
@@ -22,10 +26,14 @@ def parse_payloads(records: DataFrame) -> DataFrame:
     staged = records.withColumn("_t", J.payload_text(F.col("value"))).withColumn(
         "_raw", J.parse_variant(F.col("_t"))
     )
-    kind = J.payload_kind(F.col("_t"), F.col("_raw"))
+    kind, value = J.payload_kind(F.col("_t"), F.col("_raw")), F.col("_raw")
+    if repeated is not None:
+        again = (kind == J.REPEATED_NAME) & J.starts_object(F.col("_t"))
+        value = F.when(again, J.parse_variant(F.to_json(F.from_json("_t", repeated)))).otherwise(value)
+        kind = F.when(again, F.lit(J.OBJECT)).otherwise(kind)
     parsed = F.struct(
         F.col("_t").alias("_text"),
         kind.alias("_kind"),
-        F.when(kind == J.OBJECT, F.col("_raw")).alias("_v"),
+        F.when(kind == J.OBJECT, value).alias("_v"),
     )
     return staged.select(*records.columns, F.inline(F.array(parsed)))

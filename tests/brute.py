@@ -43,6 +43,15 @@ def obj(value: bytes | None):
     return json.loads(bytes(value).decode("utf-8")) if kind(value) == "object" else None
 
 
+def frame(value: bytes | None):
+    """A feed frame, in which field names may repeat; the last of them counts."""
+    return json.loads(bytes(value).decode("utf-8")) if kind(value) in ("object", "repeated_name") else None
+
+
+def frame_kind(value: bytes | None) -> str:
+    return "object" if frame(value) is not None else kind(value)
+
+
 def record_status(value: bytes | None):
     """(status, id, name) of an entity record."""
     k = kind(value)

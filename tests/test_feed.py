@@ -8,7 +8,8 @@ import pytest
 
 from marketlake.operators import feed as feed_ops
 from marketlake.plans import feed
-from tests.brute import kind, obj
+from tests.brute import frame as obj
+from tests.brute import frame_kind as kind
 
 
 @pytest.fixture(scope="module")
