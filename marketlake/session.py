@@ -2,9 +2,9 @@
 
 On a cluster the shared folder comes from the session: ``spark.marketlake.outputDir``
 if it is set, else the checkpoint directory (``spark.checkpoint.dir`` or
-``SparkContext.setCheckpointDir``). Only when neither is set, as in a local
-test session, a fresh local folder is made and registered as the checkpoint
-directory.
+``SparkContext.setCheckpointDir``). When neither is set, a session in local mode
+gets a fresh local folder, registered as the checkpoint directory; on a cluster
+that is an error.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
     local = tempfile.mkdtemp(prefix="marketlake-checkpoints-")
     sc.setCheckpointDir(local)
     return local
