@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators import ticks
+
 DEFAULT_START = "2020-01-01"
 CONFIDENCE = 0.95
 HORIZON_DAYS = 10
@@ -389,13 +391,7 @@ def _ewma_group(decay: float):
     # not import this package.
     def compute(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("dt")
-        x2 = pdf["pct"].to_numpy(dtype="float64") ** 2
-        v = np.empty_like(x2)
-        acc = 0.0
-        for i, sq in enumerate(x2):
-            acc = sq if i == 0 else decay * acc + (1 - decay) * sq
-            v[i] = acc
-        vol = np.sqrt(v)
+        vol = np.sqrt(pdf["pct"].pow(2).ewm(alpha=1 - decay, adjust=False).mean().to_numpy())
         return pd.DataFrame(
             {"portfolio_id": pdf["portfolio_id"].to_numpy(), "dt": pdf["dt"].to_numpy(), "vol_pct": vol, "var_1d_pct": -Z_95 * vol}
         )
@@ -416,6 +412,94 @@ def ewma_volatility(daily: DataFrame) -> DataFrame:
     )
 
 
+# A return this much below a VaR, in percent, counts as below it; less is rounding.
+VAR_TOLERANCE = 1e-9
+
+
+def _forecast_group(window: int, decay: float):
+    # Nested, so it is shipped to the Python workers by value.
+    def compute(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("dt").reset_index(drop=True)
+        x = pdf["pct"].to_numpy(dtype="float64")
+        if len(x) <= window:
+            return pdf.head(0).assign(historical=0.0, normal=0.0, ewma=0.0)
+        # The values before each tested day. Each window is summed afresh, as a running
+        # sum would carry the rounding of one extreme day through all later ones.
+        before = np.lib.stride_tricks.sliding_window_view(x, window)[:-1]
+        variance = pdf["pct"].pow(2).ewm(alpha=1 - decay, adjust=False).mean().to_numpy()
+        return pd.DataFrame(
+            {
+                "portfolio_id": pdf["portfolio_id"].to_numpy()[window:],
+                "dt": pdf["dt"].to_numpy()[window:],
+                "pct": x[window:],
+                "historical": np.quantile(before, 1 - CONFIDENCE, axis=1),
+                "normal": before.mean(axis=1) - Z_95 * before.std(axis=1, ddof=1),
+                "ewma": -Z_95 * np.sqrt(variance[window - 1 : -1]),
+            }
+        )
+
+    return compute
+
+
+def var_forecasts(daily: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
+    """What three VaR models said on the day before about each portfolio day with at
+    least ``window`` earlier values: the percentile of the last ``window`` values, the
+    normal VaR of the same values, and the exponentially weighted VaR.
+
+    Each portfolio's series, bounded by its calendar, is one pandas batch; the grouping
+    shuffle spreads the portfolios over tasks.
+    """
+    return daily.select("portfolio_id", "dt", "pct").groupBy("portfolio_id").applyInPandas(
+        _forecast_group(window, EWMA_LAMBDA),
+        "portfolio_id BIGINT, dt DATE, pct DOUBLE, historical DOUBLE, normal DOUBLE, ewma DOUBLE",
+    )
+
+
+def compare_forecasts(forecasts: DataFrame) -> DataFrame:
+    """Score the models of :func:`var_forecasts` per portfolio: days tested, exceptions
+    (returns below the forecast) and the mean quantile loss.
+
+    The loss weighs a return above the forecast with 5 % and one below it with 95 % of
+    the distance, so on average the true 5th percentile has the smallest. Unlike the
+    count of exceptions, it tells a forecast that is always too cautious from a good one.
+    """
+    models = F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("var")) for m in ("historical", "normal", "ewma")])
+    scored = forecasts.select("portfolio_id", "pct", F.inline(models))
+    over = F.col("pct") - F.col("var")
+    tail = 1 - CONFIDENCE
+    return scored.groupBy("portfolio_id", "model").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count_if(over < -VAR_TOLERANCE).alias("exceptions"),
+        F.avg(F.when(over >= 0, over * tail).otherwise(-over * CONFIDENCE)).alias("mean_loss"),
+    )
+
+
+def current_risk(daily: DataFrame) -> DataFrame:
+    """Each portfolio's last day beside the historical VaR of the days before it:
+    ``breach`` tells whether it loses more than that, and is null on a first day.
+
+    Both steps group by portfolio, so its daily series, bounded by the calendar, is
+    shuffled once."""
+    last = F.max("dt").over(Window.partitionBy("portfolio_id"))
+    prior = F.col("dt") < F.col("_last")
+    figures = daily.withColumn("_last", last).groupBy("portfolio_id").agg(
+        F.max("dt").alias("dt"),
+        F.max_by("pct", "dt").alias("pct"),
+        F.count_if(prior).alias("n_prior"),
+        F.percentile(F.when(prior, F.col("pct")), 1 - CONFIDENCE).alias("var_1d_pct"),
+    )
+    return figures.withColumn("breach", F.col("pct") < F.col("var_1d_pct") - VAR_TOLERANCE)
+
+
+def basket_risk(closes: DataFrame, holdings: DataFrame) -> DataFrame:
+    """:func:`current_risk` of portfolios priced by daily closes from the feed, with
+    ``as_of``, the time of the latest tick of any of their products."""
+    figures = current_risk(daily_portfolio_pct(ticks.close_prices(closes), holdings))
+    latest = closes.groupBy(F.col("product_id").alias("symbol")).agg(F.max("last_time").alias("last_time"))
+    as_of = holdings.join(latest, "symbol").groupBy("portfolio_id").agg(F.max("last_time").alias("as_of"))
+    return figures.join(as_of, "portfolio_id").select("portfolio_id", "dt", "as_of", "pct", "n_prior", "var_1d_pct", "breach")
+
+
 def wealth_path(daily: DataFrame) -> DataFrame:
     """Add wealth ``_w`` = prod(1 + pct / 100) from a start of 1, and its running
     peak ``_peak`` (the start counts), per portfolio in date order.

@@ -20,6 +20,8 @@ LATEST_COLUMNS = ["product_id", "event_time", "sequence_num"] + feed.NUMBER_FIEL
 # The latest tick with the positions that complete its order, for merges.
 LATEST_ORDERED_COLUMNS = LATEST_COLUMNS + ["event_index", "ticker_index"]
 CLOSE_COLUMNS = ["product_id", "dt", "close", "ticks", "last_time"]
+# Which close of a day is the later one: the order of ticks.
+CLOSE_ORDER = ["last_time", "sequence_num", "event_index", "ticker_index"]
 
 
 def latest_ticker(ticks: DataFrame) -> DataFrame:
@@ -105,3 +107,8 @@ def daily_product_activity(ticks: DataFrame) -> DataFrame:
         F.min("sequence_num").alias("min_sequence_num"),
         F.max("sequence_num").alias("max_sequence_num"),
     )
+
+
+def close_prices(closes: DataFrame) -> DataFrame:
+    """Daily closes in the shape of a price history, as the risk operators read it."""
+    return closes.select(F.col("product_id").alias("symbol"), "dt", F.col("close").cast("double").alias("adj_close"))

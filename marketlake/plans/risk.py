@@ -154,3 +154,9 @@ def stressed_var(spark: SparkSession, base_dir: str) -> DataFrame:
     """Worst trailing-year VaR of each portfolio and when it occurred, beside
     the latest one."""
     return risk.stressed_var(_daily(spark, base_dir))
+
+
+def risk_forecast_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well historical, normal and exponentially weighted VaR forecast each
+    portfolio's next day: days tested, exceptions and mean quantile loss per model."""
+    return risk.compare_forecasts(risk.var_forecasts(_daily(spark, base_dir)))

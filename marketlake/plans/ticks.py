@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators import feed, risk, ticks
 from marketlake.session import new_location
@@ -45,8 +44,7 @@ def daily_close_from_ticks(spark: SparkSession, base_dir: str, table: str | None
     a re-run replaces a day only with a later close, by the full order of ticks."""
     closes = ticks.daily_closes(_payload_ticks(spark, base_dir))
     path = table or new_location(spark, "daily_closes")
-    order = ["last_time", "sequence_num", "event_index", "ticker_index"]
-    merged = tables.merge_by_key(spark, path, closes, keys=["product_id", "dt"], order=order, largest=["ticks"])
+    merged = tables.merge_by_key(spark, path, closes, keys=["product_id", "dt"], order=ticks.CLOSE_ORDER, largest=["ticks"])
     return merged.select(*ticks.CLOSE_COLUMNS)
 
 
@@ -58,10 +56,7 @@ def tick_price_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame
 def tick_basket_var(spark: SparkSession, base_dir: str) -> DataFrame:
     """Historical VaR of portfolios holding feed products, priced by daily
     closes built from the feed."""
-    closes = ticks.daily_closes(_payload_ticks(spark, base_dir))
-    clean = closes.select(
-        F.col("product_id").alias("symbol"), "dt", F.col("close").cast("double").alias("adj_close")
-    )
+    clean = ticks.close_prices(ticks.daily_closes(_payload_ticks(spark, base_dir)))
     holdings = risk.clean_holdings(tables.read_table(spark, base_dir, "portfolio_weights"))
     daily = risk.daily_portfolio_pct(clean, holdings)
     return risk.historical_var(daily)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.functions import json as J
 from marketlake.functions import text as TX
-from marketlake.operators import feed, frames
+from marketlake.operators import feed, frames, risk, ticks
 from marketlake.session import new_location
 from marketlake.sources import files, tables, topic
 from marketlake.streaming.copies import drop_copies
@@ -38,6 +38,10 @@ ROLE_EVENT_SCHEMA = T.StructType(
     ]
 )
 
+# Table of the live risk monitor.
+BASKET_RISK_SCHEMA = "portfolio_id long, dt date, as_of timestamp, pct double, n_prior long, var_1d_pct double, breach boolean"
+
+
 def run(query: StreamingQuery, timeout: float | None = None) -> StreamingQuery:
     """Wait for a query to finish, or stop it after ``timeout`` seconds."""
     if timeout is None:
@@ -116,7 +120,7 @@ def _new_version_each_batch(path: str):
     return write
 
 
-def _newest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _newest(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The last complete result in a table of versions; empty before the first one."""
     stored = tables.read_merge_table(spark, path)
     return spark.createDataFrame([], schema) if stored is None else stored
@@ -236,6 +240,68 @@ def feed_bridge(
     return target
 
 
+def live_basket_risk(
+    spark: SparkSession,
+    source: str,
+    weights: DataFrame,
+    closes: str | None = None,
+    table: str | None = None,
+    checkpoint: str | None = None,
+    fmt: str = "parquet",
+    trigger: Mapping[str, object] | None = None,
+    timeout: float | None = None,
+    topic_name: str | None = None,
+    options: Mapping[str, str] | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """Live risk monitor: revalue portfolios of feed products as ticks arrive and flag
+    those that lose more today than their Value at Risk; returns the risk table.
+
+    Each micro-batch merges its ticks into a table of daily closes (``closes``), where
+    the latest tick of a day wins, and revalues the portfolios that hold one of its
+    products from all their closes. So a late tick corrects the day it belongs to, and
+    neither copies, the order of arrival nor a micro-batch tried again after a failure
+    change the result. Pass ``closes``, ``table`` and ``checkpoint`` again to resume.
+    """
+    closes = closes or new_location(spark, "live_closes")
+    table = table or new_location(spark, "live_risk")
+    checkpoint = checkpoint or new_location(spark, "live_risk_checkpoint")
+    holdings = risk.clean_holdings(weights)
+    written: dict[str, list[str]] = {closes: [], table: []}
+
+    def keep_two(path: str, version: str) -> None:
+        # Only versions of this run go; a reader may still be in the one before.
+        written[path].append(version)
+        if len(written[path]) > 2:
+            tables.drop_folder(spark, written[path].pop(0))
+
+    def refresh(batch: DataFrame, _batch_id: int) -> None:
+        session = batch.sparkSession
+        parsed = new_location(session, "arrived_closes")
+        arrived = tables.write_table(ticks.daily_closes(feed.payload_ticks(batch)), parsed)
+        if not arrived.isEmpty():
+            revalue(session, arrived)
+        tables.drop_folder(session, parsed)
+
+    def revalue(session: SparkSession, arrived: DataFrame) -> None:
+        version = tables.next_version(session, closes)
+        merged = tables.merge_by_key(session, closes, arrived, keys=["product_id", "dt"], order=ticks.CLOSE_ORDER, largest=["ticks"])
+        keep_two(closes, version)
+        moved = holdings.join(arrived.select(F.col("product_id").alias("symbol")).distinct(), "symbol", "left_semi")
+        touched = moved.select("portfolio_id").distinct()
+        figures = risk.basket_risk(merged, holdings.join(touched, "portfolio_id", "left_semi"))
+        stored = tables.read_merge_table(session, table)
+        if stored is not None:
+            figures = figures.unionByName(stored.join(touched, "portfolio_id", "left_anti"))
+        version = tables.next_version(session, table)
+        tables.write_version(session, table, figures)
+        keep_two(table, version)
+
+    records = topic.stream_topic(spark, source, fmt=fmt, topic=topic_name, options=options, limit=limit)
+    run(_start(spark, _writer(records, "append", checkpoint, trigger).foreachBatch(refresh)), timeout)
+    return _newest(spark, table, BASKET_RISK_SCHEMA)
+
+
 def product_hourly_counts(
     spark: SparkSession,
     source: str,

@@ -24,6 +24,7 @@ JOBS = {
     "price_coverage": risk.price_coverage,
     "holdings_check": risk.holdings_check,
     "portfolio_var_contributions": risk.portfolio_var_contributions,
+    "risk_forecast_comparison": risk.risk_forecast_comparison,
     "role_events_preview": streams.role_events_preview,
     "word_count_stream": streams.word_count_stream,
 }
@@ -175,3 +176,20 @@ def test_stressed_var_is_the_worst_rolling_var(spark, sf01):
         assert (got[p].stressed_dt, got[p].stressed_var_1d_pct) == worst
         assert got[p].current_var_1d_pct == max(values)[1]
         assert abs(got[p].stressed_var_10d_pct - worst[1] * 10 ** 0.5) < 1e-9
+
+
+def test_forecast_scores_by_hand(spark):
+    from marketlake.operators import risk as R
+
+    # Windows of two values: day 3 is forecast from -1 and 1, day 4 from 1 and -3.
+    daily = spark.createDataFrame(
+        [(1, "2024-01-01", -1.0), (1, "2024-01-02", 1.0), (1, "2024-01-03", -3.0), (1, "2024-01-04", 0.0), (2, "2024-01-01", 5.0)],
+        "portfolio_id long, day string, pct double").selectExpr("portfolio_id", "to_date(day) AS dt", "pct")
+    got = {r.model: r for r in R.compare_forecasts(R.var_forecasts(daily, window=2)).collect()}
+    assert {(r.portfolio_id, r.days, r.exceptions) for r in got.values()} == {(1, 2, 1)}
+    # Percentiles -0.9 and -2.8: losses 0.95 * 2.1 and 0.05 * 2.8.
+    assert abs(got["historical"].mean_loss - (0.95 * 2.1 + 0.05 * 2.8) / 2) < 1e-12
+    z, root = 1.6448536269514722, 2 ** 0.5
+    assert abs(got["normal"].mean_loss - (0.95 * (3 - z * root) + 0.05 * (1 + z * 2 * root)) / 2) < 1e-12
+    # Variances 1 and 0.94 + 0.06 * 9.
+    assert abs(got["ewma"].mean_loss - (0.95 * (3 - z) + 0.05 * z * 1.48 ** 0.5) / 2) < 1e-12
