@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,24 +13,9 @@ def first_distinct(df: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
     """The first ``n`` rows by ``keys`` (ascending), one row per key, for tables
     where rows repeating a key are copies.
 
-    No shuffle of the table: each partition is sorted locally and keeps its
-    first ``n`` distinct keys (any of the global first ``n`` is among its own
-    partition's first ``n``), and only those candidates are merged and ordered.
+    Only the keys of the table are shuffled, to make them distinct; the rows of the
+    first ``n`` keys are then picked with a broadcast of those ``n`` keys.
     """
-    keys = list(keys)
-    schema = df.schema
-
-    def first_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: set = set()
-        for batch in batches:
-            batch = batch.drop_duplicates(subset=keys)
-            fresh = [tuple(k) not in seen for k in batch[keys].itertuples(index=False)]
-            batch = batch[fresh].head(n - len(seen))
-            seen.update(tuple(k) for k in batch[keys].itertuples(index=False))
-            yield batch
-            if len(seen) >= n:
-                return
-
-    candidates = df.sortWithinPartitions(*keys).mapInPandas(first_keys, schema)
-    ordered = candidates.dropDuplicates(keys).orderBy(*[F.col(k).asc() for k in keys])
-    return ordered.limit(n)
+    first = df.select(*keys).distinct().orderBy(*keys).limit(n).toDF(*[f"_first_{k}" for k in keys])
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_first_{k}")) for k in keys])
+    return df.join(F.broadcast(first), same, "left_semi").dropDuplicates(list(keys)).orderBy(*keys)

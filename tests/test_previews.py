@@ -22,3 +22,10 @@ def test_first_distinct_with_copies_across_partitions(spark):
 def test_first_distinct_fewer_rows_than_asked(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2)], "file string, line int").repartition(3)
     assert [tuple(r) for r in first_distinct(df, ["file", "line"], 20).collect()] == [("a", 1), ("b", 2)]
+
+
+def test_first_distinct_null_keys_and_no_python(spark):
+    df = spark.createDataFrame([("b", 2), (None, 1), (None, 1), ("a", None)], "file string, line int")
+    first = first_distinct(df, ["file", "line"], 2)
+    assert [tuple(r) for r in first.collect()] == [(None, 1), ("a", None)]
+    assert "InPandas" not in first._jdf.queryExecution().toString()
