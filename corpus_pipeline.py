@@ -58,7 +58,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Token ids of the prepared corpus: doc_id, n_tokens, ids."""
+    """Token ids of the prepared corpus: doc_id, n_tokens, ids.
+
+    A null text counts as an empty one. Of rows that repeat a doc_id one stays, and rows
+    without a doc_id all stay unless their text is poor or toxic. Further columns are
+    carried up to the last stage. An empty table gives an empty result."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), new_location(spark, f"corpus/{name}"))
