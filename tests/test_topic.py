@@ -2,6 +2,7 @@
 in one partition, and literal tables."""
 
 from marketlake.sources import files, topic
+from marketlake.streaming import jobs
 
 # Made-up names covering accents, CJK, emoji, spaces and quotes.
 VALUES = [(1, "Zoë Umber"), (2, "김서윤"), (3, " padded "), (4, "emoji 📈"), (5, 'quote " and \\ slash'), (6, "")]
@@ -28,3 +29,16 @@ def test_landed_topic_keeps_keys_together(spark, tmp_path):
         if r.key is not None:
             parts.setdefault(bytes(r.key), set()).add(r.partition)
     assert all(len(p) == 1 for p in parts.values())
+
+
+def test_streams_read_a_folder_named_like_a_file(spark, tmp_path):
+    folder = str(tmp_path / "feed.parquet")
+    # Made-up frames for this test.
+    frames = [(str(i), f'{{"sequence_num": {i}}}') for i in range(20)]
+    records = topic.encode_records(spark.createDataFrame(frames, "k STRING, v STRING"), "k", "v")
+    topic.write_topic(records, folder, topic="feed")
+    bridged = topic.replay_topic(spark, jobs.feed_bridge(spark, folder))
+    assert sorted(int(r.key) for r in bridged.collect()) == list(range(20))
+    lines = str(tmp_path / "lines.parquet")
+    spark.createDataFrame([("a b",), ("a",)], "value STRING").write.parquet(lines)
+    assert {(r.word, r["count"]) for r in jobs.word_count(spark, lines, fmt="parquet").collect()} == {("a", 2), ("b", 1)}
