@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions import json as J
+from marketlake.operators.payloads import parse_payloads
 from tests.brute import kind
 
 # Made-up payloads covering valid objects and the ways a payload goes wrong.
@@ -70,3 +71,22 @@ def test_close_numbers_keep_their_own_digits(spark):
     df = spark.createDataFrame([(text,)], "t string").withColumn("v", J.parse_variant(F.col("t")))
     row = df.select(*[J.field_text(F.col("t"), F.col("v"), f"$.a[{i}].price", "price") for i in range(3)]).first()
     assert tuple(row) == ("0.123456789012345671", "0.123456789012345679", "1.50")
+
+
+def test_a_payload_is_checked_once_and_its_end_is_proved(spark):
+    mark = J._END_MARK
+    # Made-up payloads; most try to pass for one object that ends with the text.
+    cases = [
+        (' {"a": 1} ', J.OBJECT), ("[1]", J.NOT_OBJECT), ('{"a": 1} x', J.NOT_JSON), ('{"a": 1}, 2', J.NOT_JSON),
+        ('{"a": 1}] [', J.NOT_JSON), (f'{{"a": 1}},{mark}] x', J.NOT_JSON), (f'{{"a": {mark}}}', J.OBJECT),
+        (f'{{"a": 1}},"{mark[:-1]}\\u0033"] x', J.NOT_JSON), ('{"a": 1, "a": 2}', J.REPEATED_NAME), ("", J.EMPTY), (None, J.EMPTY),
+    ]
+    records = spark.createDataFrame([(i, None if t is None else t.encode()) for i, (t, _) in enumerate(cases)], "i INT, value BINARY")
+    parsed = parse_payloads(records)
+    rows = {r.i: r for r in parsed.select("i", "_kind", F.to_json("_v").alias("v")).collect()}
+    assert [rows[i]._kind for i in range(len(cases))] == [k for _, k in cases]
+    assert [rows[i].v for i in (0, 6)] == ['{"a":1}', f'{{"a":{mark}}}']
+    assert all((r.v is not None) == (r._kind == J.OBJECT) for r in rows.values())
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    generator = next(line for line in plan.splitlines() if "Generate inline" in line)
+    assert "regexp_replace" not in generator
