@@ -18,6 +18,8 @@ from marketlake.operators.payloads import parse_payloads
 TRADE_COLUMNS = ["product_id", "trade_id", "trade_time", "price", "size", "side"]
 # Where a print arrived; the first one of a trade counts.
 ARRIVAL = ["broker_time", "partition", "offset", "event_index", "trade_index"]
+# What with_last_ticker reads of a tick.
+TICK_COLUMNS = ["product_id", "event_time", "sequence_num", "event_index", "ticker_index", "price"]
 LARGEST = 10**12
 # Length of a time range, and traded value of a volume bar.
 RANGE_SECONDS, BAR_VALUE = 600, 10_000

@@ -35,8 +35,12 @@ def trade_volume_bars(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trades_with_last_ticker(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every trade beside the ticker price last seen before it. Copies of a tick tie
-    with it, so frames are not made distinct."""
+    """Every trade beside the ticker price last seen before it.
+
+    The ticks are read more than once to match them, so they are stored first. Parsing
+    follows the shuffle that makes payloads distinct, which spreads it over tasks however
+    few files hold the frames."""
     frames = topic.replay_topic(spark, tables.table_path(base_dir, "feed_frames"))
-    ticks = feed.explode_tickers(feed.parse_frames(frames))
-    return trades.with_last_ticker(trade_prints(spark, base_dir), ticks)
+    ticks = feed.priced_ticks(feed.payload_ticks(frames)).select(*trades.TICK_COLUMNS)
+    stored = tables.write_table(ticks, new_location(spark, "priced_ticks"))
+    return trades.with_last_ticker(trade_prints(spark, base_dir), stored)
