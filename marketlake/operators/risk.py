@@ -16,8 +16,8 @@ so that every portfolio is computed in the same job. Conventions:
 Filling forward on a portfolio's calendar never changes a symbol's returns on
 its own price days, and every other calendar day contributes zero. So the daily
 portfolio pct is computed from per-symbol returns, once per symbol, joined to the
-holdings: no (portfolio x symbol x day) grid is built for the risk figures. The
-grid is built only where it is the output (:func:`asset_returns`).
+holdings: no (portfolio x symbol x day) grid is shuffled. It is built only where it
+is the output (:func:`asset_returns`), from arrays that are already in place.
 """
 
 from __future__ import annotations
@@ -128,24 +128,35 @@ def symbol_returns(clean: DataFrame) -> DataFrame:
     return clean.select("symbol", "dt", "adj_close", ret.alias("ret"))
 
 
+def _packed(series: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """One row per key with arrays of the days and of the values on them."""
+    rows = series.groupBy(*keys).agg(F.collect_list(F.struct("dt", *values)).alias("_rows"))
+    return rows.select(*keys, *[F.col(f"_rows.{c}").alias(c) for c in ("dt", *values)])
+
+
+def _unpacked(packed: DataFrame, values: list[str]) -> DataFrame:
+    """The rows of :func:`_packed` again, with all other columns."""
+    others = [c for c in packed.columns if c not in ("dt", *values)]
+    placed = packed.select(*others, *values, F.posexplode("dt").alias("_at", "dt"))
+    return placed.select(*others, "dt", *[F.get(c, F.col("_at")).alias(c) for c in values])
+
+
 def daily_portfolio_pct(
     clean: DataFrame, holdings: DataFrame, empty_day_as_zero: bool = True
 ) -> DataFrame:
     """Daily portfolio pct for every portfolio with a priced holding.
 
-    Per-symbol returns are joined to the holdings on symbol and summed per
-    (portfolio, day). The join is a shuffle join that adaptive execution splits
-    when one symbol is held by a large share of portfolios; the aggregation is
-    partial, so it reduces before its shuffle.
+    Each symbol's returns are packed into one row before they are joined to the
+    holdings. So a holding is shuffled to its portfolio as a pair of arrays, not as a
+    row per day, and later steps by portfolio need no shuffle of their own.
 
     A day on which no holding has a return (the first day, for one) counts as
     0%. With ``empty_day_as_zero=False`` such days are left out instead.
     """
-    rets = symbol_returns(clean)
-    terms = holdings.join(rets, "symbol").select(
-        "portfolio_id", "dt", (F.col("weight") * F.col("ret")).alias("wr")
-    )
-    total = F.sum("wr")
+    packed = _packed(symbol_returns(clean), ["symbol"], ["ret"])
+    held = holdings.join(packed, "symbol").select("portfolio_id", "weight", "dt", "ret").repartition("portfolio_id")
+    terms = _unpacked(held, ["ret"])
+    total = F.sum(F.col("weight") * F.col("ret"))
     if empty_day_as_zero:
         total = F.coalesce(total, F.lit(0.0))
     daily = terms.groupBy("portfolio_id", "dt").agg((total * 100).alias("pct"))
@@ -217,15 +228,6 @@ def historical_var(daily: DataFrame, key: str = "portfolio_id", value: str = "pc
     ).select(key, "n_obs", "var_1d_pct", scale_horizon(F.col("var_1d_pct")).alias("var_10d_pct"))
 
 
-def holding_terms(clean: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Each holding's daily contribution in percent, 100 x weight x return, on
-    the days its symbol has a price row (the only days it can be non-zero)."""
-    rets = symbol_returns(clean)
-    return holdings.join(rets, "symbol").select(
-        "portfolio_id", "symbol", "dt", (F.col("weight") * F.col("ret") * 100).alias("term_pct")
-    )
-
-
 def var_contributions(clean: DataFrame, holdings: DataFrame) -> DataFrame:
     """Split each portfolio's historical 1-day VaR over its holdings.
 
@@ -236,14 +238,10 @@ def var_contributions(clean: DataFrame, holdings: DataFrame) -> DataFrame:
     Holdings with no return on those days contribute 0.
 
     The ranking is a window over each portfolio's daily series (bounded by its
-    calendar); the two VaR days per portfolio are then joined back to the
-    holding terms. That side is derived, so its size is known only once it is
-    computed: adaptive execution measures it and broadcasts it when it is small.
+    calendar); the returns of its holdings are then looked up on its two VaR days
+    alone.
     """
-    terms = holding_terms(clean, holdings)
-    daily = terms.groupBy("portfolio_id", "dt").agg(
-        F.coalesce(F.sum("term_pct"), F.lit(0.0)).alias("pct")
-    )
+    daily = daily_portfolio_pct(clean, holdings)
     w = Window.partitionBy("portfolio_id").orderBy("pct", "dt")
     ranked = daily.select(
         "portfolio_id",
@@ -260,9 +258,9 @@ def var_contributions(clean: DataFrame, holdings: DataFrame) -> DataFrame:
     var_days = ranked.select("portfolio_id", "dt", weight.alias("_w")).where(
         F.col("_w").isNotNull() & (F.col("_w") != 0)
     )
-    parts = terms.join(var_days, ["portfolio_id", "dt"]).groupBy(
-        "portfolio_id", "symbol"
-    ).agg(F.sum(F.col("_w") * F.coalesce("term_pct", F.lit(0.0))).alias("contribution_1d_pct"))
+    terms = holdings.join(var_days, "portfolio_id").join(symbol_returns(clean), ["symbol", "dt"])
+    term = F.coalesce(F.col("weight") * F.col("ret") * 100, F.lit(0.0))
+    parts = terms.groupBy("portfolio_id", "symbol").agg(F.sum(F.col("_w") * term).alias("contribution_1d_pct"))
     priced = holdings.join(clean.select("symbol").distinct(), "symbol", "left_semi")
     out = priced.join(parts, ["portfolio_id", "symbol"], "left").select(
         "portfolio_id",
@@ -284,8 +282,10 @@ def approx_var(daily: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def expected_shortfall(daily: DataFrame) -> DataFrame:
     """Mean daily pct on days at or below the historical VaR."""
-    var = historical_var(daily).select("portfolio_id", "n_obs", "var_1d_pct")
-    tail = daily.join(var, "portfolio_id").groupBy("portfolio_id", "n_obs", "var_1d_pct").agg(
+    own = Window.partitionBy("portfolio_id")
+    var = F.percentile("pct", 1 - CONFIDENCE).over(own)
+    known = drop_missing(daily, "pct").select("*", F.count("pct").over(own).alias("n_obs"), var.alias("var_1d_pct"))
+    tail = known.groupBy("portfolio_id", "n_obs", "var_1d_pct").agg(
         F.count_if(F.col("pct") <= F.col("var_1d_pct")).alias("n_tail"),
         F.avg(F.when(F.col("pct") <= F.col("var_1d_pct"), F.col("pct"))).alias("es_1d_pct"),
     )
@@ -324,6 +324,7 @@ def _rolling_var_group(window: int):
         pdf = pdf.sort_values("dt")
         q = pdf["pct"].rolling(window, min_periods=window).quantile(1 - CONFIDENCE, interpolation="linear")
         out = pd.DataFrame({"portfolio_id": pdf["portfolio_id"].to_numpy(), "dt": pdf["dt"].to_numpy(), "var_1d_pct": q.to_numpy()})
+        out["next_dt"], out["next_pct"] = pdf["dt"].shift(-1).to_numpy(), pdf["pct"].shift(-1).to_numpy()
         out = out[out["var_1d_pct"].notna()]
         out["var_10d_pct"] = out["var_1d_pct"] * math.sqrt(HORIZON_DAYS)
         return out
@@ -340,8 +341,14 @@ def rolling_var(daily: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     bounded by its calendar, so it is processed as one pandas batch, and the
     portfolios are spread over tasks by the grouping shuffle.
     """
+    return _rolling_var_and_next(daily, window).select("portfolio_id", "dt", "var_1d_pct", "var_10d_pct")
+
+
+def _rolling_var_and_next(daily: DataFrame, window: int) -> DataFrame:
+    """The rolling VaR beside the following day and its return."""
     return daily.select("portfolio_id", "dt", "pct").groupBy("portfolio_id").applyInPandas(
-        _rolling_var_group(window), "portfolio_id BIGINT, dt DATE, var_1d_pct DOUBLE, var_10d_pct DOUBLE"
+        _rolling_var_group(window),
+        "portfolio_id BIGINT, dt DATE, var_1d_pct DOUBLE, var_10d_pct DOUBLE, next_dt DATE, next_pct DOUBLE",
     )
 
 
@@ -351,18 +358,13 @@ def var_backtest(daily: DataFrame, window: int = ROLLING_WINDOW) -> DataFrame:
     below that VaR. Per portfolio: days tested, exceptions and their rate (near
     5 % for a well-calibrated model).
 
-    The previous day comes from a window over each portfolio's calendar, and the
-    test is an equi-join with the rolling VaR on (portfolio, previous day).
+    The pass over a portfolio's series that finds its rolling VaR also gives the day
+    after, so the series is computed once.
     """
-    w = Window.partitionBy("portfolio_id").orderBy("dt")
-    with_prev = daily.select("portfolio_id", "dt", "pct", F.lag("dt").over(w).alias("_prev"))
-    prior = rolling_var(daily, window).select(
-        "portfolio_id", F.col("dt").alias("_prev"), F.col("var_1d_pct").alias("_var")
-    )
-    tested = with_prev.join(prior, ["portfolio_id", "_prev"])
+    tested = _rolling_var_and_next(daily, window).where(F.col("next_dt").isNotNull())
     stats = tested.groupBy("portfolio_id").agg(
         F.count(F.lit(1)).alias("days_tested"),
-        F.count_if(F.col("pct") < F.col("_var")).alias("exceptions"),
+        F.count_if(F.col("next_pct") < F.col("var_1d_pct")).alias("exceptions"),
     )
     return stats.withColumn("exception_rate", F.col("exceptions") / F.col("days_tested"))
 

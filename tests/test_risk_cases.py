@@ -1,6 +1,7 @@
 """Small hand-computed risk cases, invariances and plan checks."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,27 @@ def test_var_of_event_prices(spark, data_dir, scale):
         assert var.n_obs == 30
         assert round(var.var_1d_pct, 6) == one_day
         assert round(var.var_10d_pct, 6) == ten_day
+
+
+def exchanges(df):
+    """What the columns are by which a plan shuffles its rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    found = re.findall(r"hashpartitioning\(([^)]*?), \d+\)", plan)
+    return {tuple(re.sub(r"#\w+", "", c) for c in cols.split(", ")) for cols in found}
+
+
+def price_rows(spark):
+    # Made-up prices; B has no row on the second day, A no close on the third.
+    days = [dt.date(2024, 1, d) for d in (2, 3, 4, 5)]
+    rows = [("A", days[0], 1.0), ("A", days[1], 2.0), ("A", days[2], None), ("A", days[3], 3.0), ("B", days[0], 4.0), ("B", days[2], 2.0), ("C", days[1], 5.0)]
+    clean = spark.createDataFrame(rows, "symbol STRING, dt DATE, adj_close DOUBLE")
+    return clean, spark.createDataFrame([(1, "A", 0.5), (1, "B", 0.5), (2, "B", 1.0)], "portfolio_id BIGINT, symbol STRING, weight DOUBLE")
+
+
+def test_returns_reach_their_portfolio_packed(spark):
+    daily = R.daily_portfolio_pct(*price_rows(spark))
+    assert {(r.portfolio_id, r.dt.day): r.pct for r in daily.collect()} == {
+        (1, 2): 0.0, (1, 3): 50.0, (1, 4): -25.0, (1, 5): 25.0, (2, 2): 0.0, (2, 4): -50.0,
+    }
+    assert ("portfolio_id", "dt") not in exchanges(daily)
+    assert R.var_backtest(daily, 2)._jdf.queryExecution().optimizedPlan().toString().count("posexplode") == 1
