@@ -174,21 +174,46 @@ def to_wide(series: DataFrame, value: str, symbols: list[str], key: str = "dt")
     return series.groupBy(key).pivot("symbol", symbols).agg(F.first(value, ignorenulls=True))
 
 
+# Days in a span: a portfolio's calendar has one bit per day, in one number per span.
+SPAN_DAYS = 64
+_SPAN = f"floor(unix_date(dt) / {SPAN_DAYS})"
+_DAY = f"CAST(pmod(unix_date(dt), {SPAN_DAYS}) AS INT)"
+
+
+def filled_returns(clean: DataFrame) -> DataFrame:
+    """Each symbol's forward-filled price and its return on every day on which any
+    symbol has a price row.
+
+    They hold for every portfolio. Its calendar has all days of its symbols, so between
+    two calendar days a price moves only on the later one; on other days both are equal."""
+    days = clean.select("dt").distinct()
+    grid = clean.select("symbol").distinct().crossJoin(F.broadcast(days)).join(clean, ["symbol", "dt"], "left")
+    w = Window.partitionBy("symbol").orderBy("dt")
+    price = F.last("adj_close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    filled = grid.select("symbol", "dt", price.alias("price"))
+    prev = F.lag("price").over(w)
+    ret = F.when(F.col("price").isNotNull() & prev.isNotNull() & (prev != 0), F.col("price") / prev - 1)
+    return filled.select("symbol", "dt", "price", ret.alias("ret"))
+
+
+def packed_asset_returns(clean: DataFrame, holdings: DataFrame) -> DataFrame:
+    """:func:`asset_returns` with the days of a span in arrays, and the calendar's days
+    among them as bits (``calendar``), so that little is shuffled."""
+    own = clean.groupBy("symbol", F.expr(_SPAN).alias("span")).agg(F.bit_or(F.expr(f"shiftleft(1L, {_DAY})")).alias("days"))
+    calendar = holdings.join(own, "symbol").groupBy("portfolio_id", "span").agg(F.bit_or("days").alias("calendar"))
+    series = _packed(filled_returns(clean).withColumn("span", F.expr(_SPAN)), ["symbol", "span"], ["price", "ret"])
+    return holdings.join(calendar, "portfolio_id").join(series, ["symbol", "span"])
+
+
+def unpack_asset_returns(packed: DataFrame) -> DataFrame:
+    rows = _unpacked(packed, ["price", "ret"]).where(F.expr(f"getbit(calendar, {_DAY}) = 1"))
+    return rows.select("portfolio_id", "symbol", "dt", "weight", "price", "ret")
+
+
 def asset_returns(clean: DataFrame, holdings: DataFrame) -> DataFrame:
     """One row per portfolio, held symbol with prices, and calendar day: the
     forward-filled price and the return from the previous calendar day."""
-    priced = holdings.join(clean.select("symbol").distinct(), "symbol", "left_semi")
-    calendar = priced.join(clean.select("symbol", "dt"), "symbol").select("portfolio_id", "dt").distinct()
-    grid = calendar.join(priced.select("portfolio_id", "symbol", "weight"), "portfolio_id")
-    filled = grid.join(clean, ["symbol", "dt"], "left")
-    w = Window.partitionBy("portfolio_id", "symbol").orderBy("dt")
-    price = F.last("adj_close", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    with_price = filled.withColumn("price", price)
-    prev = F.lag("price").over(w)
-    ret = F.when(
-        F.col("price").isNotNull() & prev.isNotNull() & (prev != 0), F.col("price") / prev - 1
-    )
-    return with_price.select("portfolio_id", "symbol", "dt", "weight", "price", ret.alias("ret"))
+    return unpack_asset_returns(packed_asset_returns(clean, holdings))
 
 
 def weighted_returns(asset_rets: DataFrame) -> DataFrame:

@@ -88,7 +88,9 @@ def portfolio_returns(spark: SparkSession, base_dir: str) -> DataFrame:
 def chart_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per portfolio and day: symbol prices and returns beside the portfolio return."""
     clean, holdings = _inputs(spark, base_dir)
-    return risk.chart_series(risk.asset_returns(clean, holdings))
+    # Each portfolio is brought together while its days are still packed.
+    packed = risk.packed_asset_returns(clean, holdings).repartition("portfolio_id")
+    return risk.chart_series(risk.unpack_asset_returns(packed))
 
 
 def portfolio_var(spark: SparkSession, base_dir: str) -> DataFrame:

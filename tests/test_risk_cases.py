@@ -141,3 +141,13 @@ def test_returns_reach_their_portfolio_packed(spark):
     }
     assert ("portfolio_id", "dt") not in exchanges(daily)
     assert R.var_backtest(daily, 2)._jdf.queryExecution().optimizedPlan().toString().count("posexplode") == 1
+
+
+def test_asset_returns_are_not_shuffled_by_day(spark):
+    grid = R.asset_returns(*price_rows(spark))
+    assert {(r.portfolio_id, r.symbol, r.dt.day): (r.price, r.ret) for r in grid.collect()} == {
+        (1, "A", 2): (1.0, None), (1, "A", 3): (2.0, 1.0), (1, "A", 4): (2.0, 0.0), (1, "A", 5): (3.0, 0.5),
+        (1, "B", 2): (4.0, None), (1, "B", 3): (4.0, 0.0), (1, "B", 4): (2.0, -0.5), (1, "B", 5): (2.0, 0.0),
+        (2, "B", 2): (4.0, None), (2, "B", 4): (2.0, -0.5),
+    }
+    assert ("portfolio_id", "symbol") not in exchanges(grid)
