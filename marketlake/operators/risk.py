@@ -228,12 +228,12 @@ def weighted_returns(asset_rets: DataFrame) -> DataFrame:
 
 def chart_series(asset_rets: DataFrame) -> DataFrame:
     """Per portfolio and day: symbol -> price and symbol -> return maps (nulls
-    left out) beside the portfolio pct."""
+    left out, symbols in order) beside the portfolio pct."""
     entry_price = F.when(F.col("price").isNotNull(), F.struct("symbol", "price"))
     entry_ret = F.when(F.col("ret").isNotNull(), F.struct("symbol", "ret"))
     return asset_rets.groupBy("portfolio_id", "dt").agg(
-        F.map_from_entries(F.collect_list(entry_price)).alias("prices"),
-        F.map_from_entries(F.collect_list(entry_ret)).alias("returns"),
+        F.map_from_entries(F.sort_array(F.collect_list(entry_price))).alias("prices"),
+        F.map_from_entries(F.sort_array(F.collect_list(entry_ret))).alias("returns"),
         (F.coalesce(F.sum(F.col("weight") * F.col("ret")), F.lit(0.0)) * 100).alias("portfolio_pct"),
     )
 

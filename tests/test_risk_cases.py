@@ -151,3 +151,5 @@ def test_asset_returns_are_not_shuffled_by_day(spark):
         (2, "B", 2): (4.0, None), (2, "B", 4): (2.0, -0.5),
     }
     assert ("portfolio_id", "symbol") not in exchanges(grid)
+    charts = R.chart_series(grid).where("portfolio_id = 1").collect()
+    assert all(list(r.prices) == ["A", "B"] for r in charts)
