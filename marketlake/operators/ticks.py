@@ -98,7 +98,7 @@ def daily_product_activity(ticks: DataFrame) -> DataFrame:
     """Per product and UTC date: ticks, ticks with a usable price, first and last
     tick time, and the lowest and highest sequence number, to spot products that
     went silent or stopped pricing. One partial aggregation."""
-    timed = ticks.where(F.col("product_id").isNotNull() & F.col("event_time").isNotNull())
+    timed = feed.with_known(ticks, "product_id", "event_time")
     return timed.groupBy("product_id", J.utc_date(F.col("event_time")).alias("dt")).agg(
         F.count(F.lit(1)).alias("ticks"),
         F.count("price").alias("priced_ticks"),

@@ -7,7 +7,10 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from marketlake.functions import json as J
+from marketlake.operators import feed
 from marketlake.plans import ticks
 from tests.brute import obj
 
@@ -175,3 +178,15 @@ def test_merge_survives_a_failed_write(spark, tmp_path):
     merged = tables.merge_by_key(spark, str(path), second, keys=["k"], order=["t"])
     assert [tuple(r) for r in merged.collect()] == [("a", 2, "y")]
     assert [tuple(r) for r in tables.read_merge_table(spark, str(path)).collect()] == [("a", 2, "y")]
+
+
+def test_fields_are_typed_once_before_ticks_are_filtered(spark):
+    rows = [("A", "2024-01-01 00:00:00", "1.5"), ("B", "2024-01-01 00:00:00", "none"), (None, "2024-01-01 00:00:00", "2")]
+    texts = spark.createDataFrame(rows, "product_id string, time_text string, price_text string")
+    typed = texts.select(
+        "product_id", F.col("time_text").try_cast("timestamp").alias("event_time"), J.decimal_18(F.col("price_text")).alias("price")
+    )
+    priced = feed.priced_ticks(typed)
+    assert [r.product_id for r in priced.collect()] == ["A"]
+    plan = priced._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "price_text" in line]
