@@ -39,6 +39,15 @@ RARE = re.compile(
     "[^\0-\u052f\u0590-\u06ff\u0900-\u097f\u0e00-\u0e7f\u1e00-\u1fff\u2000-\u205f\u20a0-\u20bf\u2100-\u214f"
     "\u2190-\u27bf\u3000-\u9fef\uac00-\ud7a3\ufe00-\ufe0f\uff00-\uffef\U0001f300-\U0001f64f\U0001f680-\U0001f6c5]"
 )
+
+
+def _members(kind: str) -> str:
+    """A Unicode class up to U+FFFF as ranges of a character set."""
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    return "".join(f"{run[0]}-{run[-1]}" for run in regex.findall(f"{kind}+", every))
+
+
+LETTERS, NUMBERS, SPACES = map(_members, (r"\p{L}", r"\p{N}", r"\s"))
 # Parts that the documents or gaps of one size are ranked in.
 RANK_PARTS = 256
 
@@ -71,7 +80,9 @@ class WordEncoder(Encoder):
     many texts have only once. The tokenizer composes letters, lowers them one by one
     and then treats each match of its split pattern by itself; this does the same."""
 
-    split = regex.compile(r"\p{L}+|\p{N}|'(?:[stmd]|re|ve|ll)|[^\s\p{L}\p{N}]+")
+    # \p{L}+|\p{N}|'(?:[stmd]|re|ve|ll)|[^\s\p{L}\p{N}]+ with its classes written out, which
+    # is searched faster. Texts with letters or numbers above U+FFFF are not split here.
+    split = re.compile(f"[{LETTERS}]+|[{NUMBERS}]|'(?:[stmd]|re|ve|ll)|[^{SPACES}{LETTERS}{NUMBERS}]+")
 
     @staticmethod
     def plain(text: str) -> str:
