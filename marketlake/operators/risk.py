@@ -141,25 +141,47 @@ def _unpacked(packed: DataFrame, values: list[str]) -> DataFrame:
     return placed.select(*others, "dt", *[F.get(c, F.col("_at")).alias(c) for c in values])
 
 
+# Days in a span: a portfolio's calendar has one bit per day, in one number per span.
+SPAN_DAYS = 64
+_SPAN = f"floor(unix_date(dt) / {SPAN_DAYS})"
+_DAY = f"CAST(pmod(unix_date(dt), {SPAN_DAYS}) AS INT)"
+# Groups of portfolios that are computed together: each gets every series once.
+PORTFOLIO_GROUPS = 16
+
+
 def daily_portfolio_pct(
     clean: DataFrame, holdings: DataFrame, empty_day_as_zero: bool = True
 ) -> DataFrame:
     """Daily portfolio pct for every portfolio with a priced holding.
 
-    Each symbol's returns are packed into one row before they are joined to the
-    holdings. So a holding is shuffled to its portfolio as a pair of arrays, not as a
-    row per day, and later steps by portfolio need no shuffle of their own.
+    Portfolios are dealt into groups, and the days into spans. The returns of a span go
+    once to each group, where all its holdings read them. So what is shuffled grows with
+    the symbols and with the holdings, not with the days of every holding, and a task has
+    one group's days of a span at a time.
 
     A day on which no holding has a return (the first day, for one) counts as
     0%. With ``empty_day_as_zero=False`` such days are left out instead.
     """
-    packed = _packed(symbol_returns(clean), ["symbol"], ["ret"])
-    held = holdings.join(packed, "symbol").select("portfolio_id", "weight", "dt", "ret").repartition("portfolio_id")
-    terms = _unpacked(held, ["ret"])
+    tasks = int(clean.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    group = F.pmod(F.xxhash64("portfolio_id"), F.lit(PORTFOLIO_GROUPS))
+    every_group = F.explode(F.sequence(F.lit(0), F.lit(PORTFOLIO_GROUPS - 1)))
+    place = (F.col("span") * PORTFOLIO_GROUPS + F.col("_group")).alias("_place")
+    series = _packed(symbol_returns(clean).withColumn("span", F.expr(_SPAN)), ["symbol", "span"], ["ret"])
+    series = series.withColumn("_group", every_group).select(place, "symbol", "dt", "ret", F.lit(0).alias("_holding"))
+    spans = clean.select(F.expr(_SPAN).alias("span")).distinct()
+    held = drop_missing(holdings, "symbol").withColumn("_group", group).crossJoin(F.broadcast(spans))
+    held = held.select(place, "symbol", "portfolio_id", "weight", F.lit(1).alias("_holding"))
+    # Each holding takes over the series before it. A join would shuffle by symbol as well,
+    # and the terms of a portfolio's day would have to be brought together again.
+    both = held.unionByName(series, allowMissingColumns=True).repartition(tasks, "_place")
+    w = Window.partitionBy("_place", "symbol").orderBy("_holding").rowsBetween(Window.unboundedPreceding, 0)
+    matched = both.select("_place", "portfolio_id", "weight", "_holding", *[F.first(c).over(w).alias(c) for c in ("dt", "ret")])
+    terms = _unpacked(matched.where("_holding = 1").drop("_holding"), ["ret"])
     total = F.sum(F.col("weight") * F.col("ret"))
     if empty_day_as_zero:
         total = F.coalesce(total, F.lit(0.0))
-    daily = terms.groupBy("portfolio_id", "dt").agg((total * 100).alias("pct"))
+    # A portfolio's day has one place, which is named so that its terms are summed there.
+    daily = terms.groupBy("_place", "portfolio_id", "dt").agg((total * 100).alias("pct")).drop("_place")
     return daily if empty_day_as_zero else drop_missing(daily, "pct")
 
 
@@ -174,12 +196,6 @@ def to_wide(series: DataFrame, value: str, symbols: list[str], key: str = "dt")
     return series.groupBy(key).pivot("symbol", symbols).agg(F.first(value, ignorenulls=True))
 
 
-# Days in a span: a portfolio's calendar has one bit per day, in one number per span.
-SPAN_DAYS = 64
-_SPAN = f"floor(unix_date(dt) / {SPAN_DAYS})"
-_DAY = f"CAST(pmod(unix_date(dt), {SPAN_DAYS}) AS INT)"
-
-
 def filled_returns(clean: DataFrame) -> DataFrame:
     """Each symbol's forward-filled price and its return on every day on which any
     symbol has a price row.

@@ -153,3 +153,35 @@ def test_asset_returns_are_not_shuffled_by_day(spark):
     assert ("portfolio_id", "symbol") not in exchanges(grid)
     charts = R.chart_series(grid).where("portfolio_id = 1").collect()
     assert all(list(r.prices) == ["A", "B"] for r in charts)
+
+
+def _shuffled_bytes(spark, df):
+    """Size of the rows in the shuffles of ``df``, before compression."""
+    df.collect()
+    sizes, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            sizes.append(node.metrics().apply("dataSize").value())
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+    return sum(sizes)
+
+
+def test_returns_are_not_shuffled_for_each_holding(spark):
+    # Made-up prices: every portfolio holds the same two symbols.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(d) for d in range(200)]
+    prices = _prices(spark, [(s, d, 100.0 + d.day) for s in ("A", "B") for d in days])
+    holdings = spark.range(3000).select(
+        F.col("id").alias("portfolio_id"), F.explode(F.array(F.lit("A"), F.lit("B"))).alias("symbol"), F.lit(0.5).alias("weight")
+    )
+    daily = R.daily_portfolio_pct(R.clean_prices(prices), holdings)
+    one_value_per_holding_and_day = 8 * holdings.count() * len(days)
+    assert 0 < _shuffled_bytes(spark, daily) < one_value_per_holding_and_day / 2
+    assert daily.count() == 3000 * len(days)
+    assert daily.select(F.round("pct", 9).alias("pct"), "dt").distinct().count() == len(days)
