@@ -41,11 +41,21 @@ def _bucketed(ticks: DataFrame, bucket: str) -> DataFrame:
     return feed.priced_ticks(ticks).withColumn("_bucket", F.col(bucket))
 
 
+MINUTE_MICROS = 60_000_000
+
+
 def minute_bars(ticks: DataFrame) -> DataFrame:
-    """Open, high, low, close and tick count per product and UTC minute."""
-    unique = _bucketed(ticks.withColumn("_w", F.window("event_time", "1 minute")), "_w")
+    """Open, high, low, close and tick count per product and UTC minute.
+
+    Spark sorts the ticks by the grouping columns here, as the order of ticks is a
+    struct. The minute is a plain number and comes first, so that nearly all comparisons
+    are of two numbers. It is taken from ticks whose time is known: a time window would
+    check that for itself, and read each frame's time twice.
+    """
+    micros = F.unix_micros("event_time")
+    unique = feed.priced_ticks(ticks).withColumn("_minute", micros - F.pmod(micros, F.lit(MINUTE_MICROS)))
     order = feed.tick_order()
-    return unique.groupBy("product_id", "_bucket").agg(
+    return unique.groupBy("_minute", "product_id").agg(
         F.min_by("price", order).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
@@ -53,8 +63,8 @@ def minute_bars(ticks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ticks"),
     ).select(
         "product_id",
-        F.col("_bucket.start").alias("window_start"),
-        F.col("_bucket.end").alias("window_end"),
+        F.timestamp_micros("_minute").alias("window_start"),
+        F.timestamp_micros(F.col("_minute") + MINUTE_MICROS).alias("window_end"),
         "open",
         "high",
         "low",

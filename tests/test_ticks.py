@@ -190,3 +190,22 @@ def test_fields_are_typed_once_before_ticks_are_filtered(spark):
     assert [r.product_id for r in priced.collect()] == ["A"]
     plan = priced._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Filter" in line and "price_text" in line]
+
+
+def test_minute_bars_read_each_time_once(spark):
+    from marketlake.operators import ticks as bars
+
+    rows = [
+        ("A", "1969-12-31 23:59:59.999999", 1, 3), ("A", "1969-12-31 23:59:00", 2, 1), ("A", "1970-01-01 00:00:00", 3, 2), ("A", "none", 4, 9),
+    ]
+    texts = spark.createDataFrame(rows, "product_id string, time_text string, sequence_num long, price int")
+    typed = texts.select(
+        "product_id", F.col("time_text").try_cast("timestamp").alias("event_time"), "sequence_num",
+        F.lit(0).alias("event_index"), F.lit(0).alias("ticker_index"), F.col("price").cast("decimal(38,18)").alias("price"),
+    )
+    result = bars.minute_bars(typed)
+    seconds = [F.unix_seconds(c).alias(c) for c in ("window_start", "window_end")]
+    got = result.select(*seconds, *[F.col(c).cast("int") for c in ("open", "high", "low", "close", "ticks")]).collect()
+    assert sorted(map(tuple, got)) == [(-60, 0, 1, 3, 1, 3, 2), (0, 60, 2, 2, 2, 2, 1)]
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "time_text" in line]
